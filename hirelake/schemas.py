@@ -95,9 +95,9 @@ def ddl_columns(ddl: str) -> list[str]:
     """Top-level column names of a DDL string, in order."""
     names, depth, start = [], 0, 0
     for i, ch in enumerate(ddl + ","):
-        if ch == "<":
+        if ch in "<(":
             depth += 1
-        elif ch == ">":
+        elif ch in ">)":
             depth -= 1
         elif ch == "," and depth == 0:
             names.append(ddl[start:i].strip().split()[0])
