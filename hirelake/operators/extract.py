@@ -276,3 +276,45 @@ def resolve_links(links: DataFrame) -> DataFrame:
     for s in LINK_ID_PATTERNS:
         ext = F.when(F.col("source") == s, link_id(s, F.col("href"))).otherwise(ext)
     return links.withColumns({"url": join_url(base, F.col("href")), "external_id": ext})
+
+
+def explode_cards(captures: DataFrame, source: str, profile: dict, kinds: list[str] | None = None) -> DataFrame:
+    """Any site's search pages split into cards by a profile: one row per
+    card element with its position and the raw extracted fields."""
+    pages = html_pages(captures, source, kinds or ["search", "rendered"])
+    return run_profile(pages, profile, ["capture_id", "run_id", "source", "url"]).dropDuplicates(
+        ["capture_id", "position"]
+    )
+
+
+def extract_custom(captures: DataFrame, site: dict) -> DataFrame:
+    """Cards and details of a user's own site, given as a profile:
+    ``{"source", "cards": <card profile>, "detail": <page profile>,
+    "follow": bool, "id_pattern": regex}``.  Card fields are trimmed text;
+    detail fields overwrite card fields when details are followed."""
+    source = site["source"]
+    cards_raw = explode_cards(captures, source, site["cards"], site.get("kinds"))
+    href = F.col("fields")["href"]
+    card_fields = list(site["cards"].get("fields", {}))
+    cards = cards_raw.where(href.isNotNull() & (href != "")).select(
+        "capture_id", "position", "run_id", F.col("fields")["link"].alias("url"),
+        F.nullif(F.regexp_extract(href, site.get("id_pattern", r"$^"), 1), F.lit("")).alias("external_id"),
+        *[strip(F.col("fields")[f]).alias(f) for f in card_fields],
+    )
+    if not site.get("follow") or "detail" not in site:
+        return cards
+    detail_fields = list(site["detail"].get("fields", {}))
+    pages = html_pages(captures, source, ["detail"])
+    details = run_profile(pages, site["detail"], ["capture_id", "run_id", "request_url"]).dropDuplicates(
+        ["capture_id"]
+    ).select(
+        F.col("capture_id").alias("detail_capture_id"), F.col("run_id").alias("d_run_id"),
+        F.col("request_url").alias("d_url"), *[F.col("fields")[f].alias(f"d_{f}") for f in detail_fields],
+    )
+    kept = cards.groupBy("run_id", "url").agg(
+        F.min_by(F.struct(*[c for c in cards.columns if c not in ("run_id", "url")]), F.struct("capture_id", "position")).alias("c")
+    ).select("run_id", "url", "c.*")
+    joined = kept.join(details, (kept.run_id == details.d_run_id) & (kept.url == details.d_url), "inner")
+    for f in detail_fields:
+        joined = joined.withColumn(f, F.col(f"d_{f}"))
+    return joined.drop("d_run_id", "d_url", *[f"d_{f}" for f in detail_fields])

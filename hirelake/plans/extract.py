@@ -100,3 +100,33 @@ def resolve_posted_at(spark: SparkSession, root: str) -> DataFrame:
     return raw.select(
         "capture_id", E.resolve_posted_at(F.col("fields")["text"], F.col("fetched_at")).alias("posted_at")
     )
+
+
+def explode_cards(spark: SparkSession, root: str) -> DataFrame:
+    """Search pages of the three HTML sites split into cards by each site's profile."""
+    caps = _captures(spark, root)
+    li = X.explode_cards(caps, "linkedin", X.LINKEDIN_CARDS, ["search", "rendered"])
+    ind = X.explode_cards(caps, "indeed", X.INDEED_CARDS, ["search"])
+    gd = X.explode_cards(caps, "glassdoor", X.GLASSDOOR_CARDS, ["search"])
+    return li.unionByName(ind).unionByName(gd)
+
+
+# A site described only by a profile (here the markup of one of the captured
+# job boards): cards, detail fields, whether details are followed, id pattern.
+CUSTOM_SITE = {
+    "source": "glassdoor",
+    "kinds": ["search"],
+    "cards": {
+        "card": "li",
+        "link": "a",
+        "base": "https://www.glassdoor.com",
+        "fields": {"title": (".jobTitle", "first_text"), "company": (".employerName", "first_text")},
+    },
+    "detail": {"fields": {"description": (".jobDescriptionContent", "all_joined"), "job_type": (".jobType", "first_text")}},
+    "follow": False,
+    "id_pattern": r"jobListingId=(\d+)",
+}
+
+
+def extract_custom(spark: SparkSession, root: str) -> DataFrame:
+    return X.extract_custom(_captures(spark, root), CUSTOM_SITE)

@@ -167,3 +167,73 @@ def update_seen_state(spark: SparkSession, root: str) -> DataFrame:
     state.write.parquet(f"{out}/seen_hashes")
     return spark.read.parquet(f"{out}/seen_hashes")
 
+
+
+# DuckDB statements of some of the jobs above, over the stored tables
+# registered as views under their names; tests compare the jobs with them.
+REQUIRE_FIELDS_SQL = """
+SELECT seq, len(m) = 0 AS ok, m AS missing
+FROM (
+  SELECT seq, list_filter([
+    CASE WHEN title IS NULL OR title = '' THEN 'title' END,
+    CASE WHEN company IS NULL OR company = '' THEN 'company' END,
+    CASE WHEN url IS NULL OR url = '' THEN 'url' END,
+    CASE WHEN source IS NULL OR source = '' THEN 'source' END], lambda x: x IS NOT NULL) AS m
+  FROM job_items)
+"""
+
+CHECK_URL_SQL = r"""
+SELECT seq,
+       coalesce(starts_with(regexp_replace(url,
+         '^[\t\n\x0b\x0c\r \x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+',
+         ''), 'http'), false) AS url_ok
+FROM job_items
+"""
+
+WITH_DEDUP_HASH_SQL = """
+SELECT seq, md5(source || ':' || CASE WHEN external_id IS NULL OR external_id = '' THEN url ELSE external_id END)
+  AS dedup_hash
+FROM job_items
+"""
+
+FILL_FALLBACKS_SQL = """
+SELECT seq, coalesce(nullif(title, ''), 'Unknown Title') AS title_filled,
+       coalesce(nullif(company, ''), 'Unknown Company') AS company_filled
+FROM job_items
+"""
+
+FLAG_REMOTE_SQL = """
+SELECT seq, coalesce(contains(lower(description), 'remote'), false) AS remote FROM job_items
+"""
+
+NORMALIZE_SENIORITY_SQL = """
+SELECT seq, CASE
+  WHEN experience_level IS NULL OR experience_level = '' THEN NULL
+  WHEN contains(lower(experience_level), 'entry') OR contains(lower(experience_level), 'associate') THEN 'entry'
+  WHEN contains(lower(experience_level), 'mid') THEN 'mid'
+  WHEN contains(lower(experience_level), 'senior') OR contains(lower(experience_level), 'lead') THEN 'senior'
+  WHEN contains(lower(experience_level), 'director') OR contains(lower(experience_level), 'executive') THEN 'executive'
+  ELSE experience_level END AS experience_level
+FROM job_items
+"""
+
+_HASHED_ITEMS = """
+WITH h AS (
+  SELECT seq, spider, scraped_at,
+         md5(source || ':' || CASE WHEN external_id IS NULL OR external_id = '' THEN url ELSE external_id END)
+           AS dedup_hash
+  FROM job_items)
+"""
+
+DEDUP_FIRST_SQL = _HASHED_ITEMS + """
+SELECT seq, spider, dedup_hash, scraped_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY spider, dedup_hash ORDER BY scraped_at, seq) AS rn
+  FROM h WHERE dedup_hash IS NOT NULL) WHERE rn = 1
+UNION ALL
+SELECT seq, spider, dedup_hash, scraped_at FROM h WHERE dedup_hash IS NULL
+"""
+
+DROP_SEEN_SQL = _HASHED_ITEMS + """
+SELECT seq, spider, dedup_hash FROM h
+WHERE NOT EXISTS (SELECT 1 FROM seen_hashes s WHERE s.spider = h.spider AND s.dedup_hash = h.dedup_hash)
+"""

@@ -92,3 +92,50 @@ def downtime_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 
 
+
+
+# DuckDB statements of some of the jobs above, over the stored tables
+# registered as views under their names; tests compare the jobs with them.
+EVENT_COUNTERS_SQL = """
+WITH e AS (SELECT DISTINCT * FROM crawl_events)
+SELECT spider, kind, label, count(*) AS count FROM e
+WHERE kind IN ('item', 'drop', 'request', 'response', 'error', 'download_error')
+GROUP BY spider, kind, label
+"""
+
+HEALTH_SUMMARY_SQL = """
+SELECT spider_name,
+       count(*) AS total_runs,
+       count(*) FILTER (WHERE status = 'completed') AS successful_runs,
+       count(*) FILTER (WHERE status = 'failed') AS failed_runs,
+       round(avg(success_rate)::DOUBLE, 2) AS avg_success_rate,
+       round(avg(duration_seconds)::DOUBLE, 2) AS avg_duration,
+       round(avg(items_scraped)::DOUBLE, 0) AS avg_items_scraped,
+       max(created_at) AS last_run_at,
+       sum(items_scraped)::BIGINT AS total_items_scraped
+FROM crawl_runs
+WHERE completed_at IS NOT NULL AND completed_at > TIMESTAMPTZ '2024-04-24 00:00:00+00' AND status <> 'running'
+GROUP BY spider_name
+"""
+
+RECENT_RUNS_SQL = """
+SELECT row_number() OVER (ORDER BY created_at DESC, id DESC)::INTEGER AS rank,
+       id, spider_name, status, created_at, completed_at
+FROM crawl_runs ORDER BY created_at DESC, id DESC LIMIT 50
+"""
+
+OPEN_ALERTS_SQL = """
+SELECT row_number() OVER (ORDER BY created_at DESC, id DESC)::INTEGER AS rank,
+       id, spider_name, severity, message, created_at
+FROM crawl_alerts WHERE resolved = false ORDER BY created_at DESC, id DESC LIMIT 100
+"""
+
+REQUEST_LATENCIES_SQL = """
+WITH e AS (SELECT DISTINCT * FROM crawl_events),
+r AS (SELECT run_id, request_id, min(ts) AS t FROM e
+      WHERE kind = 'request' AND request_id IS NOT NULL GROUP BY run_id, request_id)
+SELECT s.event_id, s.run_id, s.request_id, s.spider, s.label AS status,
+       (epoch_us(s.ts) - epoch_us(r.t)) / 1e6 AS latency_seconds
+FROM e s JOIN r ON s.run_id = r.run_id AND s.request_id = r.request_id
+WHERE s.kind = 'response'
+"""

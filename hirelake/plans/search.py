@@ -81,3 +81,31 @@ def table_io(spark: SparkSession, root: str) -> DataFrame:
 
 
 
+
+
+# DuckDB statements of some of the jobs above, over the stored tables
+# registered as views under their names; tests compare the jobs with them.
+SEARCH_LISTINGS_SQL = """
+SELECT * FROM listings WHERE title ILIKE '%engineer%'
+"""
+
+AUDIT_LISTING_CONSTRAINTS_SQL = """
+SELECT 'listings' AS table_name, 'not_null:' || c AS rule, id AS row_id
+FROM (
+  SELECT id, 'title' AS c FROM listings WHERE title IS NULL
+  UNION ALL SELECT id, 'company' FROM listings WHERE company IS NULL
+  UNION ALL SELECT id, 'url' FROM listings WHERE url IS NULL
+  UNION ALL SELECT id, 'source' FROM listings WHERE source IS NULL
+  UNION ALL SELECT id, 'dedup_hash' FROM listings WHERE dedup_hash IS NULL)
+UNION ALL
+SELECT 'listings', 'unique:dedup_hash', id FROM listings
+WHERE dedup_hash IN (SELECT dedup_hash FROM listings WHERE dedup_hash IS NOT NULL GROUP BY 1 HAVING count(*) > 1)
+UNION ALL
+SELECT 'filter_options', 'fk:filter_definition_id', o.id FROM filter_options o
+WHERE o.filter_definition_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM filter_definitions d WHERE d.id = o.filter_definition_id)
+UNION ALL
+SELECT 'filter_options', 'unique:option', o.id FROM filter_options o
+WHERE (o.filter_definition_id, o.option_value) IN (
+  SELECT (filter_definition_id, option_value) FROM filter_options GROUP BY 1 HAVING count(*) > 1)
+"""
