@@ -139,3 +139,67 @@ SELECT s.event_id, s.run_id, s.request_id, s.spider, s.label AS status,
 FROM e s JOIN r ON s.run_id = r.run_id AND s.request_id = r.request_id
 WHERE s.kind = 'response'
 """
+
+BUILD_RUNS_SQL = """
+WITH e AS (SELECT DISTINCT * FROM crawl_events),
+o AS (SELECT run_id, min(ts) AS created_at FROM e WHERE kind='opened' AND run_id IS NOT NULL GROUP BY run_id),
+os AS (SELECT o.run_id, o.created_at, min(e.spider) AS spider_name FROM o JOIN e ON e.run_id=o.run_id AND e.kind='opened' AND e.ts=o.created_at GROUP BY ALL),
+c AS (SELECT run_id, max(ts) AS completed_at FROM e WHERE kind='closed' GROUP BY run_id),
+cv AS (SELECT c.run_id, c.completed_at, min(e.value) AS v FROM c JOIN e ON e.run_id=c.run_id AND e.kind='closed' AND e.ts=c.completed_at GROUP BY ALL),
+cnt AS (SELECT run_id, count(*) FILTER (WHERE kind='item') AS it, count(*) FILTER (WHERE kind='drop') AS dr,
+        count(*) FILTER (WHERE kind IN ('error','download_error')) AS er FROM e GROUP BY run_id)
+SELECT os.run_id AS id, spider_name,
+  CASE WHEN cv.run_id IS NULL THEN 'running' WHEN cv.v = 0 THEN 'completed' ELSE 'failed' END AS status,
+  CASE WHEN cv.run_id IS NOT NULL THEN round((epoch_us(completed_at) - epoch_us(created_at)) / 1e6, 2) END AS duration_seconds,
+  CASE WHEN cv.run_id IS NOT NULL THEN coalesce(it,0) END AS items_scraped,
+  CASE WHEN cv.run_id IS NOT NULL THEN coalesce(dr,0) END AS items_dropped,
+  CASE WHEN cv.run_id IS NOT NULL AND coalesce(it,0)+coalesce(dr,0) > 0 THEN round(100.0 * it / (it + dr), 2) END AS success_rate,
+  CASE WHEN cv.run_id IS NOT NULL THEN coalesce(er,0) END AS error_count,
+  completed_at, created_at
+FROM os LEFT JOIN cv USING (run_id) LEFT JOIN cnt USING (run_id)
+"""
+
+EVENT_RATES_SQL = """
+WITH e AS (SELECT DISTINCT * FROM crawl_events),
+s AS (SELECT 'items' AS metric, spider, label, ts FROM e WHERE kind='item'
+      UNION ALL SELECT 'errors', spider, label, ts FROM e WHERE kind IN ('error','download_error')),
+w AS (SELECT metric, spider, label, to_timestamp((floor(epoch(ts)/60) - k) * 60) AS window_start FROM s, range(0,5) t(k))
+SELECT metric, spider, label, window_start, window_start + INTERVAL 5 MINUTE AS window_end, count(*) AS count, count(*)/300.0 AS rate
+FROM w GROUP BY ALL
+"""
+
+DURATION_HISTOGRAMS_SQL = """
+WITH e AS (SELECT DISTINCT * FROM crawl_events),
+req AS (SELECT request_id, spider, min(ts) AS ts FROM e WHERE kind='request' GROUP BY ALL),
+obs AS (
+  SELECT 'response_latency_seconds' AS metric, r.spider, epoch_us(r.ts)/1e6 - epoch_us(q.ts)/1e6 AS v
+  FROM e r JOIN req q ON r.request_id = q.request_id AND r.spider=q.spider WHERE r.kind='response'
+  UNION ALL SELECT 'item_processing_seconds', spider, value FROM e WHERE kind='item' AND value IS NOT NULL),
+b AS (SELECT 'response_latency_seconds' AS metric, unnest([0.1,0.25,0.5,1,2.5,5,10,30,'inf'::double]) AS le
+      UNION ALL SELECT 'item_processing_seconds', unnest([0.001,0.005,0.01,0.05,0.1,0.5,1,'inf'::double]))
+SELECT o.metric, o.spider, b.le, count(*) FILTER (WHERE o.v <= b.le) AS bucket_count, count(*) AS count, sum(o.v) AS sum
+FROM obs o JOIN b ON o.metric=b.metric GROUP BY ALL
+"""
+
+REQUESTS_IN_FLIGHT_SQL = """
+WITH e AS (SELECT DISTINCT * FROM crawl_events),
+x AS (SELECT *, CASE kind WHEN 'request' THEN 1 WHEN 'response' THEN -1 ELSE 0 END AS d,
+  sum(CASE WHEN kind='closed' THEN 1 ELSE 0 END) OVER (PARTITION BY spider, run_id ORDER BY ts, event_id ROWS UNBOUNDED PRECEDING) AS epoch
+  FROM e)
+SELECT event_id, spider, run_id, ts,
+  sum(d) OVER (PARTITION BY spider, run_id, epoch ORDER BY ts, event_id ROWS UNBOUNDED PRECEDING) AS in_flight
+FROM x WHERE kind IN ('request','response','closed')
+"""
+
+LATEST_RUN_PER_SPIDER_SQL = """
+WITH r AS (SELECT * FROM crawl_runs ORDER BY created_at DESC, id DESC LIMIT 20),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY spider_name ORDER BY created_at DESC, id DESC) AS rn FROM r)
+SELECT c.spider_id, len(c.search_queries) AS query_count, r.id AS last_run_id, r.status AS last_status, r.created_at AS last_run_at
+FROM spider_configs c LEFT JOIN ranked r ON r.spider_name = c.spider_id AND r.rn = 1
+"""
+
+ACTIVE_SPIDERS_SQL = """
+WITH e AS (SELECT DISTINCT * FROM crawl_events WHERE kind IN ('opened','closed') AND ts <= TIMESTAMPTZ '2024-05-01 00:00:00+00'),
+l AS (SELECT spider, kind, row_number() OVER (PARTITION BY spider ORDER BY ts DESC, CASE kind WHEN 'closed' THEN 0 ELSE 1 END) AS rn FROM e)
+SELECT TIMESTAMPTZ '2024-05-01 00:00:00+00' AS as_of, sum(CASE WHEN kind='opened' THEN 1 ELSE 0 END) AS active FROM l WHERE rn=1
+"""
