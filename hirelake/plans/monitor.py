@@ -203,3 +203,53 @@ WITH e AS (SELECT DISTINCT * FROM crawl_events WHERE kind IN ('opened','closed')
 l AS (SELECT spider, kind, row_number() OVER (PARTITION BY spider ORDER BY ts DESC, CASE kind WHEN 'closed' THEN 0 ELSE 1 END) AS rn FROM e)
 SELECT TIMESTAMPTZ '2024-05-01 00:00:00+00' AS as_of, sum(CASE WHEN kind='opened' THEN 1 ELSE 0 END) AS active FROM l WHERE rn=1
 """
+
+ERROR_RATE_ALERTS_SQL = """
+WITH e AS (SELECT DISTINCT * FROM crawl_events),
+s AS (SELECT spider, label, ts FROM e WHERE kind IN ('error','download_error')),
+w AS (SELECT spider, label, to_timestamp((floor(epoch(ts)/60) - k) * 60) AS window_start FROM s, range(0,5) t(k)),
+r AS (SELECT spider, label, window_start + INTERVAL 5 MINUTE AS window_end, count(*)/300.0 AS rate FROM w GROUP BY ALL),
+f AS (SELECT * FROM r WHERE rate > 0.1),
+g AS (SELECT *, epoch(window_end) - 60 * row_number() OVER (PARTITION BY spider, label ORDER BY window_end) AS island FROM f)
+SELECT spider, label, min(window_end) + INTERVAL 2 MINUTE AS started_at, max(window_end) AS last_at, max(rate) AS peak_rate, 'warning' AS severity
+FROM g GROUP BY spider, label, island HAVING count(*) >= 3
+"""
+
+DOWNTIME_ALERTS_SQL = """
+WITH p AS (SELECT DISTINCT * FROM crawl_events WHERE kind = 'probe'),
+u AS (SELECT *, sum(CASE WHEN value = 0 THEN 0 ELSE 1 END) OVER (PARTITION BY spider ORDER BY ts, event_id ROWS UNBOUNDED PRECEDING) AS ups FROM p),
+s AS (SELECT spider, min(ts) AS first_down, max(ts) AS last_down, count(*) AS probes FROM u WHERE value = 0 GROUP BY spider, ups)
+SELECT spider, first_down, last_down, first_down + INTERVAL 1 MINUTE AS started_at, probes, 'critical' AS severity
+FROM s WHERE last_down - first_down >= INTERVAL 1 MINUTE
+"""
+
+CRAWL_HEALTH_REPORT_SQL = """
+WITH e AS (SELECT DISTINCT * FROM crawl_events),
+o AS (SELECT run_id, min(ts) AS created_at FROM e WHERE kind='opened' AND run_id IS NOT NULL GROUP BY run_id),
+os AS (SELECT o.run_id, o.created_at, min(e.spider) AS spider_name FROM o JOIN e ON e.run_id=o.run_id AND e.kind='opened' AND e.ts=o.created_at GROUP BY ALL),
+c AS (SELECT run_id, max(ts) AS completed_at FROM e WHERE kind='closed' GROUP BY run_id),
+cv AS (SELECT c.run_id, c.completed_at, min(e.value) AS v FROM c JOIN e ON e.run_id=c.run_id AND e.kind='closed' AND e.ts=c.completed_at GROUP BY ALL),
+cnt AS (SELECT run_id, count(*) FILTER (WHERE kind='item') AS it, count(*) FILTER (WHERE kind='drop') AS dr,
+        count(*) FILTER (WHERE kind IN ('error','download_error')) AS er FROM e GROUP BY run_id),
+derived AS (SELECT os.run_id AS id, spider_name,
+  CASE WHEN cv.run_id IS NULL THEN 'running' WHEN cv.v = 0 THEN 'completed' ELSE 'failed' END AS status,
+  CASE WHEN cv.run_id IS NOT NULL THEN round((epoch_us(completed_at) - epoch_us(created_at)) / 1e6, 2) END AS duration_seconds,
+  CASE WHEN cv.run_id IS NOT NULL THEN coalesce(it,0) END AS items_scraped,
+  CASE WHEN cv.run_id IS NOT NULL THEN coalesce(dr,0) END AS items_dropped,
+  CASE WHEN cv.run_id IS NOT NULL AND coalesce(it,0)+coalesce(dr,0) > 0 THEN round(100.0 * it / (it + dr), 2) END AS success_rate,
+  CASE WHEN cv.run_id IS NOT NULL THEN coalesce(er,0) END AS error_count,
+  completed_at, created_at
+FROM os LEFT JOIN cv USING (run_id) LEFT JOIN cnt USING (run_id)),
+runs AS (
+  SELECT id, spider_name, status, duration_seconds, items_scraped, success_rate, completed_at, created_at FROM derived
+  UNION ALL
+  SELECT id, spider_name, status, duration_seconds, items_scraped, success_rate, completed_at, created_at FROM crawl_runs
+  WHERE id NOT IN (SELECT id FROM derived))
+SELECT spider_name, count(*) AS total_runs, count(*) FILTER (WHERE status = 'completed') AS successful_runs,
+  count(*) FILTER (WHERE status = 'failed') AS failed_runs, round(avg(success_rate::double), 2) AS avg_success_rate,
+  round(avg(duration_seconds::double), 2) AS avg_duration, round(avg(items_scraped::double), 0) AS avg_items_scraped,
+  max(created_at) AS last_run_at, sum(items_scraped)::bigint AS total_items_scraped
+FROM runs
+WHERE status <> 'running' AND completed_at IS NOT NULL AND completed_at > TIMESTAMPTZ '2024-05-01 00:00:00+00' - INTERVAL 7 DAY
+GROUP BY spider_name
+"""
