@@ -144,3 +144,61 @@ def stage_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return item_counts.unionByName(upserts).unionByName(renders).groupBy("stage", "outcome").agg(
         F.count(F.lit(1)).alias("count")
     )
+
+
+# DuckDB statements of some of the jobs above, over the stored tables
+# registered as views under their names; tests compare the jobs with them.
+
+EXPLODE_API_RESULTS_SQL = """
+WITH c AS (SELECT DISTINCT capture_id, run_id, body FROM captures
+           WHERE source = 'jobleads' AND kind = 'api_search' AND status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'),
+l AS (SELECT capture_id, run_id,
+        CASE WHEN json_type(body, '$.jobs') = 'ARRAY' AND json_array_length(body, '$.jobs') > 0 THEN json_extract(body, '$.jobs')
+             WHEN json_type(body, '$.resultList') = 'ARRAY' THEN json_extract(body, '$.resultList') END AS hits FROM c),
+h AS (SELECT capture_id, run_id, unnest(range(json_array_length(hits)::bigint)) AS position, hits FROM l WHERE hits IS NOT NULL),
+x AS (SELECT capture_id, run_id, position, json_extract(hits, '$[' || position || ']') AS hit FROM h),
+i AS (SELECT capture_id, run_id, position::int AS position,
+        coalesce(nullif(hit ->> '$.id', ''), nullif(hit ->> '$.jobId', '')) AS job_id FROM x)
+SELECT capture_id, position, run_id, job_id,
+       'https://www.jobleads.com/api/v3/job/detailsForAppNew/en_US/' || job_id || '?language=en' AS detail_url
+FROM i WHERE job_id IS NOT NULL
+"""
+
+NEXT_PAGES_SQL = """
+WITH c AS (SELECT DISTINCT capture_id, run_id, body, meta FROM captures
+           WHERE source = 'jobleads' AND kind = 'api_search' AND status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'),
+l AS (SELECT *,
+        CASE WHEN json_type(body, '$.jobs') = 'ARRAY' AND json_array_length(body, '$.jobs') > 0 THEN json_array_length(body, '$.jobs')
+             WHEN json_type(body, '$.resultList') = 'ARRAY' THEN json_array_length(body, '$.resultList') END AS n FROM c)
+SELECT capture_id, run_id, meta ->> '$.query' AS query, meta ->> '$.country' AS country,
+       (coalesce(try_cast(meta ->> '$.start_index' AS INT), 0) + 25)::int AS next_start_index,
+       coalesce(try_cast(body ->> '$.initialSearchId' AS BIGINT), try_cast(meta ->> '$.initial_search_id' AS BIGINT), 0) AS initial_search_id,
+       coalesce(try_cast(body ->> '$.refinedSearchId' AS BIGINT), try_cast(meta ->> '$.refined_search_id' AS BIGINT), 0) AS refined_search_id
+FROM l WHERE n = 25
+"""
+
+UNWRAP_API_DETAILS_SQL = """
+WITH c AS (SELECT DISTINCT capture_id, run_id, url, body, meta FROM captures
+           WHERE source = 'jobleads' AND kind = 'api_detail' AND status = 200 AND json_valid(body)
+             AND json_type(body, '$.payload.content') = 'OBJECT'
+             AND json_extract(body, '$.payload.content')::varchar <> '{}'),
+d AS (SELECT *, json_extract(body, '$.payload.content') AS ct FROM c),
+u AS (SELECT *, CASE WHEN ct ->> '$.canonicalUrl' IS NULL THEN NULL
+                     WHEN starts_with(ct ->> '$.canonicalUrl', 'http') THEN ct ->> '$.canonicalUrl'
+                     ELSE 'https://www.jobleads.com' || (ct ->> '$.canonicalUrl') END AS canonical_url FROM d)
+SELECT capture_id, run_id, meta ->> '$.job_id' AS job_id, 'jobleads' AS source, canonical_url,
+       coalesce(canonical_url, url) AS url, ct ->> '$.title' AS title, ct ->> '$.company' AS company,
+       ct ->> '$.jobTitle' AS job_title, ct ->> '$.companyName' AS company_name
+FROM u
+"""
+
+EXTRACT_JSONLD_SQL = r"""
+WITH c AS (SELECT DISTINCT capture_id, url, body FROM captures WHERE kind = 'posting' AND status = 200),
+s AS (SELECT capture_id, url,
+        regexp_extract(body, '<script(?:\s[^>]*?)?\s(?:type="application/ld\+json"[^>]*?\sid="jobPostingLdjson"|id="jobPostingLdjson"[^>]*?\stype="application/ld\+json")[^>]*>(.*?)</script>', 1, 's') AS raw,
+        regexp_matches(body, '<script(?:\s[^>]*?)?\s(?:type="application/ld\+json"[^>]*?\sid="jobPostingLdjson"|id="jobPostingLdjson"[^>]*?\stype="application/ld\+json")[^>]*>', 's') AS found
+      FROM c)
+SELECT capture_id, url, CASE WHEN found THEN nullif(trim(raw, E' \t\n\r'), '') END AS jsonld,
+       coalesce(json_valid(CASE WHEN found THEN nullif(trim(raw, E' \t\n\r'), '') END), false) AS valid
+FROM s
+"""
