@@ -202,3 +202,105 @@ SELECT capture_id, url, CASE WHEN found THEN nullif(trim(raw, E' \t\n\r'), '') E
        coalesce(json_valid(CASE WHEN found THEN nullif(trim(raw, E' \t\n\r'), '') END), false) AS valid
 FROM s
 """
+
+FLATTEN_JOBPOSTING_SQL = r"""
+WITH x AS (
+WITH c AS (SELECT DISTINCT capture_id, url, body FROM captures WHERE kind = 'posting' AND status = 200),
+s AS (SELECT capture_id, url,
+        regexp_extract(body, '<script(?:\s[^>]*?)?\s(?:type="application/ld\+json"[^>]*?\sid="jobPostingLdjson"|id="jobPostingLdjson"[^>]*?\stype="application/ld\+json")[^>]*>(.*?)</script>', 1, 's') AS raw,
+        regexp_matches(body, '<script(?:\s[^>]*?)?\s(?:type="application/ld\+json"[^>]*?\sid="jobPostingLdjson"|id="jobPostingLdjson"[^>]*?\stype="application/ld\+json")[^>]*>', 's') AS found
+      FROM c)
+SELECT capture_id, url, CASE WHEN found THEN nullif(trim(raw, E' \t\n\r'), '') END AS jsonld,
+       coalesce(json_valid(CASE WHEN found THEN nullif(trim(raw, E' \t\n\r'), '') END), false) AS valid
+FROM s
+),
+v AS (SELECT capture_id, url, jsonld::JSON AS j FROM x WHERE valid),
+o AS (SELECT *, json_type(j) = 'OBJECT' AND NOT ((json_type(j, '$.identifier') IS NOT NULL AND json_type(j, '$.identifier') <> 'NULL' AND json_type(j, '$.identifier') <> 'OBJECT' AND NOT coalesce(json_extract_string(j, '$.identifier') IN ('', '0', '0.0', 'false', '[]'), false)) OR (json_type(j, '$.hiringOrganization') IS NOT NULL AND json_type(j, '$.hiringOrganization') <> 'NULL' AND json_type(j, '$.hiringOrganization') <> 'OBJECT' AND NOT coalesce(json_extract_string(j, '$.hiringOrganization') IN ('', '0', '0.0', 'false', '[]'), false)) OR (json_type(j, '$.jobLocation') IS NOT NULL AND json_type(j, '$.jobLocation') <> 'NULL' AND json_type(j, '$.jobLocation') <> 'OBJECT' AND NOT coalesce(json_extract_string(j, '$.jobLocation') IN ('', '0', '0.0', 'false', '[]'), false)) OR (json_type(j, '$.jobLocation.address') IS NOT NULL AND json_type(j, '$.jobLocation.address') <> 'NULL' AND json_type(j, '$.jobLocation.address') <> 'OBJECT' AND NOT coalesce(json_extract_string(j, '$.jobLocation.address') IN ('', '0', '0.0', 'false', '[]'), false)) OR (json_type(j, '$.baseSalary') IS NOT NULL AND json_type(j, '$.baseSalary') <> 'NULL' AND json_type(j, '$.baseSalary') <> 'OBJECT' AND NOT coalesce(json_extract_string(j, '$.baseSalary') IN ('', '0', '0.0', 'false', '[]'), false)) OR (json_type(j, '$.baseSalary.value') IS NOT NULL AND json_type(j, '$.baseSalary.value') <> 'NULL' AND json_type(j, '$.baseSalary.value') <> 'OBJECT' AND NOT coalesce(json_extract_string(j, '$.baseSalary.value') IN ('', '0', '0.0', 'false', '[]'), false))) AS ok FROM v)
+SELECT capture_id, ok AS overlay_ok,
+  CASE WHEN ok THEN try_cast(json_extract_string(j, '$.identifier.value') AS VARCHAR) END AS external_id,
+  CASE WHEN ok THEN try_cast(json_extract_string(j, '$.title') AS VARCHAR) END AS title,
+  CASE WHEN ok THEN try_cast(json_extract_string(j, '$.hiringOrganization.name') AS VARCHAR) END AS company,
+  CASE WHEN ok THEN try_cast(json_extract_string(j, '$.employmentType') AS VARCHAR) END AS employment_type,
+  CASE WHEN ok THEN try_cast(json_extract_string(j, '$.datePosted') AS VARCHAR) END AS date_posted,
+  CASE WHEN ok THEN try_cast(json_extract_string(j, '$.validThrough') AS VARCHAR) END AS valid_through,
+  CASE WHEN ok THEN try_cast(json_extract_string(j, '$.jobLocation.address.addressLocality') AS VARCHAR) END AS city,
+  CASE WHEN ok THEN try_cast(json_extract_string(j, '$.jobLocation.address.addressRegion') AS VARCHAR) END AS region,
+  CASE WHEN ok THEN try_cast(json_extract_string(j, '$.jobLocation.address.addressCountry') AS VARCHAR) END AS country,
+  CASE WHEN ok THEN try_cast(json_extract_string(j, '$.salaryCurrency') AS VARCHAR) END AS salary_currency,
+  CASE WHEN ok THEN try_cast(json_extract_string(j, '$.baseSalary.value.minValue') AS DOUBLE) END AS salary_min,
+  CASE WHEN ok THEN try_cast(json_extract_string(j, '$.baseSalary.value.maxValue') AS DOUBLE) END AS salary_max,
+  CASE WHEN ok THEN try_cast(json_extract_string(j, '$.baseSalary.value.unitText') AS VARCHAR) END AS salary_unit,
+  CASE WHEN ok THEN try_cast(json_extract_string(j, '$.description') AS VARCHAR) END AS description
+FROM o
+"""
+
+MERGE_API_POSTINGS_SQL = r"""
+WITH d AS (
+WITH c AS (SELECT DISTINCT capture_id, run_id, url, body, meta FROM captures
+           WHERE source = 'jobleads' AND kind = 'api_detail' AND status = 200 AND json_valid(body)
+             AND json_type(body, '$.payload.content') = 'OBJECT'
+             AND json_extract(body, '$.payload.content')::varchar <> '{}'),
+d AS (SELECT *, json_extract(body, '$.payload.content') AS ct FROM c),
+u AS (SELECT *, CASE WHEN ct ->> '$.canonicalUrl' IS NULL THEN NULL
+                     WHEN starts_with(ct ->> '$.canonicalUrl', 'http') THEN ct ->> '$.canonicalUrl'
+                     ELSE 'https://www.jobleads.com' || (ct ->> '$.canonicalUrl') END AS canonical_url FROM d)
+SELECT capture_id, run_id, meta ->> '$.job_id' AS job_id, 'jobleads' AS source, canonical_url,
+       coalesce(canonical_url, url) AS url, ct ->> '$.title' AS title, ct ->> '$.company' AS company,
+       ct ->> '$.jobTitle' AS job_title, ct ->> '$.companyName' AS company_name
+FROM u
+),
+x AS (
+WITH c AS (SELECT DISTINCT capture_id, url, body FROM captures WHERE kind = 'posting' AND status = 200),
+s AS (SELECT capture_id, url,
+        regexp_extract(body, '<script(?:\s[^>]*?)?\s(?:type="application/ld\+json"[^>]*?\sid="jobPostingLdjson"|id="jobPostingLdjson"[^>]*?\stype="application/ld\+json")[^>]*>(.*?)</script>', 1, 's') AS raw,
+        regexp_matches(body, '<script(?:\s[^>]*?)?\s(?:type="application/ld\+json"[^>]*?\sid="jobPostingLdjson"|id="jobPostingLdjson"[^>]*?\stype="application/ld\+json")[^>]*>', 's') AS found
+      FROM c)
+SELECT capture_id, url, CASE WHEN found THEN nullif(trim(raw, E' \t\n\r'), '') END AS jsonld,
+       coalesce(json_valid(CASE WHEN found THEN nullif(trim(raw, E' \t\n\r'), '') END), false) AS valid
+FROM s
+),
+v AS (SELECT capture_id, url, jsonld::JSON AS j FROM x WHERE valid),
+o AS (SELECT *, json_type(j) = 'OBJECT' AND NOT ((json_type(j, '$.identifier') IS NOT NULL AND json_type(j, '$.identifier') <> 'NULL' AND json_type(j, '$.identifier') <> 'OBJECT' AND NOT coalesce(json_extract_string(j, '$.identifier') IN ('', '0', '0.0', 'false', '[]'), false)) OR (json_type(j, '$.hiringOrganization') IS NOT NULL AND json_type(j, '$.hiringOrganization') <> 'NULL' AND json_type(j, '$.hiringOrganization') <> 'OBJECT' AND NOT coalesce(json_extract_string(j, '$.hiringOrganization') IN ('', '0', '0.0', 'false', '[]'), false)) OR (json_type(j, '$.jobLocation') IS NOT NULL AND json_type(j, '$.jobLocation') <> 'NULL' AND json_type(j, '$.jobLocation') <> 'OBJECT' AND NOT coalesce(json_extract_string(j, '$.jobLocation') IN ('', '0', '0.0', 'false', '[]'), false)) OR (json_type(j, '$.jobLocation.address') IS NOT NULL AND json_type(j, '$.jobLocation.address') <> 'NULL' AND json_type(j, '$.jobLocation.address') <> 'OBJECT' AND NOT coalesce(json_extract_string(j, '$.jobLocation.address') IN ('', '0', '0.0', 'false', '[]'), false)) OR (json_type(j, '$.baseSalary') IS NOT NULL AND json_type(j, '$.baseSalary') <> 'NULL' AND json_type(j, '$.baseSalary') <> 'OBJECT' AND NOT coalesce(json_extract_string(j, '$.baseSalary') IN ('', '0', '0.0', 'false', '[]'), false)) OR (json_type(j, '$.baseSalary.value') IS NOT NULL AND json_type(j, '$.baseSalary.value') <> 'NULL' AND json_type(j, '$.baseSalary.value') <> 'OBJECT' AND NOT coalesce(json_extract_string(j, '$.baseSalary.value') IN ('', '0', '0.0', 'false', '[]'), false))) AS ok FROM v)
+, f AS (SELECT capture_id, url AS p_url, ok AS overlay_ok,
+  CASE WHEN ok THEN try_cast(json_extract_string(j, '$.identifier.value') AS VARCHAR) END AS external_id,
+  CASE WHEN ok THEN try_cast(json_extract_string(j, '$.title') AS VARCHAR) END AS title,
+  CASE WHEN ok THEN try_cast(json_extract_string(j, '$.hiringOrganization.name') AS VARCHAR) END AS company,
+  CASE WHEN ok THEN try_cast(json_extract_string(j, '$.employmentType') AS VARCHAR) END AS employment_type,
+  CASE WHEN ok THEN try_cast(json_extract_string(j, '$.datePosted') AS VARCHAR) END AS date_posted,
+  CASE WHEN ok THEN try_cast(json_extract_string(j, '$.validThrough') AS VARCHAR) END AS valid_through,
+  CASE WHEN ok THEN try_cast(json_extract_string(j, '$.jobLocation.address.addressLocality') AS VARCHAR) END AS city,
+  CASE WHEN ok THEN try_cast(json_extract_string(j, '$.jobLocation.address.addressRegion') AS VARCHAR) END AS region,
+  CASE WHEN ok THEN try_cast(json_extract_string(j, '$.jobLocation.address.addressCountry') AS VARCHAR) END AS country,
+  CASE WHEN ok THEN try_cast(json_extract_string(j, '$.salaryCurrency') AS VARCHAR) END AS salary_currency,
+  CASE WHEN ok THEN try_cast(json_extract_string(j, '$.baseSalary.value.minValue') AS DOUBLE) END AS salary_min,
+  CASE WHEN ok THEN try_cast(json_extract_string(j, '$.baseSalary.value.maxValue') AS DOUBLE) END AS salary_max,
+  CASE WHEN ok THEN try_cast(json_extract_string(j, '$.baseSalary.value.unitText') AS VARCHAR) END AS salary_unit,
+  CASE WHEN ok THEN try_cast(json_extract_string(j, '$.description') AS VARCHAR) END AS description
+FROM o
+),
+pr AS (SELECT f.*, c.run_id AS p_run_id FROM f JOIN (SELECT DISTINCT capture_id, run_id FROM captures) c USING (capture_id)),
+p1 AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY p_run_id, p_url ORDER BY capture_id) AS rn FROM pr) WHERE rn = 1),
+m AS (SELECT d.*, p1.overlay_ok AS p_ok, p1.external_id AS p_external_id, p1.title AS p_title, p1.company AS p_company,
+        p1.employment_type, p1.date_posted, p1.description AS p_description, p1.city AS p_city, p1.region AS p_region,
+        p1.country AS p_country, p1.salary_min AS p_salary_min, p1.salary_max AS p_salary_max,
+        p1.salary_currency AS p_salary_currency, p1.salary_unit AS p_salary_unit
+      FROM d LEFT JOIN p1 ON p1.p_run_id = d.run_id AND p1.p_url = d.canonical_url),
+ov0 AS (SELECT *, canonical_url IS NOT NULL AND coalesce(p_ok, false) AS ov FROM m),
+r AS (SELECT capture_id, run_id, source, canonical_url, url, job_title, company_name,
+        CASE WHEN ov THEN p_external_id ELSE job_id END AS external_id,
+        CASE WHEN ov THEN p_title ELSE title END AS title,
+        CASE WHEN ov THEN p_company ELSE company END AS company,
+        CASE WHEN ov THEN employment_type END AS job_type,
+        CASE WHEN ov THEN date_posted END AS posted_at,
+        CASE WHEN ov THEN p_description END AS description,
+        CASE WHEN ov THEN p_city END AS city, CASE WHEN ov THEN p_region END AS region,
+        CASE WHEN ov THEN p_country END AS country,
+        CASE WHEN ov THEN p_salary_min END AS salary_min, CASE WHEN ov THEN p_salary_max END AS salary_max,
+        CASE WHEN ov THEN p_salary_currency END AS salary_currency, CASE WHEN ov THEN p_salary_unit END AS salary_unit
+      FROM ov0)
+SELECT capture_id, run_id, source, external_id, url,
+  CASE WHEN canonical_url IS NULL THEN title ELSE coalesce(nullif(title, ''), nullif(job_title, ''), 'Unknown Title') END AS title,
+  CASE WHEN canonical_url IS NULL THEN company ELSE coalesce(nullif(company, ''), nullif(company_name, ''), 'Unknown Company') END AS company,
+  job_type, posted_at, description, city, region, country, salary_min, salary_max, salary_currency, salary_unit
+FROM r
+"""
