@@ -109,3 +109,27 @@ SELECT 'filter_options', 'unique:option', o.id FROM filter_options o
 WHERE (o.filter_definition_id, o.option_value) IN (
   SELECT (filter_definition_id, option_value) FROM filter_options GROUP BY 1 HAVING count(*) > 1)
 """
+
+PAGE_LISTINGS_SQL = """
+SELECT *, row_number() OVER (ORDER BY scraped_at DESC NULLS FIRST, dedup_hash, id) AS rank
+FROM listings QUALIFY rank <= 100
+"""
+
+FILTER_BY_CRITERIA_SQL = """
+SELECT * FROM listings
+WHERE (coalesce(contains(lower(title), 'engineer'), false) OR coalesce(contains(lower(description), 'engineer'), false))
+  AND (coalesce(salary_max >= 50000, false) OR coalesce(salary_min >= 50000, false))
+  AND coalesce(posted_at >= TIMESTAMPTZ '2024-05-01 00:00:00+00' - INTERVAL 60 DAY, false)
+"""
+
+EXPORT_LISTINGS_JSON_SQL = """
+SELECT * FROM listings
+"""
+
+EXPORT_LISTINGS_CSV_SQL = """
+SELECT id, source, title, company, location, url, posted_at, salary_raw FROM listings
+"""
+
+EXPORT_SEARCH_CSV_SQL = """
+SELECT id, source, title, company, location, url, posted_at, salary_raw FROM listings WHERE title ILIKE '%engineer%'
+"""

@@ -20,7 +20,6 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "lineSep": "\r\n",
-    "emptyValue": "",
     "nullValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -28,6 +27,10 @@ CSV_OPTIONS = {
 }
 
 
+# Read-side stand-in for bare empty fields (nulls); never found in text.
+_NULL_MARKER = "\u0000null\u0000"
+
+
 def _of_source(listings: DataFrame, source: str | None) -> DataFrame:
     return listings.where(F.col("source") == F.lit(source)) if source else listings
 
@@ -52,7 +55,9 @@ def export_folder(as_of: dt.date | dt.datetime) -> str:
 def export_csv(listings: DataFrame, location: str, source: str | None = None,
                as_of: dt.date | dt.datetime | None = None) -> str:
     """Header plus the eight columns, standard CSV quoting with doubled
-    quotes, CRLF line ends, nulls as empty fields, in ``jobs_export_YYYYMMDD``."""
+    quotes, CRLF line ends, in ``jobs_export_YYYYMMDD``.  Nulls are bare
+    empty fields and empty strings are written quoted (``""``), so reading
+    the file back gives the same values."""
     as_of = as_of or dt.datetime.now(dt.timezone.utc)
     path = f"{location.rstrip('/')}/{export_folder(as_of)}"
     _of_source(listings, source).select(*CSV_COLUMNS).write.options(**CSV_OPTIONS).csv(path)
@@ -61,5 +66,8 @@ def export_csv(listings: DataFrame, location: str, source: str | None = None,
 
 def read_csv_export(spark: SparkSession, path: str) -> DataFrame:
     ddl = "id BIGINT, source STRING, title STRING, company STRING, location STRING, url STRING, posted_at TIMESTAMP, salary_raw STRING"
+    # The parser turns a bare empty field into nullValue and a quoted one
+    # into emptyValue; a marker that no text holds keeps the two apart.
     opts = {k: v for k, v in CSV_OPTIONS.items() if k != "lineSep"}
-    return spark.read.schema(ddl).options(**opts).option("multiLine", "true").csv(path)
+    opts.update(nullValue=_NULL_MARKER, emptyValue="", multiLine="true")
+    return spark.read.schema(ddl).options(**opts).csv(path)
