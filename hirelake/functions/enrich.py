@@ -108,20 +108,44 @@ def _skill_pattern(term: str) -> str:
     return r"(?U)\b" + re.escape(term) + r"\b"
 
 
+def _is_word(ch: str) -> bool:
+    return ch.isalnum() or ch == "_"
+
+
+def _shadowed(terms: list[str]) -> set[str]:
+    """Terms that can match at the same start as a longer term (a prefix
+    followed, inside the longer term, by a word boundary).  One alternation
+    reports only one term per start, so these are tested on their own."""
+    out = set()
+    for a in terms:
+        for b in terms:
+            if b != a and b.startswith(a) and _is_word(a[-1]) != _is_word(b[len(a)]):
+                out.add(a)
+    return out
+
+
 def tag_skills(c: Column | str, terms: list[str] | None = None) -> Column:
     """Vocabulary terms found as whole words, in vocabulary order.
 
-    One literal regex per term (a cheap substring test first), so every
-    pattern is compiled once per task and runs in generated code.  Null or ''
-    gives null; no match gives ``[]``.
+    One regex scan per text: a zero-width lookahead at every word boundary
+    captures the term that starts there (longest first), so overlapping and
+    adjacent terms are all found, as with one whole-word search per term.
+    The found terms are then read out in vocabulary order.  Null or '' gives
+    null; no match gives ``[]``.
     """
-    terms = terms or SKILL_TERMS
+    terms = list(terms or SKILL_TERMS)
     c = col_of(c)
     low = F.lower(c)
-    hits = [
-        F.when(low.contains(t) & low.rlike(_skill_pattern(t)), F.lit(t)) for t in terms
-    ]
-    return F.when(c.isNotNull() & (c != ""), F.array_compact(F.array(*hits)))
+    shadowed = _shadowed(terms)
+    scanned = sorted((t for t in terms if t not in shadowed), key=len, reverse=True)
+    alternation = "|".join(re.escape(t) for t in scanned)
+    found = F.regexp_extract_all(low, F.lit(rf"(?U)\b(?=({alternation})\b)"), 1)
+    if shadowed:
+        alone = F.array_compact(F.array(*[F.when(low.rlike(_skill_pattern(t)), F.lit(t)) for t in sorted(shadowed)]))
+        found = F.concat(found, alone)
+    # array_intersect keeps the order of its first argument, the vocabulary.
+    vocabulary = F.array(*[F.lit(t) for t in terms])
+    return F.when(c.isNotNull() & (c != ""), F.array_intersect(vocabulary, found))
 
 
 def normalize_job_type(c: Column | str, source: Column | str | None = None,

@@ -117,3 +117,20 @@ def test_enrichment_runs_without_python(spark):
     )
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_tag_skills_matches_one_search_per_term(spark):
+    import random
+    import re
+
+    terms = E.SKILL_TERMS + ["c", "rest", "learning", "js", "ci"]
+    pieces = ["c++", "c#", "c", "rest api", "rest", "node.js", "js", "ci/cd", "machine learning", "learning",
+              "java", "javascript", "go", "ago", "é", "_", "-", ".", "/", " ", "\n", "17", "sql", "mysql"]
+    rng = random.Random(7)
+    texts = ["".join(rng.choice(pieces) for _ in range(rng.randint(1, 12))) for _ in range(400)]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i INT, t STRING")
+    got = {r.i: r.o for r in df.select("i", E.tag_skills("t", terms).alias("o")).collect()}
+    for i, text in enumerate(texts):
+        low = text.lower()
+        want = [t for t in terms if re.search(r"\b" + re.escape(t) + r"\b", low)]
+        assert got[i] == want, text
