@@ -87,12 +87,11 @@ LINK_BASES = {"glassdoor": "https://www.glassdoor.com"}
 PAGE_COLUMNS = ["capture_id", "run_id", "spider", "source", "url", "request_url", "fetched_at"]
 
 
-def unwrap_rendered(captures: DataFrame) -> DataFrame:
-    """HTML out of render envelopes: ``results[0].html``, else ``html``, else
-    the body; non-200 replies become status 500.  Adds ``html`` and
-    ``has_html`` (whether an envelope held HTML)."""
-    v = F.try_parse_json(F.col("body"))
-    is_object = v.isNotNull() & strip(F.col("body")).startswith("{")
+def _unwrapped(body: Column) -> tuple[Column, Column]:
+    """``(html, has_html)`` of a render envelope: ``results[0].html``, else
+    ``html``, else the body itself."""
+    v = F.try_parse_json(body)
+    is_object = v.isNotNull() & strip(body).startswith("{")
 
     def string_at(path: str) -> Column:
         node = F.try_variant_get(v, path, "variant")
@@ -100,23 +99,56 @@ def unwrap_rendered(captures: DataFrame) -> DataFrame:
 
     first = string_at("$.results[0].html")
     top = string_at("$.html")
+    return F.coalesce(first, top, body), first.isNotNull() | top.isNotNull()
+
+
+def unwrap_rendered(captures: DataFrame) -> DataFrame:
+    """HTML out of render envelopes: ``results[0].html``, else ``html``, else
+    the body; non-200 replies become status 500.  Adds ``html`` and
+    ``has_html`` (whether an envelope held HTML)."""
+    html, has_html = _unwrapped(F.col("body"))
     return captures.withColumns(
         {
-            "html": F.coalesce(first, top, F.col("body")),
-            "has_html": first.isNotNull() | top.isNotNull(),
+            "html": html,
+            "has_html": has_html,
             "status": F.when(F.col("status") != 200, F.lit(500)).otherwise(F.lit(200)),
         }
     )
 
 
+# Page roles: which captures each site profile reads.  Search pages (and, for
+# LinkedIn, rendered search pages) give cards; detail pages give details.
+ROLE_KINDS = {
+    "linkedin:cards": ("linkedin", ["search", "rendered"]),
+    "indeed:cards": ("indeed", ["search"]),
+    "glassdoor:cards": ("glassdoor", ["search"]),
+    "linkedin:detail": ("linkedin", ["detail"]),
+    "indeed:detail": ("indeed", ["detail"]),
+    "glassdoor:detail": ("glassdoor", ["detail"]),
+}
+
+
+def role_pages(captures: DataFrame, roles: dict[str, tuple[str, list[str]]]) -> DataFrame:
+    """Pages of the wanted roles from one scan of the captures: ``role``,
+    ``html`` (render envelopes unwrapped) and the page context; only pages
+    whose (unwrapped) status is 200."""
+    role = F.lit(None).cast("string")
+    for name, (source, kinds) in roles.items():
+        role = F.when((F.col("source") == source) & F.col("kind").isin(*kinds), F.lit(name)).otherwise(role)
+    picked = captures.withColumn("role", role).where(F.col("role").isNotNull())
+    rendered = F.col("kind") == "rendered"
+    unwrapped_html, _ = _unwrapped(F.col("body"))
+    status = F.when(rendered & (F.col("status") != 200), F.lit(500)).when(rendered, F.lit(200)).otherwise(F.col("status"))
+    pages = picked.withColumns(
+        {"html": F.when(rendered, unwrapped_html).otherwise(F.col("body")), "status": status}
+    ).where(F.col("status") == 200)
+    return pages.select("role", *PAGE_COLUMNS, "html")
+
+
 def html_pages(captures: DataFrame, source: str, kinds: list[str]) -> DataFrame:
     """Pages of one site and kinds with status 200, as ``html`` plus context;
     rendered captures are unwrapped first."""
-    picked = captures.where((F.col("source") == source) & F.col("kind").isin(*kinds))
-    plain = picked.where(F.col("kind") != "rendered").withColumn("html", F.col("body"))
-    rendered = unwrap_rendered(picked.where(F.col("kind") == "rendered")).drop("has_html")
-    pages = plain.unionByName(rendered).where(F.col("status") == 200)
-    return pages.select(*PAGE_COLUMNS, "html")
+    return role_pages(captures, {"page": (source, kinds)}).drop("role")
 
 
 def run_profile(pages: DataFrame, profile: dict, passthrough: list[str], url_col: str | None = "url") -> DataFrame:
@@ -140,83 +172,100 @@ def link_id(source: str, href: Column) -> Column:
     return F.nullif(F.regexp_extract(href, LINK_ID_PATTERNS[source], 1), F.lit(""))
 
 
-def extract_cards(captures: DataFrame, source: str, profile: dict, kinds: list[str]) -> DataFrame:
-    """One row per card with a link: ``capture_id, position, run_id, url,
-    external_id, title, company, location`` (+ ``salary``, ``description``
-    when the profile has them) and the page context."""
-    pages = html_pages(captures, source, kinds)
-    raw = run_profile(pages, profile, PAGE_COLUMNS).dropDuplicates(["capture_id", "position"])
+ROLE_PROFILES = {
+    "linkedin:cards": LINKEDIN_CARDS, "indeed:cards": INDEED_CARDS, "glassdoor:cards": GLASSDOOR_CARDS,
+    "linkedin:detail": LINKEDIN_DETAIL, "indeed:detail": INDEED_DETAIL, "glassdoor:detail": GLASSDOOR_DETAIL,
+}
+
+
+def parse_roles(captures: DataFrame, roles: list[str]) -> DataFrame:
+    """Every page of the wanted roles parsed once, in one scan and one
+    Python pass, each with its role's profile: ``role, page context,
+    page_remote, position, fields``.  Replayed captures collapse on the
+    extracted rows (the shuffle carries fields, never page bodies), so
+    consumers of several roles share this one exchange."""
+    pages = role_pages(captures, {r: ROLE_KINDS[r] for r in roles}).withColumn(
+        "page_remote", F.when(F.col("role") == "linkedin:detail", F.lower(F.col("html")).contains("remote"))
+    )
+    passthrough = ["role", *PAGE_COLUMNS, "page_remote"]
+    schema = T.StructType(
+        [pages.schema[c] for c in passthrough]
+        + [T.StructField("position", T.IntegerType()), T.StructField("fields", T.MapType(T.StringType(), T.StringType()))]
+    )
+    ship_package(pages.sparkSession)
+    profiles = {r: ROLE_PROFILES[r] for r in roles}
+    parsed = spread_for_cpu(pages).mapInArrow(
+        arrow_extractor(profiles, "html", "url", passthrough, profile_col="role"), schema
+    )
+    return parsed.dropDuplicates(["capture_id", "position"])
+
+
+def cards_of(parsed: DataFrame, source: str) -> DataFrame:
+    """One row per card with a link from parsed search pages of ``source``:
+    ``capture_id, position, run_id, url, external_id, title, company,
+    location`` (+ ``salary``, ``description`` when the site has them) and
+    the page context."""
+    fields = ROLE_PROFILES[f"{source}:cards"]["fields"]
+    raw = parsed.where(F.col("role") == f"{source}:cards")
     href = F.col("fields")["href"]
-    cards = raw.where(href.isNotNull() & (href != "")).select(
+    return raw.where(href.isNotNull() & (href != "")).select(
         "capture_id", "position", "run_id", "spider", "source", "fetched_at",
         F.col("fields")["link"].alias("url"),
         link_id(source, href).alias("external_id"),
         _text("title").alias("title"), _text("company").alias("company"), _text("location").alias("location"),
-        *([F.col("fields")["salary"].alias("salary")] if "salary" in profile["fields"] else []),
-        *([F.col("fields")["description"].alias("description")] if "description" in profile["fields"] else []),
+        *([F.col("fields")["salary"].alias("salary")] if "salary" in fields else []),
+        *([F.col("fields")["description"].alias("description")] if "description" in fields else []),
     )
-    return cards
+
+
+def details_of(parsed: DataFrame, source: str) -> DataFrame:
+    """Detail fields of parsed detail pages of ``source``."""
+    raw = parsed.where(F.col("role") == f"{source}:detail")
+    f = F.col("fields")
+    description = F.coalesce(f["description"], F.lit(""))
+    keys = ["capture_id", "run_id", "url", "request_url", description.alias("description")]
+    remote = F.lower(description).contains("remote")
+    if source == "linkedin":
+        return raw.select(
+            *keys,
+            f["salary"].alias("salary"),
+            E.normalize_job_type(strip(f["job_type"]), n_rules=E.JOB_TYPE_RULES_PER_SOURCE["linkedin"]).alias("job_type"),
+            E.normalize_seniority(strip(f["experience_level"])).alias("experience_level"),
+            E.resolve_posted_at(strip(f["posted_text"]), F.col("fetched_at")).alias("posted_at"),
+            (F.col("page_remote") | remote).alias("remote"),
+        )
+    if source == "indeed":
+        job_type = E.normalize_job_type(f["job_type"], n_rules=E.JOB_TYPE_RULES_PER_SOURCE["indeed"])
+    else:
+        job_type = F.nullif(strip(f["job_type"]), F.lit(""))
+    return raw.select(*keys, job_type.alias("job_type"), remote.alias("remote"))
 
 
 def linkedin_cards(captures: DataFrame) -> DataFrame:
-    return extract_cards(captures, "linkedin", LINKEDIN_CARDS, ["search", "rendered"])
+    return cards_of(parse_roles(captures, ["linkedin:cards"]), "linkedin")
 
 
 def indeed_cards(captures: DataFrame) -> DataFrame:
-    return extract_cards(captures, "indeed", INDEED_CARDS, ["search"])
+    return cards_of(parse_roles(captures, ["indeed:cards"]), "indeed")
 
 
 def glassdoor_cards(captures: DataFrame) -> DataFrame:
-    return extract_cards(captures, "glassdoor", GLASSDOOR_CARDS, ["search"])
-
-
-def _detail_fields(captures: DataFrame, source: str, profile: dict, extra: list[str]) -> DataFrame:
-    pages = html_pages(captures, source, ["detail"])
-    return run_profile(pages, profile, [*PAGE_COLUMNS, *extra]).dropDuplicates(["capture_id"])
+    return cards_of(parse_roles(captures, ["glassdoor:cards"]), "glassdoor")
 
 
 def linkedin_details(captures: DataFrame) -> DataFrame:
     """Description, salary, job type, seniority, posting time and remote
-    flag of LinkedIn detail pages."""
-    pages = html_pages(captures, "linkedin", ["detail"]).withColumn(
-        "page_remote", F.lower(F.col("html")).contains("remote")
-    )
-    raw = run_profile(pages, LINKEDIN_DETAIL, [*PAGE_COLUMNS, "page_remote"]).dropDuplicates(["capture_id"])
-    f = F.col("fields")
-    description = F.coalesce(f["description"], F.lit(""))
-    return raw.select(
-        "capture_id", "run_id", "url", "request_url",
-        description.alias("description"),
-        f["salary"].alias("salary"),
-        E.normalize_job_type(strip(f["job_type"]), n_rules=E.JOB_TYPE_RULES_PER_SOURCE["linkedin"]).alias("job_type"),
-        E.normalize_seniority(strip(f["experience_level"])).alias("experience_level"),
-        E.resolve_posted_at(strip(f["posted_text"]), F.col("fetched_at")).alias("posted_at"),
-        (F.col("page_remote") | F.lower(description).contains("remote")).alias("remote"),
-    )
+    flag of LinkedIn detail pages (remote: the whole page or the
+    description mentions it)."""
+    return details_of(parse_roles(captures, ["linkedin:detail"]), "linkedin")
 
 
 def indeed_details(captures: DataFrame) -> DataFrame:
-    raw = _detail_fields(captures, "indeed", INDEED_DETAIL, [])
-    f = F.col("fields")
-    description = F.coalesce(f["description"], F.lit(""))
-    return raw.select(
-        "capture_id", "run_id", "url", "request_url",
-        description.alias("description"),
-        E.normalize_job_type(f["job_type"], n_rules=E.JOB_TYPE_RULES_PER_SOURCE["indeed"]).alias("job_type"),
-        F.lower(description).contains("remote").alias("remote"),
-    )
+    return details_of(parse_roles(captures, ["indeed:detail"]), "indeed")
 
 
 def glassdoor_details(captures: DataFrame) -> DataFrame:
-    raw = _detail_fields(captures, "glassdoor", GLASSDOOR_DETAIL, [])
-    f = F.col("fields")
-    description = F.coalesce(f["description"], F.lit(""))
-    return raw.select(
-        "capture_id", "run_id", "url", "request_url",
-        description.alias("description"),
-        F.nullif(strip(f["job_type"]), F.lit("")).alias("job_type"),
-        F.lower(description).contains("remote").alias("remote"),
-    )
+    return details_of(parse_roles(captures, ["glassdoor:detail"]), "glassdoor")
 
 
 CARD_DETAIL_COLUMNS = [
@@ -229,7 +278,7 @@ _TYPES = {
 }
 
 
-def merge_card_details(cards: DataFrame, details: DataFrame, follow: bool = True) -> DataFrame:
+def merge_card_details(cards: DataFrame, details: DataFrame | None, follow: bool = True) -> DataFrame:
     """Cards joined to detail pages on ``(run_id, url = request_url)``; the
     first card per ``(run_id, url)`` is kept.  Fields the detail side defines
     replace the card's, nulls and '' included; with ``follow`` false cards

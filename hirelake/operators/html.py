@@ -240,8 +240,13 @@ def extract_page(html: str, page_url: str | None, profile: dict) -> list[tuple[i
     return rows
 
 
-def arrow_extractor(profile: dict, html_col: str, url_col: str | None, passthrough: list[str]):
-    """A ``mapInArrow`` function: one parse per page, one row per card."""
+def arrow_extractor(profile: dict, html_col: str, url_col: str | None, passthrough: list[str],
+                    profile_col: str | None = None):
+    """A ``mapInArrow`` function: one parse per page, one row per card.
+
+    With ``profile_col`` set, ``profile`` maps that column's value to the
+    profile for the row, so pages of several sites and roles share one pass.
+    """
 
     def run(batches):
         import pyarrow as pa
@@ -253,7 +258,8 @@ def arrow_extractor(profile: dict, html_col: str, url_col: str | None, passthrou
             n = batch.num_rows
             for i in range(n):
                 url = cols[url_col][i] if url_col else None
-                for pos, values in extract_page(cols[html_col][i], url, profile):
+                chosen = profile[cols[profile_col][i]] if profile_col else profile
+                for pos, values in extract_page(cols[html_col][i], url, chosen):
                     for c in passthrough:
                         out[c].append(cols[c][i])
                     out["position"].append(pos)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hirelake.functions import enrich as E
 from hirelake.operators import extract as X
+from hirelake.session import cut_lineage
 from hirelake.sources.captures import read_captures
 from hirelake.sources.tables import read_table, table_path
 
@@ -58,17 +59,25 @@ def glassdoor_details(spark: SparkSession, root: str) -> DataFrame:
 
 def merged_html_cards(captures: DataFrame) -> DataFrame:
     """Cards of all three HTML sites with details merged (followed for
-    LinkedIn and Glassdoor; Indeed cards pass alone)."""
-    li = X.merge_card_details(X.linkedin_cards(captures), X.linkedin_details(captures), follow=True)
-    gd = X.merge_card_details(X.glassdoor_cards(captures), X.glassdoor_details(captures), follow=True)
-    ind = X.merge_card_details(X.indeed_cards(captures), X.indeed_details(captures), follow=False)
+    LinkedIn and Glassdoor; Indeed cards pass alone).  All pages are parsed
+    in one pass over one scan of the captures; the parsed rows (fields, not
+    page bodies) are checkpointed to the shared folder, so the five
+    consumers read them instead of each scanning and parsing again."""
+    parsed = cut_lineage(X.parse_roles(
+        captures, ["linkedin:cards", "linkedin:detail", "glassdoor:cards", "glassdoor:detail", "indeed:cards"]
+    ))
+    li = X.merge_card_details(X.cards_of(parsed, "linkedin"), X.details_of(parsed, "linkedin"), follow=True)
+    gd = X.merge_card_details(X.cards_of(parsed, "glassdoor"), X.details_of(parsed, "glassdoor"), follow=True)
+    ind = X.merge_card_details(X.cards_of(parsed, "indeed"), None, follow=False)
     return li.unionByName(gd, allowMissingColumns=True).unionByName(ind, allowMissingColumns=True)
 
 
 def merge_card_details(spark: SparkSession, root: str) -> DataFrame:
-    caps = _captures(spark, root)
-    li = X.merge_card_details(X.linkedin_cards(caps), X.linkedin_details(caps), follow=True)
-    gd = X.merge_card_details(X.glassdoor_cards(caps), X.glassdoor_details(caps), follow=True)
+    parsed = cut_lineage(X.parse_roles(
+        _captures(spark, root), ["linkedin:cards", "linkedin:detail", "glassdoor:cards", "glassdoor:detail"]
+    ))
+    li = X.merge_card_details(X.cards_of(parsed, "linkedin"), X.details_of(parsed, "linkedin"), follow=True)
+    gd = X.merge_card_details(X.cards_of(parsed, "glassdoor"), X.details_of(parsed, "glassdoor"), follow=True)
     return li.unionByName(gd).select(*X.CARD_DETAIL_COLUMNS)
 
 
