@@ -177,8 +177,9 @@ def similar_listings(listings: DataFrame, vectors: DataFrame, queries: DataFrame
 
     ``queries`` has ``query_id, embedding`` and optional criteria columns
     (``keyword, city, country, min_salary, max_salary, since``).  The query
-    set is broadcast behind a size check and the score is computed per
-    candidate partition; the ``row_number() <= k`` filter plans as a
+    set is broadcast behind a size check (larger sets are scored in
+    disjoint batches of at most ``max_queries``) and the score is computed
+    per candidate partition; the ``row_number() <= k`` filter plans as a
     ``WindowGroupLimit``, so each partition ships at most k rows per query
     before the final ranking.
     """
@@ -195,19 +196,28 @@ def similar_listings(listings: DataFrame, vectors: DataFrame, queries: DataFrame
         F.sqrt(_dot(F.col("embedding"), F.col("embedding"), dim)).alias("q_norm"),
         *[F.col(n).cast(t).alias(f"q_{n}") for n, t in crit_types.items()],
     ).where(F.col("q_norm") > 0)
-    if not small_enough_to_broadcast(q, max_queries):
-        raise ValueError(f"more than {max_queries} query vectors; split the query set")
     cand = first_listing_per_hash(listings).join(vectors, "dedup_hash", "inner").withColumn(
         "l_norm", F.sqrt(_dot(F.col("embedding"), F.col("embedding"), dim))
     ).where(F.col("l_norm") > 0)
+    if small_enough_to_broadcast(q, max_queries):
+        batches = [q]
+    else:
+        # Too many queries to broadcast at once: score disjoint query batches
+        # of bounded size, one broadcast each, and union the exact results.
+        n = -(-q.count() // max_queries)
+        batches = [q.where(F.pmod(F.xxhash64("query_id"), F.lit(n)) == i) for i in range(n)]
     pred = criteria_predicate(
         F.col("q_keyword"), F.col("q_city"), F.col("q_country"), F.col("q_min_salary"),
         F.col("q_max_salary"), F.col("q_since"),
     )
-    pairs = cand.join(F.broadcast(q), pred, "inner").select(
-        "query_id", "dedup_hash",
-        (_dot(F.col("embedding"), F.col("q_vec"), dim) / (F.col("l_norm") * F.col("q_norm"))).alias("score"),
-    )
     w = Window.partitionBy("query_id").orderBy(F.col("score").desc(), F.col("dedup_hash").asc())
-    ranked = pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return ranked.select("query_id", F.col("rank").cast("int"), "dedup_hash", "score")
+    out = None
+    for batch in batches:
+        pairs = cand.join(F.broadcast(batch), pred, "inner").select(
+            "query_id", "dedup_hash",
+            (_dot(F.col("embedding"), F.col("q_vec"), dim) / (F.col("l_norm") * F.col("q_norm"))).alias("score"),
+        )
+        ranked = pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+        part = ranked.select("query_id", F.col("rank").cast("int"), "dedup_hash", "score")
+        out = part if out is None else out.unionByName(part)
+    return out

@@ -92,12 +92,14 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by the executors' Python workers.
-
-    Python stages (page parsing, vector scoring, stateful alerting) run
-    library code on executors.  When the package is not installed there, a
-    zip of it is added to the session with ``addPyFile`` once per
-    application; Spark distributes it to every executor.
+    """Make this package importable by the Python workers of a local
+    session.
+
+    Python stages (page parsing, link resolution) run library code in
+    Python workers.  On a cluster the package is shipped with the
+    application (``spark-submit --py-files hirelake.zip``) or installed on
+    the executors, so nothing is done here.  In local mode a zip of the
+    package is added once per application with ``addPyFile``.
     """
     import os
     import tempfile
@@ -105,7 +107,7 @@ def ship_package(spark: SparkSession) -> None:
 
     sc = spark.sparkContext
     app = sc.applicationId
-    if app in _SHIPPED:
+    if app in _SHIPPED or not sc.master.startswith("local"):
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     out_dir = tempfile.mkdtemp(prefix="hirelake-pyfiles-")
