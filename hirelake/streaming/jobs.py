@@ -117,16 +117,20 @@ ALERT_KEY = ["kind", "spider", "label", "started_at"]
 def append_new_alerts(spark: SparkSession, alerts: DataFrame, table: str) -> DataFrame:
     """Append alerts not yet in the alerts table (keyed by kind, spider,
     label and start), so re-evaluation after a restart repeats nothing."""
-    import os
-
-    existing_path = os.path.exists(table.replace("file:", "")) if table.startswith(("/", "file:")) else True
-    fresh = alerts
-    if existing_path:
-        try:
-            known = spark.read.parquet(table).select(*ALERT_KEY)
-            fresh = alerts.join(known, ALERT_KEY, "left_anti")
-        except Exception:
-            fresh = alerts
+    from pyspark.errors import AnalysisException
+
+    try:
+        known = spark.read.parquet(table).select(*[F.col(k).alias(f"_k_{k}") for k in ALERT_KEY])
+        # Null-safe: downtime alerts carry no label.
+        same = [alerts[k].eqNullSafe(known[f"_k_{k}"]) for k in ALERT_KEY]
+        cond = same[0]
+        for c in same[1:]:
+            cond = cond & c
+        fresh = alerts.join(known, cond, "left_anti")
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        fresh = alerts
     fresh.write.mode("append").parquet(table)
     return spark.read.parquet(table)
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 import glob
 import os
 import shutil
+import time
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -33,11 +34,19 @@ def _split_by_time(df, ts, path, parts=4):
     return out
 
 
+_FED = [0]
+
+
 def _feed(folders, inbox):
-    """Copy pre-written part files into the watched folder."""
+    """Copy pre-written part files into the watched folder with strictly
+    increasing modification times, the order a file stream reads them in."""
     for f in folders:
         for name in glob.glob(f"{f}/*.parquet"):
-            shutil.copy(name, f"{inbox}/{f.rsplit('/', 1)[1]}-{name.rsplit('/', 1)[1]}")
+            target = f"{inbox}/{f.rsplit('/', 1)[1]}-{name.rsplit('/', 1)[1]}"
+            shutil.copy(name, target)
+            _FED[0] += 1
+            stamp = time.time() - 3600 + _FED[0]
+            os.utime(target, (stamp, stamp))
 
 
 def test_stream_rates_equal_batch_across_restart(spark, sf01, scratch):
@@ -95,3 +104,16 @@ def test_capture_log_replay_changes_nothing(spark, sf01, scratch):
     assert spark.read.parquet(log).count() == first
     logged = spark.read.parquet(log).select("capture_id").distinct().count()
     assert logged == captures.select("capture_id").distinct().count()
+
+
+def test_alerts_append_once_and_equal_batch(spark, sf01, scratch):
+    from hirelake.plans import streams
+
+    streamed = streams.stream_error_alerts(spark, sf01)
+    again = SJ.append_new_alerts(spark, streamed, f"{scratch}/alerts")
+    assert SJ.append_new_alerts(spark, streamed, f"{scratch}/alerts").count() == again.count() == streamed.count()
+    events = read_table(spark, sf01, "crawl_events")
+    batch = SJ.evaluate_alerts(M.event_rates(events), events.where(F.col("kind") == "probe"))
+    assert sorted(map(tuple, streamed.select(*SJ.ALERT_KEY, "severity").collect()), key=str) == sorted(
+        map(tuple, batch.select(*SJ.ALERT_KEY, "severity").collect()), key=str
+    )
