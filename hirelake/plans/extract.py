@@ -57,21 +57,27 @@ def glassdoor_details(spark: SparkSession, root: str) -> DataFrame:
     return X.glassdoor_details(_captures(spark, root)).drop("run_id", "request_url")
 
 
-def merged_html_cards(captures: DataFrame) -> DataFrame:
-    """Cards of all three HTML sites with details merged (followed for
-    LinkedIn and Glassdoor; Indeed cards pass alone).  All pages are parsed
-    in one pass over one scan of the captures; the parsed rows (fields, not
-    page bodies) are checkpointed to the shared folder, so the five
-    consumers read them instead of each scanning and parsing again."""
-    parsed = cut_lineage(X.parse_roles(
-        captures, ["linkedin:cards", "linkedin:detail", "glassdoor:cards", "glassdoor:detail", "indeed:cards"]
-    ))
+HTML_ROLES = ["linkedin:cards", "linkedin:detail", "glassdoor:cards", "glassdoor:detail", "indeed:cards"]
+
+
+def merged_from_parsed(parsed: DataFrame) -> DataFrame:
+    """Cards of all three HTML sites from parsed pages (``parse_roles``),
+    with details merged: followed for LinkedIn and Glassdoor; Indeed cards
+    pass alone."""
     li = X.merge_card_details(X.cards_of(parsed, "linkedin"), X.details_of(parsed, "linkedin"), follow=True)
     gd = X.merge_card_details(X.cards_of(parsed, "glassdoor"), X.details_of(parsed, "glassdoor"), follow=True)
     ind = X.merge_card_details(X.cards_of(parsed, "indeed"), None, follow=False)
     return li.unionByName(gd, allowMissingColumns=True).unionByName(ind, allowMissingColumns=True)
 
 
+def merged_html_cards(captures: DataFrame) -> DataFrame:
+    """Cards of all three HTML sites with details merged.  All pages are
+    parsed in one pass over one scan of the captures; the parsed rows
+    (fields, not page bodies) are checkpointed to the shared folder, so the
+    five consumers read them instead of each scanning and parsing again."""
+    return merged_from_parsed(cut_lineage(X.parse_roles(captures, HTML_ROLES)))
+
+
 def merge_card_details(spark: SparkSession, root: str) -> DataFrame:
     parsed = cut_lineage(X.parse_roles(
         _captures(spark, root), ["linkedin:cards", "linkedin:detail", "glassdoor:cards", "glassdoor:detail"]

@@ -101,7 +101,7 @@ def _state(spark: SparkSession, root: str):
 
 def ingest_html_captures(spark: SparkSession, root: str) -> DataFrame:
     """Captured pages of the three HTML sites to stored listings."""
-    captures = read_captures(spark, table_path(root, "captures"))
+    captures = read_captures(spark, table_path(root, "captures"), collapse_copies=False)
     items = IT.html_items(merged_html_cards(captures))
     listings, seen = _state(spark, root)
     return ingest_items(spark, items, listings, seen, new_run_dir(spark, "ingest_html_captures"))
@@ -109,7 +109,7 @@ def ingest_html_captures(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_api_captures(spark: SparkSession, root: str) -> DataFrame:
     """API search, detail and posting captures to stored listings."""
-    captures = read_captures(spark, table_path(root, "captures"))
+    captures = read_captures(spark, table_path(root, "captures"), collapse_copies=False)
     items = A.api_items(merged_api_rows(captures), seq_scale=1)
     listings, seen = _state(spark, root)
     return ingest_items(spark, items, listings, seen, new_run_dir(spark, "ingest_api_captures"))

@@ -8,12 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-from hirelake.plans.ingest import ingest_items, merged_api_rows
-from hirelake.plans.extract import merged_html_cards
+from hirelake.plans.extract import merged_from_parsed
+from hirelake.plans.ingest import ingest_items
 from hirelake.operators import api as A
 from hirelake.operators import items as IT
 from hirelake.session import new_run_dir
-from hirelake.sources.captures import parse_meta
 from hirelake.sources.tables import read_table, table_path
 from hirelake.streaming import jobs as SJ
 
@@ -47,20 +46,17 @@ def stream_error_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_ingest_captures(spark: SparkSession, root: str) -> DataFrame:
-    """Captures streamed into a batch-partitioned capture log (exactly once,
-    replay-safe); the listings are then derived from the whole log with the
-    batch ingest of the HTML and the API sources, in that order."""
+    """Captures streamed into an item log partitioned by batch (each page
+    and reply extracted once, exactly once, replay-safe); the listings are
+    then merged from the whole log's extracted rows with the ingest stages,
+    HTML sources first, then the API source."""
     out = new_run_dir(spark, "stream_ingest_captures")
     captures = SJ.read_stream(spark, table_path(root, "captures"), "captures")
-    SJ.stream_captures_log(captures, f"{out}/capture_log", f"{out}/checkpoint")
-    log = spark.read.parquet(f"{out}/capture_log").drop("batch_id").dropDuplicates(["capture_id"])
-    log = parse_meta(log)
+    SJ.stream_item_log(captures, f"{out}/item_log", f"{out}/checkpoint")
+    pages, details, postings = SJ.read_item_log(spark, f"{out}/item_log")
     listings, seen = read_table(spark, root, "listings"), read_table(spark, root, "seen_hashes")
-    html_items = IT.html_items(merged_html_cards(log))
+    html_items = IT.html_items(merged_from_parsed(pages))
     after_html = ingest_items(spark, html_items, listings, seen, f"{out}/html")
     seen_after = spark.read.parquet(f"{out}/html/seen_hashes")
-    api_items = A.api_items(merged_api_rows(log), seq_scale=1)
+    api_items = A.api_items(A.merge_api_postings(details, postings), seq_scale=1)
     return ingest_items(spark, api_items, after_html, seen_after, f"{out}/api")
-
-
-

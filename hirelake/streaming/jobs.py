@@ -159,4 +159,38 @@ def stream_captures_log(captures: DataFrame, log: str, checkpoint: str, processi
     return _finish(_trigger(writer, processing_time).start(), wait)
 
 
+def stream_item_log(captures: DataFrame, log: str, checkpoint: str, processing_time: str | None = None,
+                    wait: bool = True) -> StreamingQuery:
+    """Arriving captures extracted once, micro-batch by micro-batch, into an
+    item log partitioned by batch: parsed HTML pages (``pages``), API detail
+    rows (``api_details``) and JSON-LD postings (``api_postings``).  Each
+    batch overwrites its own ``batch_id`` partitions, so a replayed batch
+    changes nothing; copies across batches are collapsed by the reader.
+    Page bodies are parsed only here, never again, and never shuffled."""
+    from hirelake.operators import api as A
+    from hirelake.operators import extract as X
+    from hirelake.plans.extract import HTML_ROLES
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # Copies are collapsed on the extracted rows, not on the bodies.
+        rows = batch.persist()
+        try:
+            X.parse_roles(rows, HTML_ROLES).write.mode("overwrite").parquet(f"{log}/pages/batch_id={batch_id}")
+            A.unwrap_api_details(rows).write.mode("overwrite").parquet(f"{log}/api_details/batch_id={batch_id}")
+            A.flatten_jobposting(A.extract_jsonld(rows)).write.mode("overwrite").parquet(
+                f"{log}/api_postings/batch_id={batch_id}"
+            )
+        finally:
+            rows.unpersist()
+
+    writer = captures.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    return _finish(_trigger(writer, processing_time).start(), wait)
+
+
+def read_item_log(spark: SparkSession, log: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The item log as ``(pages, api_details, api_postings)``, one row per
+    extracted key whatever batches repeated it."""
+    pages = spark.read.parquet(f"{log}/pages").drop("batch_id").dropDuplicates(["capture_id", "position"])
+    details = spark.read.parquet(f"{log}/api_details").drop("batch_id").dropDuplicates(["capture_id"])
+    postings = spark.read.parquet(f"{log}/api_postings").drop("batch_id").dropDuplicates(["capture_id"])
+    return pages, details, postings
