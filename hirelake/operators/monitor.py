@@ -151,6 +151,52 @@ def duration_histograms(events: DataFrame) -> DataFrame:
     )
 
 
+DEFAULT_QUANTILES = [0.5, 0.95, 0.99]
+
+
+def histogram_quantiles(hist: DataFrame, quantiles: list[float] | None = None) -> DataFrame:
+    """Quantiles per ``(metric, spider)`` read from cumulative histogram rows
+    (``le``, ``bucket_count``, ``count``), interpolated linearly inside the
+    bucket that holds the rank ``q * count``; the first bucket starts at 0
+    (or at its bound when that is not positive), and a rank in the ``+Inf``
+    bucket gives the largest finite bound.  The input has a handful of rows
+    per series, so the per-series window is small whatever the event volume.
+    """
+    qs = F.array(*[F.lit(float(q)) for q in (quantiles or DEFAULT_QUANTILES)])
+    w = Window.partitionBy("metric", "spider").orderBy("le")
+    buckets = hist.withColumns(
+        {
+            "prev_le": F.lag("le").over(w),
+            "prev_count": F.coalesce(F.lag("bucket_count").over(w), F.lit(0)),
+            "top_finite": F.max(F.when(F.col("le") < F.lit(float("inf")), F.col("le"))).over(
+                Window.partitionBy("metric", "spider")
+            ),
+        }
+    ).where(F.col("count") > 0)
+    ranked = buckets.select("*", F.explode(qs).alias("quantile")).withColumn(
+        "rank", F.col("quantile") * F.col("count")
+    )
+    holding = ranked.where(F.col("bucket_count") >= F.col("rank"))
+    first = holding.groupBy("metric", "spider", "quantile").agg(
+        F.min_by(F.struct("le", "prev_le", "prev_count", "bucket_count", "rank", "top_finite"), F.col("le")).alias("b")
+    )
+    lower = F.coalesce(F.col("b.prev_le"), F.least(F.lit(0.0), F.col("b.le")))
+    width = F.col("b.bucket_count") - F.col("b.prev_count")
+    inside = lower + (F.col("b.le") - lower) * (F.col("b.rank") - F.col("b.prev_count")) / width
+    value = (
+        F.when(F.col("b.le") == F.lit(float("inf")), F.col("b.top_finite"))
+        .when(width == 0, F.col("b.le"))
+        .otherwise(inside)
+    )
+    return first.select("metric", "spider", "quantile", value.alias("value"))
+
+
+def latency_quantiles(events: DataFrame, quantiles: list[float] | None = None) -> DataFrame:
+    """p50, p95 and p99 of response latency and item processing time per
+    spider, read from the cumulative histograms."""
+    return histogram_quantiles(duration_histograms(events), quantiles)
+
+
 def active_spiders(events: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
     """Spiders whose latest opened/closed event at ``as_of`` is an open."""
     as_of = as_of or DEFAULT_AS_OF

@@ -49,6 +49,11 @@ def duration_histograms(spark: SparkSession, root: str) -> DataFrame:
     return M.duration_histograms(_events(spark, root))
 
 
+def latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """p50, p95 and p99 response latency and item processing time per spider."""
+    return M.latency_quantiles(_events(spark, root))
+
+
 def active_spiders(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
     return M.active_spiders(_events(spark, root), as_of)
 

@@ -92,3 +92,38 @@ def test_downtime_needs_the_hold_and_ignores_gaps(spark):
     ]
     got = [(r.first_down, r.last_down, r.probes) for r in M.downtime_alerts(events(spark, probes)).collect()]
     assert got == [(t0 + dt.timedelta(minutes=5), t0 + dt.timedelta(minutes=20), 2)]
+
+
+def _quantile(points, q):
+    """Plain-Python reading of one cumulative histogram series."""
+    points = sorted(points)
+    total = points[-1][1]
+    rank = q * total
+    prev_le, prev_count = None, 0
+    finite = [le for le, _ in points if le != float("inf")]
+    for le, count in points:
+        if count >= rank:
+            if le == float("inf"):
+                return max(finite)
+            if count == prev_count:
+                return le
+            lower = prev_le if prev_le is not None else min(0.0, le)
+            return lower + (le - lower) * (rank - prev_count) / (count - prev_count)
+        prev_le, prev_count = le, count
+    return None
+
+
+def test_latency_quantiles_match_plain_reading(spark, sf01):
+    from hirelake.sources.tables import read_table
+
+    events = read_table(spark, sf01, "crawl_events")
+    hist = M.duration_histograms(events).collect()
+    series = {}
+    for r in hist:
+        series.setdefault((r.metric, r.spider), []).append((r.le, r.bucket_count))
+    got = {(r.metric, r.spider, r.quantile): r.value for r in M.latency_quantiles(events).collect()}
+    assert len(got) == 3 * len(series)
+    for (metric, spider), points in series.items():
+        for q in (0.5, 0.95, 0.99):
+            want = _quantile(points, q)
+            assert abs(got[(metric, spider, q)] - want) < 1e-9, (metric, spider, q)
