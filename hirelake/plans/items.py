@@ -133,13 +133,19 @@ def to_listings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def newest_engineer_listings(spark: SparkSession, root: str, limit: int = 100) -> DataFrame:
-    """The newest distinct valid listings whose title mentions engineer."""
-    listings = accepted_listings(spark, root).where(F.lower("title").contains("engineer"))
-    top = listings.orderBy(F.col("scraped_at").desc(), F.col("dedup_hash")).limit(limit)
-    ranked = top.withColumn(
-        "rank", F.row_number().over(Window.orderBy(F.col("scraped_at").desc(), F.col("dedup_hash")))
-    )
-    return ranked.select(
+    """The newest distinct valid listings whose title mentions engineer.
+
+    Enrichment changes neither the title nor the sort keys, so the top
+    ``limit`` accepted rows are taken first (a per-partition top-k) and only
+    those are enriched: the skill scan never runs over the whole history."""
+    order = [F.col("scraped_at").desc(), F.col("dedup_hash")]
+    accepted = P.ingest(_items(spark, root)).where("accepted").where(F.lower("title").contains("engineer"))
+    top = accepted.orderBy(*order).limit(limit)
+    # The rank window sits between the top-k and the enrichment, which keeps
+    # the enrichment projection above the top-k in the physical plan.
+    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    listings = P.to_listings(P.enrich(ranked), keep=["rank"])
+    return listings.select(
         F.col("rank").cast("int"), "dedup_hash", "title", "location_city", "location_state",
         "location_country", "salary_min", "salary_max", "skills", "scraped_at",
     )
