@@ -26,8 +26,11 @@ DEFAULT_AS_OF = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
 
 
 def distinct_events(events: DataFrame) -> DataFrame:
-    """One row per event_id (replayed copies are identical rows)."""
-    return events.dropDuplicates(["event_id"])
+    """One row per event_id.  Replayed events are identical rows, so whole
+    rows are collapsed: grouping on every column runs as a hash aggregate,
+    where keeping the first of each column per event_id would need a sort
+    aggregate over the whole event table."""
+    return events.dropDuplicates()
 
 
 def seconds_between(later: Column | str, earlier: Column | str) -> Column:
@@ -42,15 +45,21 @@ def build_runs(events: DataFrame) -> DataFrame:
     ev = distinct_events(events).where(F.col("run_id").isNotNull())
     opened = F.col("kind") == "opened"
     closed = F.col("kind") == "closed"
-    runs = ev.groupBy("run_id").agg(
+    # Counts over every signal: a hash aggregate.  The ordered picks (first
+    # opener, last closer) need struct orderings, so they run only over the
+    # opened and closed signals, two or so per run.
+    counts = ev.groupBy("run_id").agg(
+        F.count_if(F.col("kind") == "item").alias("n_items"),
+        F.count_if(F.col("kind") == "drop").alias("n_drops"),
+        F.count_if(F.col("kind").isin(*ERROR_KINDS)).alias("n_errors"),
+    )
+    bounds = ev.where(opened | closed).groupBy("run_id").agg(
         F.min(F.when(opened, F.col("ts"))).alias("created_at"),
         F.min_by(F.col("spider"), F.when(opened, F.struct("ts", "event_id"))).alias("spider_name"),
         F.max(F.when(closed, F.col("ts"))).alias("completed_at"),
         F.max_by(F.col("value"), F.when(closed, F.struct("ts", "event_id"))).alias("exit_code"),
-        F.count_if(F.col("kind") == "item").alias("n_items"),
-        F.count_if(F.col("kind") == "drop").alias("n_drops"),
-        F.count_if(F.col("kind").isin(*ERROR_KINDS)).alias("n_errors"),
     ).where(F.col("created_at").isNotNull())
+    runs = bounds.join(counts, "run_id", "left").fillna(0, ["n_items", "n_drops", "n_errors"])
     done = F.col("completed_at").isNotNull()
     scraped_plus_dropped = F.col("n_items") + F.col("n_drops")
     rate = F.round(
