@@ -37,16 +37,18 @@ def read_stream(spark: SparkSession, path: str, table: str, max_files_per_trigge
     reader = spark.readStream.schema(schemas.TABLES[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(_as_stream_path(path))
+    return reader.parquet(_as_stream_path(spark, path))
 
 
-def _as_stream_path(path: str) -> str:
+def _as_stream_path(spark: SparkSession, path: str) -> str:
     """File streams watch folders; a single stored file is watched through a
-    one-file glob of its own name."""
-    import os
-
-    if os.path.isfile(path):
-        head, name = os.path.split(path)
+    one-file glob of its own name.  The check goes through the session's
+    Hadoop file system, so it holds for any shared storage."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.isFile(hpath):
+        head, name = path.rstrip("/").rsplit("/", 1)
         return f"{head}/{name[:-1]}[{name[-1]}]"
     return path
 
