@@ -145,3 +145,20 @@ CUSTOM_SITE = {
 
 def extract_custom(spark: SparkSession, root: str) -> DataFrame:
     return X.extract_custom(_captures(spark, root), CUSTOM_SITE)
+
+
+# DuckDB statements of some of the jobs above, over the stored tables
+# registered as views under their names; tests compare the jobs with them.
+
+UNWRAP_RENDERED_SQL = r"""
+WITH c AS (SELECT DISTINCT capture_id, url, status, body FROM captures WHERE kind = 'rendered'),
+j AS (
+  SELECT *, CASE WHEN json_valid(body) THEN body ELSE '{}' END AS b,
+    coalesce(json_valid(body), false) AND starts_with(regexp_replace(body, '^[\t\n\x0b\x0c\r \x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+', ''), '{') AS is_obj
+  FROM c)
+SELECT capture_id, url, CASE WHEN status <> 200 THEN 500 ELSE 200 END AS status,
+  coalesce(CASE WHEN is_obj AND json_type(b, '$.results[0].html') = 'VARCHAR' THEN b ->> '$.results[0].html' END,
+           CASE WHEN is_obj AND json_type(b, '$.html') = 'VARCHAR' THEN b ->> '$.html' END,
+           body) AS html
+FROM j
+"""
