@@ -192,7 +192,7 @@ x AS (SELECT *, CASE kind WHEN 'request' THEN 1 WHEN 'response' THEN -1 ELSE 0 E
   sum(CASE WHEN kind='closed' THEN 1 ELSE 0 END) OVER (PARTITION BY spider, run_id ORDER BY ts, event_id ROWS UNBOUNDED PRECEDING) AS epoch
   FROM e)
 SELECT event_id, spider, run_id, ts,
-  sum(d) OVER (PARTITION BY spider, run_id, epoch ORDER BY ts, event_id ROWS UNBOUNDED PRECEDING) AS in_flight
+  (sum(d) OVER (PARTITION BY spider, run_id, epoch ORDER BY ts, event_id ROWS UNBOUNDED PRECEDING))::BIGINT AS in_flight
 FROM x WHERE kind IN ('request','response','closed')
 """
 
@@ -206,7 +206,7 @@ FROM spider_configs c LEFT JOIN ranked r ON r.spider_name = c.spider_id AND r.rn
 ACTIVE_SPIDERS_SQL = """
 WITH e AS (SELECT DISTINCT * FROM crawl_events WHERE kind IN ('opened','closed') AND ts <= TIMESTAMPTZ '2024-05-01 00:00:00+00'),
 l AS (SELECT spider, kind, row_number() OVER (PARTITION BY spider ORDER BY ts DESC, CASE kind WHEN 'closed' THEN 0 ELSE 1 END) AS rn FROM e)
-SELECT TIMESTAMPTZ '2024-05-01 00:00:00+00' AS as_of, sum(CASE WHEN kind='opened' THEN 1 ELSE 0 END) AS active FROM l WHERE rn=1
+SELECT TIMESTAMPTZ '2024-05-01 00:00:00+00' AS as_of, coalesce(sum(CASE WHEN kind='opened' THEN 1 ELSE 0 END), 0)::BIGINT AS active FROM l WHERE rn=1
 """
 
 ERROR_RATE_ALERTS_SQL = """
