@@ -12,6 +12,7 @@ from hirelake.operators import extract as X
 from hirelake.operators import items as IT
 from hirelake.operators import pipeline as P
 from hirelake.plans.extract import merged_html_cards
+from hirelake.plans.items import STAGED_ITEMS_CTE
 from hirelake.session import new_run_dir
 from hirelake.sources.captures import read_captures
 from hirelake.sources.tables import read_table, table_path
@@ -304,3 +305,34 @@ SELECT capture_id, run_id, source, external_id, url,
   job_type, posted_at, description, city, region, country, salary_min, salary_max, salary_currency, salary_unit
 FROM r
 """
+
+
+# DuckDB statement of the stage outcome counts, over the stored tables
+# registered as views under their names; tests compare the job with it.
+STAGE_OUTCOMES_SQL = "WITH " + STAGED_ITEMS_CTE + ",\n" + r"""
+item_outcomes AS (
+  SELECT CASE WHEN accepted OR reject_reason = 'duplicate' THEN 'deduplication' ELSE 'validation' END AS stage,
+         CASE WHEN accepted THEN 'new' ELSE reject_reason END AS outcome
+  FROM staged),
+incoming AS (SELECT DISTINCT dedup_hash FROM staged WHERE accepted),
+stored AS (SELECT DISTINCT dedup_hash FROM listings),
+upserts AS (
+  SELECT 'upsert' AS stage, CASE WHEN s.dedup_hash IS NOT NULL THEN 'updated' ELSE 'inserted' END AS outcome
+  FROM incoming i LEFT JOIN stored s ON s.dedup_hash = i.dedup_hash),
+rc AS (SELECT DISTINCT capture_id, status, body FROM captures WHERE kind = 'rendered'),
+rj AS (
+  SELECT *, CASE WHEN json_valid(body) THEN body ELSE '{}' END AS b,
+    coalesce(json_valid(body), false) AND starts_with(regexp_replace(body, '^[\t\n\x0b\x0c\r \x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+', ''), '{') AS is_obj
+  FROM rc),
+rendered AS (
+  SELECT status,
+    coalesce((is_obj AND json_type(b, '$.results[0].html') = 'VARCHAR') OR (is_obj AND json_type(b, '$.html') = 'VARCHAR'), false) AS has_html
+  FROM rj),
+renders AS (
+  SELECT 'render' AS stage, 'render_requests' AS outcome FROM rendered
+  UNION ALL
+  SELECT 'render', 'render_failures' FROM rendered WHERE status <> 200 OR NOT has_html)
+SELECT stage, outcome, count(*) AS count
+FROM (SELECT * FROM item_outcomes UNION ALL SELECT * FROM upserts UNION ALL SELECT * FROM renders)
+GROUP BY stage, outcome
+"""

@@ -248,7 +248,7 @@ WHERE NOT EXISTS (SELECT 1 FROM seen_hashes s WHERE s.spider = h.spider AND s.de
 # Shared pieces of the statements below: the default stages over job_items,
 # enrichment of accepted (or all valid) rows, and the listing projection.
 
-_STAGED_ITEMS = r"""
+STAGED_ITEMS_CTE = r"""
 staged0 AS (
   SELECT seq, posted_at, remote, scraped_at, location_parsed, salary_normalized,
     list_filter([CASE WHEN title IS NULL OR title = '' THEN 'title' END,
@@ -292,26 +292,26 @@ listing AS (
   FROM enriched)
 """
 
-INGEST_JOB_ITEMS_SQL = "WITH " + _STAGED_ITEMS + """
+INGEST_JOB_ITEMS_SQL = "WITH " + STAGED_ITEMS_CTE + """
 SELECT seq, accepted, reject_reason, missing, dedup_hash, external_id, title, url FROM staged
 """
 
-TO_LISTINGS_SQL = "WITH " + _STAGED_ITEMS + ",\n" + _ENRICHED_ACCEPTED + ",\n" + _LISTING_ROWS + """
+TO_LISTINGS_SQL = "WITH " + STAGED_ITEMS_CTE + ",\n" + _ENRICHED_ACCEPTED + ",\n" + _LISTING_ROWS + """
 SELECT seq, id, source, external_id, title, company, location, location_city, location_state, location_country, salary_raw, salary_min, salary_max, salary_currency, description, url, posted_at, job_type, remote, experience_level, scraped_at, dedup_hash, skills, is_active, is_exported, exported_at, created_at FROM listing
 """
 
-NEWEST_ENGINEER_LISTINGS_SQL = "WITH " + _STAGED_ITEMS + ",\n" + _ENRICHED_ACCEPTED + ",\n" + _LISTING_ROWS + """
+NEWEST_ENGINEER_LISTINGS_SQL = "WITH " + STAGED_ITEMS_CTE + ",\n" + _ENRICHED_ACCEPTED + ",\n" + _LISTING_ROWS + """
 SELECT (row_number() OVER (ORDER BY scraped_at DESC, dedup_hash))::INT AS rank, dedup_hash, title, location_city, location_state, location_country, salary_min, salary_max, skills, scraped_at FROM listing WHERE contains(lower(title), 'engineer') ORDER BY scraped_at DESC, dedup_hash LIMIT 100
 """
 
-UPSERT_LISTINGS_SQL = "WITH " + _STAGED_ITEMS + ",\n" + _ENRICHED_ACCEPTED + ",\n" + _LISTING_ROWS + """
+UPSERT_LISTINGS_SQL = "WITH " + STAGED_ITEMS_CTE + ",\n" + _ENRICHED_ACCEPTED + ",\n" + _LISTING_ROWS + """
 ,
 n AS (SELECT dedup_hash, arg_max_null(title, (scraped_at, seq)) AS title, arg_max_null(company, (scraped_at, seq)) AS company, arg_max_null(location, (scraped_at, seq)) AS location, arg_max_null(salary_raw, (scraped_at, seq)) AS salary_raw, arg_max_null(description, (scraped_at, seq)) AS description, arg_max_null(scraped_at, (scraped_at, seq)) AS scraped_at, arg_min_null(id, (scraped_at, seq)) AS id, arg_min_null(source, (scraped_at, seq)) AS source, arg_min_null(external_id, (scraped_at, seq)) AS external_id, arg_min_null(location_city, (scraped_at, seq)) AS location_city, arg_min_null(location_state, (scraped_at, seq)) AS location_state, arg_min_null(location_country, (scraped_at, seq)) AS location_country, arg_min_null(salary_min, (scraped_at, seq)) AS salary_min, arg_min_null(salary_max, (scraped_at, seq)) AS salary_max, arg_min_null(salary_currency, (scraped_at, seq)) AS salary_currency, arg_min_null(url, (scraped_at, seq)) AS url, arg_min_null(posted_at, (scraped_at, seq)) AS posted_at, arg_min_null(job_type, (scraped_at, seq)) AS job_type, arg_min_null(remote, (scraped_at, seq)) AS remote, arg_min_null(experience_level, (scraped_at, seq)) AS experience_level, arg_min_null(skills, (scraped_at, seq)) AS skills, arg_min_null(is_active, (scraped_at, seq)) AS is_active, arg_min_null(is_exported, (scraped_at, seq)) AS is_exported, arg_min_null(exported_at, (scraped_at, seq)) AS exported_at, arg_min_null(created_at, (scraped_at, seq)) AS created_at FROM listing GROUP BY dedup_hash),
 o AS (SELECT dedup_hash, arg_min_null(id, (created_at, id)) AS id, arg_min_null(source, (created_at, id)) AS source, arg_min_null(external_id, (created_at, id)) AS external_id, arg_min_null(title, (created_at, id)) AS title, arg_min_null(company, (created_at, id)) AS company, arg_min_null(location, (created_at, id)) AS location, arg_min_null(location_city, (created_at, id)) AS location_city, arg_min_null(location_state, (created_at, id)) AS location_state, arg_min_null(location_country, (created_at, id)) AS location_country, arg_min_null(salary_raw, (created_at, id)) AS salary_raw, arg_min_null(salary_min, (created_at, id)) AS salary_min, arg_min_null(salary_max, (created_at, id)) AS salary_max, arg_min_null(salary_currency, (created_at, id)) AS salary_currency, arg_min_null(description, (created_at, id)) AS description, arg_min_null(url, (created_at, id)) AS url, arg_min_null(posted_at, (created_at, id)) AS posted_at, arg_min_null(job_type, (created_at, id)) AS job_type, arg_min_null(remote, (created_at, id)) AS remote, arg_min_null(experience_level, (created_at, id)) AS experience_level, arg_min_null(scraped_at, (created_at, id)) AS scraped_at, arg_min_null(skills, (created_at, id)) AS skills, arg_min_null(is_active, (created_at, id)) AS is_active, arg_min_null(is_exported, (created_at, id)) AS is_exported, arg_min_null(exported_at, (created_at, id)) AS exported_at, arg_min_null(created_at, (created_at, id)) AS created_at FROM listings GROUP BY dedup_hash)
 SELECT CASE WHEN o.dedup_hash IS NOT NULL THEN o.id ELSE n.id END AS id, CASE WHEN o.dedup_hash IS NOT NULL THEN o.source ELSE n.source END AS source, CASE WHEN o.dedup_hash IS NOT NULL THEN o.external_id ELSE n.external_id END AS external_id, CASE WHEN n.dedup_hash IS NOT NULL THEN n.title ELSE o.title END AS title, CASE WHEN n.dedup_hash IS NOT NULL THEN n.company ELSE o.company END AS company, CASE WHEN n.dedup_hash IS NOT NULL THEN n.location ELSE o.location END AS location, CASE WHEN o.dedup_hash IS NOT NULL THEN o.location_city ELSE n.location_city END AS location_city, CASE WHEN o.dedup_hash IS NOT NULL THEN o.location_state ELSE n.location_state END AS location_state, CASE WHEN o.dedup_hash IS NOT NULL THEN o.location_country ELSE n.location_country END AS location_country, CASE WHEN n.dedup_hash IS NOT NULL THEN n.salary_raw ELSE o.salary_raw END AS salary_raw, CASE WHEN o.dedup_hash IS NOT NULL THEN o.salary_min ELSE n.salary_min END AS salary_min, CASE WHEN o.dedup_hash IS NOT NULL THEN o.salary_max ELSE n.salary_max END AS salary_max, CASE WHEN o.dedup_hash IS NOT NULL THEN o.salary_currency ELSE n.salary_currency END AS salary_currency, CASE WHEN n.dedup_hash IS NOT NULL THEN n.description ELSE o.description END AS description, CASE WHEN o.dedup_hash IS NOT NULL THEN o.url ELSE n.url END AS url, CASE WHEN o.dedup_hash IS NOT NULL THEN o.posted_at ELSE n.posted_at END AS posted_at, CASE WHEN o.dedup_hash IS NOT NULL THEN o.job_type ELSE n.job_type END AS job_type, CASE WHEN o.dedup_hash IS NOT NULL THEN o.remote ELSE n.remote END AS remote, CASE WHEN o.dedup_hash IS NOT NULL THEN o.experience_level ELSE n.experience_level END AS experience_level, CASE WHEN n.dedup_hash IS NOT NULL THEN n.scraped_at ELSE o.scraped_at END AS scraped_at, coalesce(o.dedup_hash, n.dedup_hash) AS dedup_hash, CASE WHEN o.dedup_hash IS NOT NULL THEN o.skills ELSE n.skills END AS skills, CASE WHEN o.dedup_hash IS NOT NULL THEN o.is_active ELSE n.is_active END AS is_active, CASE WHEN o.dedup_hash IS NOT NULL THEN o.is_exported ELSE n.is_exported END AS is_exported, CASE WHEN o.dedup_hash IS NOT NULL THEN o.exported_at ELSE n.exported_at END AS exported_at, CASE WHEN o.dedup_hash IS NOT NULL THEN o.created_at ELSE n.created_at END AS created_at FROM o FULL OUTER JOIN n ON o.dedup_hash = n.dedup_hash
 """
 
-REFRESH_LISTINGS_FROM_LOG_SQL = "WITH " + _STAGED_ITEMS + ",\n" + _ENRICHED_VALID + ",\n" + _LISTING_ROWS + """
+REFRESH_LISTINGS_FROM_LOG_SQL = "WITH " + STAGED_ITEMS_CTE + ",\n" + _ENRICHED_VALID + ",\n" + _LISTING_ROWS + """
 SELECT id, source, external_id, title, company, location, location_city, location_state, location_country, salary_raw, salary_min, salary_max, salary_currency, description, url, posted_at, job_type, remote, experience_level, scraped_at, dedup_hash, skills, is_active, is_exported, exported_at, created_at FROM (SELECT dedup_hash, arg_max_null(title, (scraped_at, seq)) AS title, arg_max_null(company, (scraped_at, seq)) AS company, arg_max_null(location, (scraped_at, seq)) AS location, arg_max_null(salary_raw, (scraped_at, seq)) AS salary_raw, arg_max_null(description, (scraped_at, seq)) AS description, arg_max_null(scraped_at, (scraped_at, seq)) AS scraped_at, arg_min_null(id, (scraped_at, seq)) AS id, arg_min_null(source, (scraped_at, seq)) AS source, arg_min_null(external_id, (scraped_at, seq)) AS external_id, arg_min_null(location_city, (scraped_at, seq)) AS location_city, arg_min_null(location_state, (scraped_at, seq)) AS location_state, arg_min_null(location_country, (scraped_at, seq)) AS location_country, arg_min_null(salary_min, (scraped_at, seq)) AS salary_min, arg_min_null(salary_max, (scraped_at, seq)) AS salary_max, arg_min_null(salary_currency, (scraped_at, seq)) AS salary_currency, arg_min_null(url, (scraped_at, seq)) AS url, arg_min_null(posted_at, (scraped_at, seq)) AS posted_at, arg_min_null(job_type, (scraped_at, seq)) AS job_type, arg_min_null(remote, (scraped_at, seq)) AS remote, arg_min_null(experience_level, (scraped_at, seq)) AS experience_level, arg_min_null(skills, (scraped_at, seq)) AS skills, arg_min_null(is_active, (scraped_at, seq)) AS is_active, arg_min_null(is_exported, (scraped_at, seq)) AS is_exported, arg_min_null(exported_at, (scraped_at, seq)) AS exported_at, arg_min_null(created_at, (scraped_at, seq)) AS created_at FROM listing GROUP BY dedup_hash)
 """
 
