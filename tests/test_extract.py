@@ -158,3 +158,22 @@ def test_messy_html_is_parsed(spark):
     assert [(p, v["t"], v["link"]) for p, v in rows] == [
         (0, "One & only", "https://s.example/1"), (1, "Two", "https://s.example/2")
     ]
+
+
+def test_indeed_card_salary_and_snippet(spark):
+    page = (
+        "<div class='job_seen_beacon'><h2 class='jobTitle'><a href='/rc/clk?jk=ab12cd&amp;from=serp'>"
+        "<span> Data Engineer </span></a></h2><span class='companyName'>Acme</span>"
+        "<div class='companyLocation'>Remote</div><div class='salary-snippet'> $50 - $60 an hour </div>"
+        "<div class='job-snippet'>Build <b>pipelines</b> fast</div></div>"
+        "<div class='job_seen_beacon'><h2 class='jobTitle'><span>No link</span></h2></div>"
+    )
+    df = captures(spark, [{"source": "indeed", "url": "https://www.indeed.example/jobs?q=x", "body": page}])
+    rows = X.indeed_cards(df).collect()
+    assert len(rows) == 1
+    r = rows[0]
+    assert (r.position, r.external_id, r.title, r.company, r.location) == (0, "ab12cd", "Data Engineer", "Acme", "Remote")
+    assert r.url == "https://www.indeed.example/rc/clk?jk=ab12cd&from=serp"
+    assert r.salary == " $50 - $60 an hour "
+    # Direct text nodes ("Build ", " fast") joined by one space, ends trimmed.
+    assert r.description == "Build   fast"
