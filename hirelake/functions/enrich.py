@@ -187,6 +187,9 @@ def normalize_seniority(c: Column | str) -> Column:
     return F.when(c.isNotNull() & (c != ""), out)
 
 
+FIRST_MICROS = -62_135_596_800_000_000
+
+
 def resolve_posted_at(text: Column | str, anchor: Column | str) -> Column:
     """'2 days ago' relative to ``anchor``; anything else gives null."""
     low = F.lower(col_of(text))
@@ -196,9 +199,10 @@ def resolve_posted_at(text: Column | str, anchor: Column | str) -> Column:
     for name, secs in UNIT_SECONDS.items():
         unit_seconds = F.when(unit == name, F.lit(secs)).otherwise(unit_seconds)
     count = n.try_cast("long")
-    offset_micros = count * unit_seconds * F.lit(1_000_000)
-    shifted = F.timestamp_micros(F.unix_micros(col_of(anchor)) - offset_micros)
-    return F.when((n != "") & count.isNotNull(), shifted)
+    offset_micros = F.try_multiply(count, unit_seconds * F.lit(1_000_000))
+    shifted = F.try_subtract(F.unix_micros(col_of(anchor)), offset_micros)
+    # Before the year 1 there is no timestamp; larger numbers give null.
+    return F.when((n != "") & (shifted >= F.lit(FIRST_MICROS)), F.timestamp_micros(shifted))
 
 
 def flag_remote(c: Column | str) -> Column:

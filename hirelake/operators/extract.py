@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from hirelake.functions import enrich as E
 from hirelake.functions.text import strip
 from hirelake.operators.html import arrow_extractor
-from hirelake.session import ship_package, spread_for_cpu
+from hirelake.session import ship_package, spread_for_parsing
 
 # Site profiles: card and link selectors, link base, and fields with their
 # extraction modes (see hirelake.operators.html).
@@ -159,7 +159,7 @@ def run_profile(pages: DataFrame, profile: dict, passthrough: list[str], url_col
     )
     cols = list(dict.fromkeys([*passthrough, "html", *([url_col] if url_col else [])]))
     ship_package(pages.sparkSession)
-    return spread_for_cpu(pages.select(*cols)).mapInArrow(
+    return spread_for_parsing(pages.select(*cols)).mapInArrow(
         arrow_extractor(profile, "html", url_col, passthrough), schema
     )
 
@@ -194,7 +194,7 @@ def parse_roles(captures: DataFrame, roles: list[str]) -> DataFrame:
     )
     ship_package(pages.sparkSession)
     profiles = {r: ROLE_PROFILES[r] for r in roles}
-    parsed = spread_for_cpu(pages).mapInArrow(
+    parsed = spread_for_parsing(pages).mapInArrow(
         arrow_extractor(profiles, "html", "url", passthrough, profile_col="role"), schema
     )
     return parsed.dropDuplicates(["capture_id", "position"])
@@ -303,6 +303,37 @@ def merge_card_details(cards: DataFrame, details: DataFrame | None, follow: bool
     return joined.drop("d_run_id", "d_url", *[f"d_{c}" for c in detail_fields])
 
 
+# The site's job id in a card's link or a detail page's request.
+JOB_ID_PATTERNS = {
+    "linkedin": r"^[^?#]*/view/[^?#]*?([0-9]+)/?(?:[?#]|$)",
+    "glassdoor": r"jobListingId=([0-9]+)",
+}
+
+
+def merge_card_details_by_id(cards: DataFrame, details: DataFrame, source: str) -> DataFrame:
+    """Cards joined to the detail pages of the same run and job id, one row per
+    detail page.
+
+    Links to one posting differ in host, slug and tracking parts, so the id is
+    taken from both.  The first card per ``(run_id, job_id)`` is kept.  Fields
+    the detail side defines replace the card's, nulls and '' included."""
+    def job_id(link: str):
+        return F.nullif(F.regexp_extract(link, JOB_ID_PATTERNS[source], 1), F.lit(""))
+
+    keyed = cards.withColumn("job_id", job_id("url")).where(F.col("job_id").isNotNull() & F.col("run_id").isNotNull())
+    rest = [c for c in keyed.columns if c not in ("run_id", "job_id")]
+    kept = keyed.groupBy("run_id", "job_id").agg(
+        F.min_by(F.struct(*rest), F.struct("capture_id", "position")).alias("c")
+    ).select("run_id", "job_id", "c.*")
+    fields = [c for c in details.columns if c in _TYPES]
+    pages = details.select(
+        "run_id", job_id("request_url").alias("job_id"), F.col("capture_id").alias("detail_capture_id"), *fields
+    )
+    joined = kept.drop(*fields).join(pages, ["run_id", "job_id"])
+    missing = {n: F.lit(None).cast(t) for n, t in _TYPES.items() if n not in joined.columns}
+    return joined.withColumns(missing) if missing else joined
+
+
 def resolve_links(links: DataFrame) -> DataFrame:
     """``href`` resolved against ``page_url`` (a fixed origin for some sites)
     and the site's job id taken from the raw link."""

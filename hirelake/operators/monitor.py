@@ -251,7 +251,10 @@ def requests_in_flight(events: DataFrame) -> DataFrame:
     chunks = chunks.withColumn("carry_in", F.coalesce(F.lag("carry_out").over(cw), F.lit(0))).select(
         *key, "carry_in"
     )
-    out = ev.join(chunks, key, "left")
+    # Null-safe: signals without a run id form a series of their own per spider.
+    carried = chunks.select(*[F.col(k).alias(f"_{k}") for k in key], "carry_in")
+    same = [ev[k].eqNullSafe(carried[f"_{k}"]) for k in key]
+    out = ev.join(carried, same[0] & same[1] & same[2], "left")
     level = F.when(F.col("resets") == 0, F.col("carry_in")).otherwise(F.lit(0)) + F.col("local")
     return out.select("event_id", "spider", "run_id", "ts", level.cast("bigint").alias("in_flight"))
 
@@ -291,6 +294,17 @@ def latest_run_per_spider(configs: DataFrame, runs: DataFrame, lookback: int | N
     )
 
 
+def spider_throughput(events: DataFrame) -> DataFrame:
+    """Items, drops and errors per spider and clock hour; hours without any
+    give no row."""
+    ev = distinct_events(events).where(F.col("kind").isin("item", "drop", *ERROR_KINDS))
+    return ev.groupBy("spider", F.date_trunc("hour", "ts").alias("hour_start")).agg(
+        F.count_if(F.col("kind") == "item").alias("items"),
+        F.count_if(F.col("kind") == "drop").alias("drops"),
+        F.count_if(F.col("kind").isin(*ERROR_KINDS)).alias("errors"),
+    )
+
+
 def event_rates(events: DataFrame, window: str = "5 minutes", slide: str = "1 minute",
                 window_seconds: int = 300) -> DataFrame:
     """Items per second by (spider, source) and errors per second by

@@ -103,6 +103,28 @@ def filter_by_criteria(listings: DataFrame, criteria: Criteria) -> DataFrame:
     return listings.where(cond)
 
 
+def cross_posted_jobs(listings: DataFrame) -> DataFrame:
+    """Openings that at least two sources advertise: equal title, company and city
+    (the location before its first comma), whatever their case and white space.
+
+    Lists the sources and hashes, the earliest ``created_at`` and the latest
+    ``scraped_at``.  Listings that lack one of the three are left out."""
+    def plain(c: Column) -> Column:
+        return F.nullif(F.lower(F.trim(F.regexp_replace(c, r"(?U)\s+", " "))), F.lit(""))
+
+    keys = {
+        "title": plain(F.col("title")), "company": plain(F.col("company")),
+        "city": plain(F.substring_index("location", ",", 1)),
+    }
+    rows = listings.select(*[c.alias(k) for k, c in keys.items()], "source", "dedup_hash", "created_at", "scraped_at")
+    openings = rows.where(" and ".join(f"{k} is not null" for k in keys)).groupBy(*keys).agg(
+        F.sort_array(F.collect_set("source")).alias("sources"),
+        F.sort_array(F.collect_set("dedup_hash")).alias("dedup_hashes"),
+        F.min("created_at").alias("first_seen"), F.max("scraped_at").alias("last_seen"),
+    )
+    return openings.where(F.size("sources") >= 2)
+
+
 # Facets counted by default: facet name -> listing column (skills are exploded).
 DEFAULT_FACETS = {
     "source": "source",
@@ -133,45 +155,51 @@ def facet_counts(listings: DataFrame, definitions: DataFrame, options: DataFrame
                  criteria: Criteria | None = None, facets: dict[str, str] | None = None) -> DataFrame:
     """Counts per facet value of the listings that pass the criteria, with a
     subtotal per option group (options of the facet's select filter matched
-    by value or label) and a total per facet.  ``level`` is ``value``,
-    ``group`` or ``facet``."""
+    by value or label) and a total per facet.  A listing counts once per value,
+    group and facet.  ``level`` is ``value``, ``group`` or ``facet``."""
     facets = facets or DEFAULT_FACETS
     rows = filter_by_criteria(listings, criteria) if criteria else listings
     types = dict(rows.dtypes)
-    pairs = []
-    for name, col in facets.items():
-        if types[col].startswith("array"):
-            value = F.explode_outer(col)
-            pairs.append(rows.select(F.lit(name).alias("facet"), value.alias("value")))
-        else:
-            pairs.append(rows.select(F.lit(name).alias("facet"), F.col(col).cast("string").alias("value")))
-    long = pairs[0]
-    for p in pairs[1:]:
-        long = long.unionByName(p)
+    values = [
+        F.struct(F.lit(name).alias("facet"), (
+            F.when(F.size(col) > 0, F.array_distinct(col)).otherwise(F.array(F.lit(None).cast("string")))
+            if types[col].startswith("array") else F.array(F.col(col).cast("string"))
+        ).alias("values"))
+        for name, col in facets.items()
+    ]
+    # A listing's first value of a facet stands for the listing in the facet's total.
+    long = rows.select(F.monotonically_increasing_id().alias("row"), F.explode(F.array(*values)).alias("f")).select(
+        "row", "f.facet", F.posexplode("f.values").alias("place", "value")
+    )
     cat = maybe_broadcast(option_catalogue(definitions, options))
     tagged = long.join(
         cat, (long.facet == cat.filter_key) & (F.lower(long.value) == cat.match), "left"
-    ).select("facet", "group_name", "value")
-    counted = tagged.rollup("facet", "group_name", "value").agg(
-        F.count(F.lit(1)).alias("count"), F.grouping_id().alias("gid")
-    ).where(F.col("facet").isNotNull() & (F.col("gid") < 7))
-    level = F.when(F.col("gid") == 0, F.lit("value")).when(F.col("gid") == 1, F.lit("group")).otherwise(F.lit("facet"))
-    return counted.where(
-        (F.col("gid") != 1) | F.col("group_name").isNotNull()
-    ).select("facet", "group_name", "value", level.alias("level"), "count")
+    ).select("row", "facet", "group_name", "value", "place")
+    by_value = tagged.groupBy("facet", "group_name", "value").agg(
+        F.count(F.lit(1)).alias("count"), F.count_if(F.col("place") == 0).alias("firsts")
+    )
+    by_group = tagged.where(F.col("group_name").isNotNull()).groupBy("facet", "group_name", "row").agg(F.lit(1).alias("one"))
+    none = F.lit(None).cast("string")
+    return (
+        by_value.select("facet", "group_name", "value", F.lit("value").alias("level"), "count")
+        .unionByName(by_group.groupBy("facet", "group_name").count()
+                     .select("facet", "group_name", none.alias("value"), F.lit("group").alias("level"), "count"))
+        .unionByName(by_value.groupBy("facet").agg(F.sum("firsts").alias("count"))
+                     .select("facet", none.alias("group_name"), none.alias("value"), F.lit("facet").alias("level"), "count"))
+    )
 
 
 def _dot(a: Column, b: Column, dim: int) -> Column:
     # Unrolled so the score stays in generated code (no lambda).
-    total = None
+    total = F.lit(0.0)
     for i in range(dim):
         term = F.get(a, i).cast("double") * F.get(b, i).cast("double")
-        total = term if total is None else total + term
+        total = total + term
     return total
 
 
 def similar_listings(listings: DataFrame, vectors: DataFrame, queries: DataFrame, k: int = 100,
-                     dim: int = 32, max_queries: int = 10_000) -> DataFrame:
+                     max_queries: int = 10_000) -> DataFrame:
     """Top-k listings by cosine similarity per query vector, among listings
     with a vector that pass the query's criteria.
 
@@ -181,10 +209,14 @@ def similar_listings(listings: DataFrame, vectors: DataFrame, queries: DataFrame
     disjoint batches of at most ``max_queries``) and the score is computed
     per candidate partition; the ``row_number() <= k`` filter plans as a
     ``WindowGroupLimit``, so each partition ships at most k rows per query
-    before the final ranking.
+    before the final ranking.  All vectors must have one length; others raise
+    an error.  A hash counts if any of its stored rows passes the criteria.
     """
-    from hirelake.operators.pipeline import first_listing_per_hash
-
+    sizes = vectors.select(F.size("embedding").alias("n")).union(queries.select(F.size("embedding")))
+    shortest, dim = sizes.where("n >= 0").agg(F.min("n"), F.max("n")).first()
+    if shortest != dim:
+        raise ValueError(f"vectors have between {shortest} and {dim} components; all must have as many")
+    dim = dim or 0
     crit_types = {"keyword": "string", "city": "string", "country": "string",
                   "min_salary": "double", "max_salary": "double", "since": "timestamp"}
     q = queries
@@ -196,7 +228,10 @@ def similar_listings(listings: DataFrame, vectors: DataFrame, queries: DataFrame
         F.sqrt(_dot(F.col("embedding"), F.col("embedding"), dim)).alias("q_norm"),
         *[F.col(n).cast(t).alias(f"q_{n}") for n, t in crit_types.items()],
     ).where(F.col("q_norm") > 0)
-    cand = first_listing_per_hash(listings).join(vectors, "dedup_hash", "inner").withColumn(
+    searched = ["dedup_hash", "title", "description", "location_city", "location_country", "salary_min", "salary_max", "posted_at"]
+    stored = listings.select(*searched).dropDuplicates()
+    copies = stored.groupBy("dedup_hash").count().agg(F.max("count")).first()[0] or 1
+    cand = stored.join(vectors, "dedup_hash", "inner").withColumn(
         "l_norm", F.sqrt(_dot(F.col("embedding"), F.col("embedding"), dim))
     ).where(F.col("l_norm") > 0)
     if small_enough_to_broadcast(q, max_queries):
@@ -217,7 +252,9 @@ def similar_listings(listings: DataFrame, vectors: DataFrame, queries: DataFrame
             "query_id", "dedup_hash",
             (_dot(F.col("embedding"), F.col("q_vec"), dim) / (F.col("l_norm") * F.col("q_norm"))).alias("score"),
         )
-        ranked = pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+        # A hash stored in several rows takes several places before they are collapsed.
+        top = pairs.withColumn("place", F.row_number().over(w)).where(F.col("place") <= k * copies).drop("place")
+        ranked = top.dropDuplicates().withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
         part = ranked.select("query_id", F.col("rank").cast("int"), "dedup_hash", "score")
         out = part if out is None else out.unionByName(part)
     return out

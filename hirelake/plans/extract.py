@@ -60,12 +60,22 @@ def glassdoor_details(spark: SparkSession, root: str) -> DataFrame:
 HTML_ROLES = ["linkedin:cards", "linkedin:detail", "glassdoor:cards", "glassdoor:detail", "indeed:cards"]
 
 
+def first_detail(merged: DataFrame) -> DataFrame:
+    """One row per card: the one with the smallest ``detail_capture_id``."""
+    rest = [c for c in merged.columns if c not in ("capture_id", "position")]
+    first = F.min_by(F.struct(*rest), "detail_capture_id").alias("first")
+    return merged.groupBy("capture_id", "position").agg(first).select("capture_id", "position", "first.*")
+
+
 def merged_from_parsed(parsed: DataFrame) -> DataFrame:
     """Cards of all three HTML sites from parsed pages (``parse_roles``),
-    with details merged: followed for LinkedIn and Glassdoor; Indeed cards
-    pass alone."""
-    li = X.merge_card_details(X.cards_of(parsed, "linkedin"), X.details_of(parsed, "linkedin"), follow=True)
-    gd = X.merge_card_details(X.cards_of(parsed, "glassdoor"), X.details_of(parsed, "glassdoor"), follow=True)
+    with details merged: followed by job id for LinkedIn and Glassdoor;
+    Indeed cards pass alone.  Of several detail pages of one card, the first
+    captured counts."""
+    li, gd = (
+        first_detail(X.merge_card_details_by_id(X.cards_of(parsed, s), X.details_of(parsed, s), s))
+        for s in ("linkedin", "glassdoor")
+    )
     ind = X.merge_card_details(X.cards_of(parsed, "indeed"), None, follow=False)
     return li.unionByName(gd, allowMissingColumns=True).unionByName(ind, allowMissingColumns=True)
 
@@ -87,6 +97,19 @@ def merge_card_details(spark: SparkSession, root: str) -> DataFrame:
     return li.unionByName(gd).select(*X.CARD_DETAIL_COLUMNS)
 
 
+def merge_card_details_by_id(spark: SparkSession, root: str) -> DataFrame:
+    """LinkedIn and Glassdoor cards with the detail pages of the same run and job id."""
+    parsed = cut_lineage(X.parse_roles(
+        _captures(spark, root), ["linkedin:cards", "linkedin:detail", "glassdoor:cards", "glassdoor:detail"]
+    ))
+    parts = [
+        X.merge_card_details_by_id(X.cards_of(parsed, s), X.details_of(parsed, s), s).withColumn("source", F.lit(s))
+        for s in ("linkedin", "glassdoor")
+    ]
+    columns = [*X.CARD_DETAIL_COLUMNS[:4], "source", "job_id", *X.CARD_DETAIL_COLUMNS[4:]]
+    return parts[0].select(*columns).unionByName(parts[1].select(*columns))
+
+
 def resolve_links(spark: SparkSession, root: str) -> DataFrame:
     """Card links of the three sites, resolved and with their job ids."""
     caps = _captures(spark, root)

@@ -49,6 +49,11 @@ def duration_histograms(spark: SparkSession, root: str) -> DataFrame:
     return M.duration_histograms(_events(spark, root))
 
 
+def spider_throughput(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly items, drops and errors per spider, for planning crawl schedules."""
+    return M.spider_throughput(_events(spark, root))
+
+
 def latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """p50, p95 and p99 response latency and item processing time per spider."""
     return M.latency_quantiles(_events(spark, root))

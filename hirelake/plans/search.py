@@ -39,12 +39,19 @@ def filter_by_criteria(spark: SparkSession, root: str, criteria: S.Criteria | No
 
 
 def facet_counts(spark: SparkSession, root: str, criteria: S.Criteria | None = None) -> DataFrame:
+    """Facets of the listings that match ``criteria``, by default those for engineers."""
+    criteria = criteria or S.Criteria(keyword="engineer")
     return S.facet_counts(
         _listings(spark, root), read_table(spark, root, "filter_definitions"),
         read_table(spark, root, "filter_options"), criteria,
     )
 
 
+def cross_posted_jobs(spark: SparkSession, root: str) -> DataFrame:
+    """Openings advertised on more than one site, with the listings they link."""
+    return S.cross_posted_jobs(_listings(spark, root))
+
+
 def audit_listing_constraints(spark: SparkSession, root: str) -> DataFrame:
     return MG.audit_listing_constraints(
         _listings(spark, root), read_table(spark, root, "filter_definitions"), read_table(spark, root, "filter_options")

@@ -77,15 +77,14 @@ def maybe_broadcast(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
     return F.broadcast(df) if small_enough_to_broadcast(df, max_rows) else df
 
 
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Spread CPU-heavy per-row work over all cores when the scan yields
-    fewer partitions than the cluster has task slots (small inputs stored in
-    few row groups).  Large inputs already have many partitions and are left
-    as they are, so no shuffle is added at scale."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Spread rows over as many partitions as ``spark.hirelake.parsePartitions``
+    says before CPU-heavy work on each.
+
+    It is off by default: large inputs have enough partitions, and this would
+    shuffle whole page bodies.  Set it for small tables stored in one file."""
+    partitions = df.sparkSession.conf.get("spark.hirelake.parsePartitions", None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 _SHIPPED: set[str] = set()

@@ -97,8 +97,9 @@ def latest_rates(spark: SparkSession, sink: str) -> DataFrame:
     """The last written version of every window of a rates sink."""
     key = ["metric", "spider", "label", "window_start"]
     versions = spark.read.parquet(sink)
-    latest = versions.groupBy(*key).agg(F.max("batch_id").alias("batch_id"))
-    return versions.join(latest, [*key, "batch_id"], "left_semi").drop("batch_id")
+    rest = [c for c in versions.columns if c not in (*key, "batch_id")]
+    latest = versions.groupBy(*key).agg(F.max_by(F.struct(*rest), "batch_id").alias("last"))
+    return latest.select(*key, "last.*").select(*[c for c in versions.columns if c != "batch_id"])
 
 
 def stream_probes(events: DataFrame, sink: str, checkpoint: str, watermark: str = "10 minutes",

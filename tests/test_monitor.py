@@ -127,3 +127,25 @@ def test_latency_quantiles_match_plain_reading(spark, sf01):
         for q in (0.5, 0.95, 0.99):
             want = _quantile(points, q)
             assert abs(got[(metric, spider, q)] - want) < 1e-9, (metric, spider, q)
+
+
+def test_jobs_keep_rows_with_null_keys(spark, data_dir):
+    """The odd tables hold events without run id or label."""
+    from hirelake.plans import monitor, streams
+
+    root = f"{data_dir}/odd"
+    assert monitor.requests_in_flight(spark, root).where("in_flight is null").count() == 0
+    batch, stream = monitor.event_rates(spark, root), streams.stream_event_rates(spark, root).select(*monitor.event_rates(spark, root).columns)
+    assert batch.where("label is null").count() > 0
+    assert batch.exceptAll(stream).count() == 0 and stream.exceptAll(batch).count() == 0
+
+
+def test_throughput_adds_up_to_the_counters(spark, sf01):
+    from hirelake.plans import monitor
+
+    hours = monitor.spider_throughput(spark, sf01)
+    events = spark.read.parquet(f"{sf01}/crawl_events.parquet").dropDuplicates(["event_id"])
+    totals = hours.groupBy().sum("items", "drops", "errors").first()
+    wanted = [events.where(k).count() for k in ("kind = 'item'", "kind = 'drop'", "kind in ('error', 'download_error')")]
+    assert list(totals) == wanted
+    assert hours.groupBy("spider", "hour_start").count().where("count > 1").count() == 0

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from hirelake.operators import search as S
+from hirelake.schemas import TABLES, struct_type
 from hirelake.sources.tables import read_table
 
 
@@ -63,3 +65,53 @@ def test_similarity_in_batches_equals_one_broadcast(spark, sf01):
     assert one.exceptAll(batched).count() == 0
     top = one.where("rank = 1 AND query_id <> 0").collect()
     assert all(abs(r.score - 1.0) < 1e-6 for r in top)
+
+
+def made_up_listings(spark, rows):
+    """Rows of chosen fields; all others are null."""
+    schema = struct_type(TABLES["listings"])
+    return spark.createDataFrame([tuple(r.get(n) for n in schema.fieldNames()) for r in rows], schema)
+
+
+def test_facets_count_a_listing_once_per_group(spark):
+    listings = made_up_listings(spark, [
+        {"dedup_hash": "a", "source": "x", "skills": ["sql", "go"]},
+        {"dedup_hash": "b", "source": "x", "skills": ["sql"]},
+        {"dedup_hash": "c", "source": "y", "skills": None},
+    ])
+    definitions = spark.createDataFrame([(1, "skill", "select")], "id long, filter_key string, filter_type string")
+    options = spark.createDataFrame(
+        [(1, "SQL", "sql", "tools"), (1, "Go", "go", "tools")],
+        "filter_definition_id long, option_label string, option_value string, group_name string",
+    )
+    got = {(r.facet, r.level, r.group_name, r.value): r["count"] for r in S.facet_counts(listings, definitions, options).collect()}
+    assert got["skill", "facet", None, None] == 3
+    assert got["skill", "group", "tools", None] == 2
+    assert got["skill", "value", "tools", "sql"] == 2
+    assert got["skill", "value", None, None] == 1
+    assert got["source", "value", None, "x"] == 2
+
+
+def test_similarity_takes_any_stored_row_that_passes(spark):
+    listings = made_up_listings(spark, [
+        {"dedup_hash": "a", "title": "cook"}, {"dedup_hash": "a", "title": "data clerk"}, {"dedup_hash": "a", "title": "data entry"},
+        {"dedup_hash": "b", "title": "data nurse"}, {"dedup_hash": "c", "title": "cook"},
+    ])
+    vectors = spark.createDataFrame([("a", [1.0, 0.0, 0.0]), ("b", [1.0, 1.0, 0.0]), ("c", [1.0, 0.0, 0.0])], "dedup_hash string, embedding array<float>")
+    query = spark.createDataFrame([(1, [1.0, 0.0, 0.0], "data")], "query_id long, embedding array<float>, keyword string")
+    got = [(r.rank, r.dedup_hash) for r in S.similar_listings(listings, vectors, query, k=2).orderBy("rank").collect()]
+    assert got == [(1, "a"), (2, "b")]
+    longer = spark.createDataFrame([(1, [1.0])], "query_id long, embedding array<float>")
+    with pytest.raises(ValueError, match="components"):
+        S.similar_listings(listings, vectors, longer)
+
+
+def test_cross_posted_jobs(spark):
+    listings = made_up_listings(spark, [
+        {"dedup_hash": "a", "source": "x", "title": " Data  Clerk", "company": "ACME", "location": "Oslo, Norway"},
+        {"dedup_hash": "b", "source": "y", "title": "data clerk", "company": "acme\u00a0", "location": "oslo"},
+        {"dedup_hash": "c", "source": "x", "title": "data clerk", "company": "acme", "location": "Bergen"},
+        {"dedup_hash": "d", "source": "y", "title": "data clerk", "company": " ", "location": "oslo"},
+    ])
+    rows = S.cross_posted_jobs(listings).collect()
+    assert [(r.title, r.company, r.city, r.sources, r.dedup_hashes) for r in rows] == [("data clerk", "acme", "oslo", ["x", "y"], ["a", "b"])]
