@@ -216,7 +216,8 @@ def keep_one_per_group(
         .select(F.col("first.order.row_hash").alias("kept_hash"), F.col("first.n").alias("copies")),
         "kept_rows",
     )
-    once = df.join(kept.where("copies = 1"), row_hash == F.col("kept_hash"), "left_semi")
+    # As many keys as texts: never a table to broadcast, so the texts are shuffled once at every size.
+    once = df.join(kept.where("copies = 1").hint("merge"), row_hash == F.col("kept_hash"), "left_semi")
     repeated = kept.where("copies > 1")
     if repeated.isEmpty():
         return once
