@@ -123,8 +123,8 @@ def fit(texts: list[tuple[str, str]], order: int = ORDER, discount: float = DISC
         codes = np.frombuffer("".join(grams[i] for i in chosen).encode("utf-32-le", "surrogatepass"), dtype="<u4")
         hashes[chosen] = gram_hashes(codes.astype(np.uint64), np.tile(np.arange(n), len(chosen)), n)[-1][n - 1 :: n]
     sort = np.argsort(hashes)
-    log_p = np.array([[t.get(g, (math.nan, 1.0))[0] for t in tables] for g in grams], dtype=np.float32).reshape(-1, len(tables))
-    log_back = np.array([[t.get(g, (math.nan, 1.0))[1] for t in tables] for g in grams], dtype=np.float32).reshape(-1, len(tables))
+    log_p = np.array([[t.get(g, (math.nan, 1.0))[0] for t in tables] for g in grams], dtype=np.float32).reshape(len(grams), len(tables))
+    log_back = np.array([[t.get(g, (math.nan, 1.0))[1] for t in tables] for g in grams], dtype=np.float32).reshape(len(grams), len(tables))
     empty = np.array([[t[""][1] for t in tables]])
     with np.errstate(divide="ignore"):
         models = LanguageModels(languages, hashes[sort], np.log(log_p[sort]), np.log(log_back[sort]), math.log(base))

@@ -45,7 +45,9 @@ def _outside(rng: random.Random, kind: str) -> str:
     name = "" if telling and rng.random() < 0.5 else rng.choice(OUTSIDE[kind].split())
     links = [f'<a href="/x">{_words(rng, 1, 3)}</a>' for _ in range(rng.randint(1, 8))]
     prose = [_words(rng, 2, 50) for _ in range(rng.randint(1, 4))]
-    if kind in ("menu", "share") or kind in ("sidebar", "footer", "header") and rng.random() < 0.5:
+    if kind == "header" and rng.random() < 0.6:  # a site's name above its menu
+        inside = _element(rng.choice(("h1", "h1", "h2", "p", "div")), 0, _words(rng, 1, 4)) + _outside(rng, "menu")
+    elif kind in ("menu", "share") or kind in ("sidebar", "footer", "header") and rng.random() < 0.5:
         inside = "".join(_element("li", 0, x) for x in links)
         inside = inside if tag in ("ul", "ol") else _element("ul", 0, inside) if rng.random() < 0.7 else " ".join(links)
     elif tag in ("p", "span") or rng.random() < 0.4:
