@@ -12,7 +12,9 @@ encoding that merging the whole word gives."""
 from __future__ import annotations
 
 import re
+from array import array
 from functools import lru_cache
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +25,15 @@ from sentencepiece import SentencePieceProcessor
 from hirelake.llm.storage import map_batches, slices
 
 MARK = "▁"
+PAIR = 1 << 24  # piece numbers are below
+NOTHING = PAIR - 1  # stands before the first piece
 MARKED_WORD = re.compile(f"{MARK}*[^{MARK}\n]+|{MARK}+|\n")
 
 
 class PieceEncoder(dict):
     """Ids of marked words, as little-endian 32-bit bytes, filled batch by batch."""
 
-    def __init__(self, path: str, most: int = 300_000):
+    def __init__(self, path: str, most: int = 600_000):
         super().__init__()
         # The file's reader serves for the vocabulary only.
         vocabulary = SentencePieceProcessor(model_file=path)
@@ -38,10 +42,17 @@ class PieceEncoder(dict):
         self.pieces = [vocabulary.id_to_piece(i) for i in number]
         plain = [i for i in number if not (vocabulary.is_control(i) or vocabulary.is_unknown(i) or vocabulary.is_byte(i))]
         self.ids = {self.pieces[i]: i for i in plain}
-        self.scores = {self.pieces[i]: vocabulary.get_score(i) for i in plain}
-        self.tails = {piece[i:] for piece in self.ids for i in range(len(piece))}
+        self.by_id = [vocabulary.get_score(i) for i in number]
+        self.scores = {self.pieces[i]: self.by_id[i] for i in plain}
+        # Pieces read from their last sign: a node maps a sign to the next node, "" to the piece's id.
+        self.endings: dict = {}
+        for piece, i in self.ids.items():
+            node = self.endings
+            for sign in reversed(piece):
+                node = node.setdefault(sign, {})
+            node[""] = i
         self.bytes = [self.pieces.index(f"<0x{b:02X}>") for b in range(256)]
-        self.follows: dict[tuple[str, str], bool] = {}
+        self.follows: dict[int, bool] = {}
         self.texts = [b"" for _ in number]
         for i in plain:
             self.texts[i] = self.pieces[i].replace(MARK, " ").encode()
@@ -59,50 +70,59 @@ class PieceEncoder(dict):
             i = min(joined)[1]
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
 
-    def may_follow(self, before: str, piece: str) -> bool:
-        key = before, piece
-        if key not in self.follows:
-            if len(self.follows) > 500_000:
-                self.follows.clear()
-            self.follows[key] = self.merge(before + piece) == ([before, piece] if before else [piece])
-        return self.follows[key]
+    def signs(self, i: int) -> str:
+        """A piece's signs.  Numbers past the vocabulary are single signs outside it."""
+        return self.pieces[i] if i < len(self.pieces) else chr(i - len(self.pieces)) if i < NOTHING else ""
+
+    def may_follow(self, before: int, piece: int) -> bool:
+        """Whether merging the signs of both gives both again."""
+        first, second = self.signs(before), self.signs(piece)
+        if len(self.follows) > 1_000_000:
+            self.follows.clear()
+        found = self.merge(first + second) == ([first, second] if first else [second])
+        self.follows[before * PAIR + piece] = found
+        return found
 
     def learn(self, words: set[str]) -> None:
         """Encode distinct marked words in sorted order."""
-        last = ""
+        last, endings, follows, scores, size = "", self.endings, self.follows, self.by_id, len(self.pieces)
         # By place in the word: the score of the best path there and its last piece.
-        forward: list[tuple[float, str]] = [(0.0, "")]
+        score, piece = [0.0], [NOTHING]
         for word in sorted(words):
-            shared = 0
-            for a, b in zip(last, word):
-                if a != b:
-                    break
-                shared += 1
-            del forward[shared + 1 :]
+            shared = len(commonprefix((last, word)))
+            del score[shared + 1 :], piece[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                starts, start = [], end - 1
-                while start >= 0 and (word[start:end] in self.tails or start == end - 1):
-                    if word[start:end] in self.scores or start == end - 1:
-                        starts.append(start)
+                found, start, node = [], end, endings
+                while start:
                     start -= 1
-                best = None
-                for start in reversed(starts):
-                    piece = word[start:end]
-                    score, before = forward[start]
-                    if score > -np.inf and self.may_follow(before, piece):
-                        best = score + self.scores.get(piece, 0.0), piece
+                    node = node.get(word[start])
+                    if node is None:
+                        break
+                    if "" in node:
+                        found.append(start)
+                        found.append(node[""])
+                while found:  # longest first
+                    i, start = found.pop(), found.pop()
+                    pair = piece[start] * PAIR + i
+                    if follows[pair] if pair in follows else self.may_follow(piece[start], i):
+                        score.append(score[start] + scores[i])
+                        piece.append(i)
                         break  # no other path leads here
-                forward.append(best or (-np.inf, ""))
+                else:
+                    score.append(score[end - 1])
+                    piece.append(size + ord(word[end - 1]))
             last = word
-            path, end = [], len(word)
-            while end:
-                path.append(forward[end][1])
-                end -= len(path[-1])
             ids: list[int] = []
-            for piece in reversed(path):
-                number = self.ids.get(piece)
-                ids += [number] if number is not None else [self.bytes[b] for b in piece.encode()]
-            self[word] = np.array(ids, dtype="<i4").tobytes()
+            end = len(word)
+            while end:
+                i = piece[end]
+                if i < size:
+                    ids.append(i)
+                    end -= len(self.pieces[i])
+                else:
+                    ids += [self.bytes[b] for b in reversed(word[end - 1].encode())]
+                    end -= 1
+            self[word] = array("i", reversed(ids)).tobytes()
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of whole texts.  Null and empty texts have none."""
