@@ -370,31 +370,34 @@ def explode_cards(captures: DataFrame, source: str, profile: dict, kinds: list[s
 def extract_custom(captures: DataFrame, site: dict) -> DataFrame:
     """Cards and details of a user's own site, given as a profile:
     ``{"source", "cards": <card profile>, "detail": <page profile>,
-    "follow": bool, "id_pattern": regex}``.  Card fields are trimmed text;
-    detail fields overwrite card fields when details are followed."""
+    "follow": bool, "id_pattern": regex}``.
+
+    Card fields are trimmed text.  When details are followed, a card and its
+    first captured detail page share the run and the job id that ``id_pattern``
+    finds in their links (without an id, the link itself).  Each job's first card
+    counts, detail fields overwrite card fields, and cards without a page are left out."""
+    def job_id(link: Column | str) -> Column:
+        return F.nullif(F.regexp_extract(link, site.get("id_pattern", r"$^"), 1), F.lit(""))
+
     source = site["source"]
     cards_raw = explode_cards(captures, source, site["cards"], site.get("kinds"))
     href = F.col("fields")["href"]
-    card_fields = list(site["cards"].get("fields", {}))
     cards = cards_raw.where(href.isNotNull() & (href != "")).select(
-        "capture_id", "position", "run_id", F.col("fields")["link"].alias("url"),
-        F.nullif(F.regexp_extract(href, site.get("id_pattern", r"$^"), 1), F.lit("")).alias("external_id"),
-        *[strip(F.col("fields")[f]).alias(f) for f in card_fields],
+        "capture_id", "position", "run_id", F.col("fields")["link"].alias("url"), job_id(href).alias("external_id"),
+        *[strip(F.col("fields")[f]).alias(f) for f in site["cards"].get("fields", {})],
     )
     if not site.get("follow") or "detail" not in site:
         return cards
     detail_fields = list(site["detail"].get("fields", {}))
-    pages = html_pages(captures, source, ["detail"])
-    details = run_profile(pages, site["detail"], ["capture_id", "run_id", "request_url"]).dropDuplicates(
-        ["capture_id"]
-    ).select(
-        F.col("capture_id").alias("detail_capture_id"), F.col("run_id").alias("d_run_id"),
-        F.col("request_url").alias("d_url"), *[F.col("fields")[f].alias(f"d_{f}") for f in detail_fields],
+    pages = run_profile(html_pages(captures, source, ["detail"]), site["detail"], ["capture_id", "run_id", "request_url"])
+    found = F.struct(F.col("capture_id").alias("detail_capture_id"), *[F.col("fields")[f].alias(f) for f in detail_fields])
+    details = pages.groupBy("run_id", F.coalesce(job_id("request_url"), "request_url").alias("job")).agg(
+        F.min_by(found, "capture_id").alias("d")
+    )
+    rest = [c for c in cards.columns if c != "run_id"]
+    kept = cards.groupBy("run_id", F.coalesce("external_id", "url").alias("job")).agg(
+        F.min_by(F.struct(*rest), F.struct("capture_id", "position")).alias("c")
+    )
+    return kept.join(details, ["run_id", "job"]).select(
+        "run_id", *[f"c.{c}" for c in rest if c not in detail_fields], "d.*"
     )
-    kept = cards.groupBy("run_id", "url").agg(
-        F.min_by(F.struct(*[c for c in cards.columns if c not in ("run_id", "url")]), F.struct("capture_id", "position")).alias("c")
-    ).select("run_id", "url", "c.*")
-    joined = kept.join(details, (kept.run_id == details.d_run_id) & (kept.url == details.d_url), "inner")
-    for f in detail_fields:
-        joined = joined.withColumn(f, F.col(f"d_{f}"))
-    return joined.drop("d_run_id", "d_url", *[f"d_{f}" for f in detail_fields])

@@ -198,13 +198,21 @@ def _dot(a: Column, b: Column, dim: int) -> Column:
     return total
 
 
+def _passes(key: str, kind: str, condition: Column) -> Column:
+    """Whether a listing's column ``key`` meets a ``key, operator, value`` struct."""
+    value = condition["value"].try_cast(kind)
+    test = F.when(condition["operator"] == "gte", F.col(key) >= value).otherwise(F.col(key) == value)
+    return F.coalesce(test, F.lit(False))
+
+
 def similar_listings(listings: DataFrame, vectors: DataFrame, queries: DataFrame, k: int = 100,
                      max_queries: int = 10_000) -> DataFrame:
     """Top-k listings by cosine similarity per query vector, among listings
     with a vector that pass the query's criteria.
 
     ``queries`` has ``query_id, embedding`` and optional criteria columns
-    (``keyword, city, country, min_salary, max_salary, since``).  The query
+    (``keyword, city, country, min_salary, max_salary, since``, and ``filters``, an
+    array of ``key, operator, value`` structs on listing columns).  The query
     set is broadcast behind a size check (larger sets are scored in
     disjoint batches of at most ``max_queries``) and the score is computed
     per candidate partition; the ``row_number() <= k`` filter plans as a
@@ -223,13 +231,16 @@ def similar_listings(listings: DataFrame, vectors: DataFrame, queries: DataFrame
     for name, typ in crit_types.items():
         if name not in q.columns:
             q = q.withColumn(name, F.lit(None).cast(typ))
+    if "filters" not in q.columns:
+        q = q.withColumn("filters", F.lit(None).cast("array<struct<key:string,operator:string,value:string>>"))
+    filtered = [row.key for row in q.select(F.explode("filters.key").alias("key")).distinct().collect()]
     q = q.select(
-        "query_id", F.col("embedding").alias("q_vec"),
+        "query_id", F.col("embedding").alias("q_vec"), F.col("filters").alias("q_filters"),
         F.sqrt(_dot(F.col("embedding"), F.col("embedding"), dim)).alias("q_norm"),
         *[F.col(n).cast(t).alias(f"q_{n}") for n, t in crit_types.items()],
     ).where(F.col("q_norm") > 0)
     searched = ["dedup_hash", "title", "description", "location_city", "location_country", "salary_min", "salary_max", "posted_at"]
-    stored = listings.select(*searched).dropDuplicates()
+    stored = listings.select(*dict.fromkeys([*searched, *filtered])).dropDuplicates()
     copies = stored.groupBy("dedup_hash").count().agg(F.max("count")).first()[0] or 1
     cand = stored.join(vectors, "dedup_hash", "inner").withColumn(
         "l_norm", F.sqrt(_dot(F.col("embedding"), F.col("embedding"), dim))
@@ -245,6 +256,9 @@ def similar_listings(listings: DataFrame, vectors: DataFrame, queries: DataFrame
         F.col("q_keyword"), F.col("q_city"), F.col("q_country"), F.col("q_min_salary"),
         F.col("q_max_salary"), F.col("q_since"),
     )
+    types = dict(stored.dtypes)
+    for key in filtered:
+        pred = pred & F.coalesce(F.forall("q_filters", lambda f: (f["key"] != key) | _passes(key, types[key], f)), F.lit(True))
     w = Window.partitionBy("query_id").orderBy(F.col("score").desc(), F.col("dedup_hash").asc())
     out = None
     for batch in batches:

@@ -161,7 +161,7 @@ CUSTOM_SITE = {
         "fields": {"title": (".jobTitle", "first_text"), "company": (".employerName", "first_text")},
     },
     "detail": {"fields": {"description": (".jobDescriptionContent", "all_joined"), "job_type": (".jobType", "first_text")}},
-    "follow": False,
+    "follow": True,
     "id_pattern": r"jobListingId=(\d+)",
 }
 

@@ -13,7 +13,7 @@ from hirelake.operators import items as IT
 from hirelake.operators import pipeline as P
 from hirelake.plans.extract import merged_html_cards
 from hirelake.plans.items import STAGED_ITEMS_CTE
-from hirelake.session import new_run_dir
+from hirelake.session import new_run_dir, written
 from hirelake.sources.captures import read_captures
 from hirelake.sources.tables import read_table, table_path
 
@@ -80,19 +80,17 @@ def ingest_items(spark: SparkSession, items: DataFrame, listings: DataFrame, see
     plus the newly stored ones) to ``out/seen_hashes``.  Returns the stored
     listings.  Inputs are never overwritten, so a rerun gives the same table.
     """
-    tagged = P.ingest(items).persist()
+    tagged = written(P.ingest(items), f"{out}/tagged")
     tagged.where(~F.col("accepted")).select(
         "seq", "spider", "source", "external_id", "title", "url", "reject_reason", "missing"
     ).write.parquet(f"{out}/rejects")
     fresh = D.drop_seen(tagged.where("accepted"), seen)
-    incoming = P.to_listings(P.enrich(fresh)).persist()
+    incoming = written(P.to_listings(P.enrich(fresh)), f"{out}/incoming")
     P.upsert_listings(listings, incoming).write.parquet(f"{out}/listings")
     new_pairs = incoming.select("spider", "dedup_hash", F.col("scraped_at").alias("seen_at"))
     seen.select("spider", "dedup_hash", "seen_at").unionByName(new_pairs).groupBy("spider", "dedup_hash").agg(
         F.min("seen_at").alias("seen_at")
     ).write.parquet(f"{out}/seen_hashes")
-    tagged.unpersist()
-    incoming.unpersist()
     return spark.read.parquet(f"{out}/listings")
 
 

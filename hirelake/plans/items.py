@@ -14,7 +14,7 @@ from hirelake.functions import enrich as E
 from hirelake.operators import dedup as D
 from hirelake.operators import pipeline as P
 from hirelake.operators import validate as V
-from hirelake.session import new_run_dir
+from hirelake.session import new_run_dir, written
 from hirelake.sources.tables import read_table
 
 
@@ -110,18 +110,15 @@ def ingest_job_items(spark: SparkSession, root: str) -> DataFrame:
     """Default stages over job_items.  Accepted rows (enriched) are written as
     an item log and rejected rows to a quarantine folder, with reasons; the
     result lists every input row once."""
-    tagged = tagged_items(spark, root).persist()
     out = new_run_dir(spark, "ingest_job_items")
+    tagged = written(tagged_items(spark, root), f"{out}/tagged")
     P.enrich(tagged.where("accepted")).drop("missing", "url_ok", "valid", "is_first").write.parquet(
         f"{out}/item_log"
     )
     tagged.where(~F.col("accepted")).select(
         "seq", "spider", "source", "external_id", "title", "url", "reject_reason", "missing"
     ).write.parquet(f"{out}/rejects")
-    result = tagged.select(*INGEST_COLUMNS)
-    result.write.parquet(f"{out}/outcomes")
-    tagged.unpersist()
-    return spark.read.parquet(f"{out}/outcomes")
+    return tagged.select(*INGEST_COLUMNS)
 
 
 def accepted_listings(spark: SparkSession, root: str, with_duplicates: bool = False) -> DataFrame:

@@ -7,14 +7,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-
-from hirelake.plans.extract import merged_from_parsed
-from hirelake.plans.ingest import ingest_items
-from hirelake.operators import api as A
-from hirelake.operators import items as IT
 from hirelake.session import new_run_dir
 from hirelake.sources.tables import read_table, table_path
 from hirelake.streaming import jobs as SJ
+from hirelake.streaming.listings import current_listings, stream_listings
 
 
 def stream_dedup(spark: SparkSession, root: str) -> DataFrame:
@@ -35,28 +31,25 @@ def stream_event_rates(spark: SparkSession, root: str) -> DataFrame:
     return SJ.latest_rates(spark, f"{out}/rates")
 
 
-def stream_error_alerts(spark: SparkSession, root: str) -> DataFrame:
-    """Rates and probes streamed to their tables; alerts evaluated on them and
-    appended to the alerts table without repeats."""
-    out = new_run_dir(spark, "stream_error_alerts")
+def stream_error_alerts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Error-rate and downtime alerts over streamed rates and probes.
+
+    Alerts on final windows are appended to the table ``out/alerts``, once each;
+    the result adds those that windows still open raise.  With the same ``out`` a
+    later call resumes."""
+    out = out or new_run_dir(spark, "stream_error_alerts")
     SJ.stream_event_rates(_events_stream(spark, root), f"{out}/rates", f"{out}/checkpoints/rates")
     SJ.stream_probes(_events_stream(spark, root), f"{out}/probes", f"{out}/checkpoints/probes")
-    alerts = SJ.evaluate_alerts(SJ.latest_rates(spark, f"{out}/rates"), spark.read.parquet(f"{out}/probes"))
-    return SJ.append_new_alerts(spark, alerts, f"{out}/alerts")
-
-
-def stream_ingest_captures(spark: SparkSession, root: str) -> DataFrame:
-    """Captures streamed into an item log partitioned by batch (each page
-    and reply extracted once, exactly once, replay-safe); the listings are
-    then merged from the whole log's extracted rows with the ingest stages,
-    HTML sources first, then the API source."""
-    out = new_run_dir(spark, "stream_ingest_captures")
-    captures = SJ.read_stream(spark, table_path(root, "captures"), "captures")
-    SJ.stream_item_log(captures, f"{out}/item_log", f"{out}/checkpoint")
-    pages, details, postings = SJ.read_item_log(spark, f"{out}/item_log")
-    listings, seen = read_table(spark, root, "listings"), read_table(spark, root, "seen_hashes")
-    html_items = IT.html_items(merged_from_parsed(pages))
-    after_html = ingest_items(spark, html_items, listings, seen, f"{out}/html")
-    seen_after = spark.read.parquet(f"{out}/html/seen_hashes")
-    api_items = A.api_items(A.merge_api_postings(details, postings), seq_scale=1)
-    return ingest_items(spark, api_items, after_html, seen_after, f"{out}/api")
+    probes = spark.read.parquet(f"{out}/probes")
+    SJ.append_new_alerts(spark, SJ.evaluate_alerts(SJ.final_rates(spark, f"{out}/rates"), probes), f"{out}/alerts")
+    return SJ.evaluate_alerts(SJ.latest_rates(spark, f"{out}/rates"), probes)
+
+
+def stream_ingest_captures(spark: SparkSession, root: str, out: str | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Captures streamed into the listings, which are current after each batch.
+    With the same ``out`` a later call resumes."""
+    out = out or new_run_dir(spark, "stream_ingest_captures")
+    captures = SJ.read_stream(spark, table_path(root, "captures"), "captures", max_files_per_trigger)
+    stream_listings(captures, read_table(spark, root, "listings"), read_table(spark, root, "seen_hashes"), out)
+    return current_listings(spark, out)

@@ -61,6 +61,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` on shared storage and read it back, for results
+    that several outputs need."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def small_enough_to_broadcast(df: DataFrame, max_rows: int = 200_000) -> bool:
     """Check that a dimension side is bounded before broadcasting it."""
     return df.limit(max_rows + 1).count() <= max_rows

@@ -10,8 +10,6 @@ or ``foreachBatch`` writers that overwrite the partition of their own
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,11 +18,11 @@ from hirelake import schemas
 from hirelake.operators import monitor as M
 
 
-def _trigger(writer, processing_time: str | None):
+def triggered(writer, processing_time: str | None):
     return writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
 
 
-def _finish(query: StreamingQuery, wait: bool) -> StreamingQuery:
+def finish(query: StreamingQuery, wait: bool) -> StreamingQuery:
     if wait:
         query.awaitTermination()
         if query.exception():
@@ -53,17 +51,6 @@ def _as_stream_path(spark: SparkSession, path: str) -> str:
     return path
 
 
-def per_batch_writer(path: str, transform: Callable[[DataFrame, int], DataFrame] | None = None):
-    """``foreachBatch`` function writing each micro-batch to ``batch_id=N``;
-    a replay of batch N overwrites the same partition."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        out = transform(batch, batch_id) if transform else batch
-        out.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-
-    return write
-
-
 def stream_dedup(items: DataFrame, sink: str, checkpoint: str, ttl_days: int = 30,
                  processing_time: str | None = None, wait: bool = True) -> StreamingQuery:
     """Duplicate suppression by ``(spider, dedup_hash)`` with state kept for
@@ -75,31 +62,62 @@ def stream_dedup(items: DataFrame, sink: str, checkpoint: str, ttl_days: int = 3
         ["spider", "dedup_hash"]
     )
     writer = deduped.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
-    return _finish(_trigger(writer, processing_time).outputMode("append").start(), wait)
+    return finish(triggered(writer, processing_time).outputMode("append").start(), wait)
 
 
 def stream_event_rates(events: DataFrame, sink: str, checkpoint: str, watermark: str = "10 minutes",
                        window: str = "5 minutes", slide: str = "1 minute", window_seconds: int = 300,
                        processing_time: str | None = None, wait: bool = True) -> StreamingQuery:
-    """Windowed item and error rates.  Each micro-batch's updated windows are
-    written to its own ``batch_id`` partition; :func:`latest_rates` gives
-    the current value of every window.  Windows behind the watermark are
-    final and leave the state store."""
+    """Windowed item and error rates.  Windows that no later event can change
+    are appended once to ``sink/final``; :func:`latest_rates` adds those still open."""
+    spark = events.sparkSession
     ev = events.withWatermark("ts", watermark).dropDuplicatesWithinWatermark(["event_id"])
     rates = M.rates_of(ev, window, slide, window_seconds)
-    writer = rates.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
-        per_batch_writer(sink)
-    )
-    return _finish(_trigger(writer, processing_time).start(), wait)
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{sink}/updates/batch_id={batch_id}")
+        settle_windows(spark, sink, batch_id, watermark)
 
-def latest_rates(spark: SparkSession, sink: str) -> DataFrame:
-    """The last written version of every window of a rates sink."""
+    writer = rates.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
+    return finish(triggered(writer, processing_time).start(), wait)
+
+
+def settle_windows(spark: SparkSession, sink: str, batch_id: int, watermark: str) -> None:
+    """Split the windows that were open before a batch, as the batch updates them,
+    into final ones and those still open.
+
+    The newest window starts no later than the newest event, so a window that ends
+    ``watermark`` before that start lies behind the stream's watermark."""
     key = ["metric", "spider", "label", "window_start"]
-    versions = spark.read.parquet(sink)
-    rest = [c for c in versions.columns if c not in (*key, "batch_id")]
-    latest = versions.groupBy(*key).agg(F.max_by(F.struct(*rest), "batch_id").alias("last"))
-    return latest.select(*key, "last.*").select(*[c for c in versions.columns if c != "batch_id"])
+    windows = spark.read.parquet(f"{sink}/updates/batch_id={batch_id}").withColumn("age", F.lit(0))
+    if batch_id:
+        windows = windows.unionByName(
+            spark.read.parquet(f"{sink}/open/batch_id={batch_id - 1}").withColumn("age", F.lit(1))
+        )
+    rest = [c for c in windows.columns if c not in (*key, "age")]
+    # A grouping treats null labels as equal, unlike a join.
+    current = windows.groupBy(*key).agg(F.min_by(F.struct(*rest), "age").alias("w")).select(*key, "w.*")
+    newest = windows.agg((F.max("window_start") - F.expr(f"interval {watermark}")).alias("t")).first().t
+    final = F.coalesce(F.col("window_end") <= F.lit(newest).cast("timestamp"), F.lit(False))
+    current.where(final).write.mode("overwrite").parquet(f"{sink}/final/batch_id={batch_id}")
+    current.where(~final).write.mode("overwrite").parquet(f"{sink}/open/batch_id={batch_id}")
+
+
+def last_generation(spark: SparkSession, path: str) -> DataFrame:
+    """The rows under the highest ``batch_id`` of a table that each batch writes whole."""
+    generations = spark.read.parquet(path)
+    last = generations.agg(F.max("batch_id")).first()[0]
+    return generations.where(F.col("batch_id") == last).drop("batch_id")
+
+
+def final_rates(spark: SparkSession, sink: str) -> DataFrame:
+    """The windows of a rates sink that no later event can change."""
+    return spark.read.parquet(f"{sink}/final").drop("batch_id")
+
+
+def latest_rates(spark: SparkSession, sink: str) -> DataFrame:
+    """All windows of a rates sink, those still open with their counts so far."""
+    return final_rates(spark, sink).unionByName(last_generation(spark, f"{sink}/open"))
 
 
 def stream_probes(events: DataFrame, sink: str, checkpoint: str, watermark: str = "10 minutes",
@@ -111,7 +129,7 @@ def stream_probes(events: DataFrame, sink: str, checkpoint: str, watermark: str
         .dropDuplicatesWithinWatermark(["event_id"])
     )
     writer = probes.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
-    return _finish(_trigger(writer, processing_time).outputMode("append").start(), wait)
+    return finish(triggered(writer, processing_time).outputMode("append").start(), wait)
 
 
 ALERT_KEY = ["kind", "spider", "label", "started_at"]
@@ -149,45 +167,24 @@ def evaluate_alerts(rates: DataFrame, probes: DataFrame, threshold: float = 0.1)
     return errors.unionByName(down)
 
 
-def stream_captures_log(captures: DataFrame, log: str, checkpoint: str, processing_time: str | None = None,
-                        wait: bool = True) -> StreamingQuery:
-    """Arriving captures appended to a capture log partitioned by batch:
-    copies within a batch collapse, and a replayed batch overwrites its own
-    partition."""
-
-    def dedup(batch: DataFrame, _batch_id: int) -> DataFrame:
-        return batch.dropDuplicates(["capture_id"])
+ITEM_LOG_TABLES = ("pages", "api_details", "api_postings")
 
-    writer = captures.writeStream.option("checkpointLocation", checkpoint).foreachBatch(per_batch_writer(log, dedup))
-    return _finish(_trigger(writer, processing_time).start(), wait)
 
+def write_item_log(batch: DataFrame, log: str, batch_id: int) -> None:
+    """Extract one micro-batch of captures into an item log partitioned by batch:
+    parsed HTML pages, API detail rows and JSON-LD postings.
 
-def stream_item_log(captures: DataFrame, log: str, checkpoint: str, processing_time: str | None = None,
-                    wait: bool = True) -> StreamingQuery:
-    """Arriving captures extracted once, micro-batch by micro-batch, into an
-    item log partitioned by batch: parsed HTML pages (``pages``), API detail
-    rows (``api_details``) and JSON-LD postings (``api_postings``).  Each
-    batch overwrites its own ``batch_id`` partitions, so a replayed batch
-    changes nothing; copies across batches are collapsed by the reader.
-    Page bodies are parsed only here, never again, and never shuffled."""
+    A replayed batch overwrites its own ``batch_id`` folders.  Copies are collapsed
+    on the extracted rows, so page bodies are never shuffled."""
     from hirelake.operators import api as A
     from hirelake.operators import extract as X
     from hirelake.plans.extract import HTML_ROLES
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        # Copies are collapsed on the extracted rows, not on the bodies.
-        rows = batch.persist()
-        try:
-            X.parse_roles(rows, HTML_ROLES).write.mode("overwrite").parquet(f"{log}/pages/batch_id={batch_id}")
-            A.unwrap_api_details(rows).write.mode("overwrite").parquet(f"{log}/api_details/batch_id={batch_id}")
-            A.flatten_jobposting(A.extract_jsonld(rows)).write.mode("overwrite").parquet(
-                f"{log}/api_postings/batch_id={batch_id}"
-            )
-        finally:
-            rows.unpersist()
-
-    writer = captures.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
-    return _finish(_trigger(writer, processing_time).start(), wait)
+    extracted = (
+        X.parse_roles(batch, HTML_ROLES), A.unwrap_api_details(batch), A.flatten_jobposting(A.extract_jsonld(batch))
+    )
+    for name, rows in zip(ITEM_LOG_TABLES, extracted):
+        rows.write.mode("overwrite").parquet(f"{log}/{name}/batch_id={batch_id}")
 
 
 def read_item_log(spark: SparkSession, log: str) -> tuple[DataFrame, DataFrame, DataFrame]:

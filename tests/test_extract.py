@@ -13,6 +13,7 @@ from hirelake.functions.enrich import resolve_posted_at
 from hirelake.operators import extract as X
 from hirelake.operators.html import extract_page
 from hirelake.schemas import TABLES
+from hirelake.sources.captures import read_captures
 
 FETCHED = dt.datetime(2024, 4, 10, 12, 0, 0)
 
@@ -219,3 +220,27 @@ def test_followed_cards_reach_the_listings(spark, tmp_path):
     assert [(r.source, r.external_id, r.title, r.description.split()[1], r.skills) for r in found] == [
         ("linkedin", "88017", "Warehouse Planner", "first", ["sql"])
     ]
+
+
+def test_custom_site_follows_details(spark):
+    """A made-up site whose detail links differ from the cards' in host and order."""
+    site = {
+        "source": "boats", "follow": True, "id_pattern": r"job=(\d+)",
+        "cards": {"card": "li", "link": "a", "fields": {"title": ("a", "first_text"), "pay": ("b", "first_text")}},
+        "detail": {"fields": {"pay": ("i", "first_text"), "about": ("p", "first_text")}},
+    }
+    page = "<ul><li><a href='/x?job=4'> Deckhand </a><b>10</b></li><li><a href='/x?job=5'>Cook</a></li></ul>"
+    detail = {"source": "boats", "kind": "detail", "request_url": "https://m.boats.example/?a=1&job=4"}
+    rows = X.extract_custom(captures(spark, [
+        {"source": "boats", "body": page}, {**detail, "body": "<i>12</i><p>At sea</p>"}, {**detail, "body": "<i>13</i>"},
+    ]), site).collect()
+    assert [(r.title, r.external_id, r.pay, r.about, r.detail_capture_id) for r in rows] == [("Deckhand", "4", "12", "At sea", 2)]
+
+
+def test_streamed_captures_collapse_copies(spark, tmp_path):
+    rows = captures(spark, [{"body": "a"}, {"body": "b"}])
+    rows.union(rows).coalesce(1).write.parquet(f"{tmp_path}/in")
+    stream = read_captures(spark, f"{tmp_path}/in", streaming=True)
+    stream.writeStream.format("parquet").option("checkpointLocation", f"{tmp_path}/ckpt").trigger(availableNow=True).start(
+        f"{tmp_path}/out").awaitTermination()
+    assert sorted(r.body for r in spark.read.parquet(f"{tmp_path}/out").collect()) == ["a", "b"]

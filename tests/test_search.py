@@ -101,6 +101,13 @@ def test_similarity_takes_any_stored_row_that_passes(spark):
     query = spark.createDataFrame([(1, [1.0, 0.0, 0.0], "data")], "query_id long, embedding array<float>, keyword string")
     got = [(r.rank, r.dedup_hash) for r in S.similar_listings(listings, vectors, query, k=2).orderBy("rank").collect()]
     assert got == [(1, "a"), (2, "b")]
+    filters = [{"key": "title", "operator": "eq", "value": "cook"}]
+    query = spark.createDataFrame(
+        [(1, [1.0, 0.0, 0.0], filters), (2, [1.0, 0.0, 0.0], None)],
+        "query_id long, embedding array<float>, filters array<struct<key:string,operator:string,value:string>>",
+    )
+    got = [(r.query_id, r.dedup_hash) for r in S.similar_listings(listings, vectors, query, k=5).orderBy("query_id", "rank").collect()]
+    assert got == [(1, "a"), (1, "c"), (2, "a"), (2, "c"), (2, "b")]
     longer = spark.createDataFrame([(1, [1.0])], "query_id long, embedding array<float>")
     with pytest.raises(ValueError, match="components"):
         S.similar_listings(listings, vectors, longer)

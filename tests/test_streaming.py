@@ -5,6 +5,7 @@ that no row is late."""
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 import shutil
@@ -12,12 +13,19 @@ import time
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.testing import assertDataFrameEqual
 
+from hirelake.operators import api as A
 from hirelake.operators import dedup as D
 from hirelake.operators import monitor as M
+from hirelake.operators.items import html_items
 from hirelake.operators.validate import with_dedup_hash
+from hirelake.plans import ingest, streams
+from hirelake.plans.extract import merged_html_cards
+from hirelake.schemas import TABLES
 from hirelake.sources.tables import read_table
 from hirelake.streaming import jobs as SJ
+from hirelake.streaming.listings import current_listings, merge_batch
 
 KEY = ["metric", "spider", "label", "window_start"]
 
@@ -91,24 +99,52 @@ def test_stream_dedup_keys_equal_batch(spark, sf01, scratch):
     assert set(map(tuple, streamed.collect())) == set(map(tuple, batch.collect()))
 
 
-def test_capture_log_replay_changes_nothing(spark, sf01, scratch):
-    captures = read_table(spark, sf01, "captures").select("capture_id", "run_id", "kind", "status", "fetched_at")
+def test_streamed_listings_equal_batch_after_restart_and_replay(spark, sf01, scratch):
+    """Cards, details and postings in different batches, a restart and a replay."""
     parts = _split_by_time(read_table(spark, sf01, "captures"), "fetched_at", f"{scratch}/parts", parts=2)
+    root, out = f"{scratch}/tables", f"{scratch}/out"
+    os.makedirs(f"{root}/captures.parquet")
+    for name in ("listings", "seen_hashes"):
+        read_table(spark, sf01, name).write.parquet(f"{root}/{name}.parquet")
+
+    def batch_form():
+        folder = f"{scratch}/batch-{_FED[0]}"
+        captures = read_table(spark, root, "captures")
+        stored, seen = read_table(spark, root, "listings"), read_table(spark, root, "seen_hashes")
+        stored = ingest.ingest_items(spark, html_items(merged_html_cards(captures)), stored, seen, f"{folder}/html")
+        seen = spark.read.parquet(f"{folder}/html/seen_hashes")
+        return ingest.ingest_items(spark, A.api_items(ingest.merged_api_rows(captures), 1), stored, seen, f"{folder}/api")
+
+    for part in parts:
+        _feed([part], f"{root}/captures.parquet")
+        streamed = streams.stream_ingest_captures(spark, root, out)
+    expected = batch_form().collect()
+    assertDataFrameEqual(streamed.collect(), expected)
+    merge_batch(spark, read_table(spark, root, "listings"), read_table(spark, root, "seen_hashes"), out, 1)
+    assertDataFrameEqual(current_listings(spark, out).collect(), expected)
+
+
+def test_null_labels_keep_their_windows(spark, scratch):
+    """Made-up events without a label, in two batches that share a window."""
+    start = dt.datetime(2024, 3, 1, 12)
+    rows = [{"event_id": i, "kind": "item", "spider": "s", "label": None, "ts": start + dt.timedelta(minutes=m)}
+            for i, m in enumerate([0, 1, 2, 3, 40])]
     inbox = f"{scratch}/inbox"
     os.makedirs(inbox)
-    log, ckpt = f"{scratch}/log", f"{scratch}/ckpt"
-    _feed(parts, inbox)
-    SJ.stream_captures_log(SJ.read_stream(spark, inbox, "captures", max_files_per_trigger=1), log, ckpt)
-    first = spark.read.parquet(log).count()
-    SJ.stream_captures_log(SJ.read_stream(spark, inbox, "captures", max_files_per_trigger=1), log, ckpt)
-    assert spark.read.parquet(log).count() == first
-    logged = spark.read.parquet(log).select("capture_id").distinct().count()
-    assert logged == captures.select("capture_id").distinct().count()
+    for i, part in enumerate((rows[:2], rows[2:])):
+        names = TABLES["crawl_events"]
+        spark.createDataFrame(part, "event_id long, kind string, spider string, label string, ts timestamp").createOrReplaceTempView("made_up")
+        typed = spark.createDataFrame([], names).unionByName(spark.table("made_up"), allowMissingColumns=True)
+        typed.coalesce(1).write.parquet(f"{scratch}/events/part{i}")
+        _feed([f"{scratch}/events/part{i}"], inbox)
+        SJ.stream_event_rates(SJ.read_stream(spark, inbox, "crawl_events"), f"{scratch}/rates", f"{scratch}/ckpt")
+    events = spark.read.parquet(f"{scratch}/events/*")
+    assertDataFrameEqual(SJ.latest_rates(spark, f"{scratch}/rates"), M.event_rates(events))
+    final = SJ.final_rates(spark, f"{scratch}/rates")
+    assert {r.window_start for r in final.collect()} == {start + dt.timedelta(minutes=m) for m in range(-4, 4)}
 
 
 def test_alerts_append_once_and_equal_batch(spark, sf01, scratch):
-    from hirelake.plans import streams
-
     streamed = streams.stream_error_alerts(spark, sf01)
     again = SJ.append_new_alerts(spark, streamed, f"{scratch}/alerts")
     assert SJ.append_new_alerts(spark, streamed, f"{scratch}/alerts").count() == again.count() == streamed.count()
