@@ -27,9 +27,9 @@ HIDDEN = 16
 CLASSES, CLASS_WORDS = 32, 32
 ENDINGS = 32
 WINDOW, LANES = 32, 512
+BLOCK = 1024  # tokens whose class scores fit a core's cache
 KNOWN_WORDS = 150_000
 FIRST_ROWS = 1500
-TRAIN_ONE_IN = 4
 LONG_WORD = 40
 STOP = b""  # the end of a document; no word is empty
 
@@ -212,72 +212,84 @@ def lanes(texts: list[np.ndarray], stop: int, number: int = LANES) -> tuple[np.n
 
 
 def run_states(w: dict[str, np.ndarray], before: np.ndarray, goes_on: np.ndarray, state: np.ndarray):
-    """The state at each step of a window, and what the way back needs."""
+    """The state at each step of a window, and what the way back needs.  All have
+    a column for each lane, so that each gate of a step lies in one piece."""
     steps, number = before.shape
-    gates = w["input"][before]
-    states = np.empty((steps, number, HIDDEN), dtype=np.float32)
+    # A sigmoid is taken as a tanh of half its argument.
+    half = np.repeat(np.float32([0.5, 0.5, 1]), HIDDEN)[:, None]
+    turn = w["state"].T * half
+    gates = np.ascontiguousarray((w["input"] * half.T)[before].transpose(0, 2, 1))
+    states = np.empty((steps, HIDDEN, number), dtype=np.float32)
     past, inner = np.empty_like(states), np.empty_like(states)
     for t in range(steps):
-        state = state * goes_on[t][:, None]
-        past[t] = state
-        moved = state @ w["state"]
+        np.multiply(state, goes_on[t], out=past[t])
+        moved = turn @ past[t]
         g = gates[t]
-        pair = g[:, : 2 * HIDDEN]
-        pair += moved[:, : 2 * HIDDEN]
-        pair *= 0.5
+        pair = g[: 2 * HIDDEN]
+        pair += moved[: 2 * HIDDEN]
         np.tanh(pair, out=pair)
         pair += 1
         pair *= 0.5
-        inner[t] = moved[:, 2 * HIDDEN :]
-        new = g[:, 2 * HIDDEN :]
-        new += pair[:, HIDDEN:] * inner[t]
+        inner[t] = moved[2 * HIDDEN :]
+        new = g[2 * HIDDEN :]
+        new += pair[HIDDEN:] * inner[t]
         np.tanh(new, out=new)
-        state = new + pair[:, :HIDDEN] * (state - new)
-        states[t] = state
+        state = states[t]
+        np.subtract(past[t], new, out=state)
+        state *= pair[:HIDDEN]
+        state += new
     return states, gates, past, inner
 
 
+def _log_shares(logits: np.ndarray, label: np.ndarray, back: bool) -> np.ndarray:
+    """Log softmax of each column at its label.  With ``back``, ``logits`` become
+    the gradient of the summed negative results."""
+    columns = np.arange(len(label))
+    logits -= logits.max(axis=0)
+    chosen = logits[label, columns]
+    np.exp(logits, out=logits)
+    total = logits.sum(axis=0)
+    if back:
+        logits *= 1 / total
+        logits[label, columns] -= 1
+    return chosen - np.log(total)
+
+
 def predict(w: dict[str, np.ndarray], states: np.ndarray, target: np.ndarray, grads: dict[str, np.ndarray] | None = None):
     """Natural log probability of each target given its state; for words with
     ending classes, of the class.  With ``grads``, also adds the gradients of the
     summed negative log probability, and returns the states' own."""
     own = CLASSES * CLASS_WORDS
-    label = np.where(target < own, target // CLASS_WORDS, target - own + CLASSES)
-    rows = np.arange(len(target))
-    logits = states @ w["classes"]
-    logits += w["class_bias"]
-    logits -= logits.max(axis=1, keepdims=True)
-    chosen = logits[rows, label]
-    np.exp(logits, out=logits)
-    total = logits.sum(axis=1)
-    result = chosen - np.log(total)
-    pull = None
-    if grads is not None:
-        logits /= total[:, None]
-        logits[rows, label] -= 1
-        grads["classes"] += states.T @ logits
-        grads["class_bias"] += logits.sum(axis=0)
-        pull = logits @ w["classes"].T
+    label = np.where(target < own, target // CLASS_WORDS, target - own + CLASSES).astype(np.int16)
     order = np.argsort(label, kind="stable")
-    edges = np.searchsorted(label[order], np.arange(CLASSES + 1))
+    label, target, states = label[order], target[order], states[order]
+    found = np.empty(len(label), dtype=states.dtype)
+    pull = None if grads is None else np.empty_like(states)
+    for start in range(0, len(label), BLOCK):
+        at = slice(start, start + BLOCK)
+        logits = w["classes"].T @ states[at].T
+        logits += w["class_bias"][:, None]
+        found[at] = _log_shares(logits, label[at], grads is not None)
+        if grads is not None:
+            grads["classes"] += (logits @ states[at]).T
+            grads["class_bias"] += logits.sum(axis=1)
+            pull[at] = (w["classes"] @ logits).T
+    edges = np.searchsorted(label, np.arange(CLASSES + 1))
     for c in range(CLASSES):
-        at = order[edges[c] : edges[c + 1]]
-        if len(at):
-            own_states, place = states[at], target[at] - c * CLASS_WORDS
-            logits = own_states @ w["inner"][c]
-            logits += w["inner_bias"][c]
-            logits -= logits.max(axis=1, keepdims=True)
-            few = np.arange(len(at))
-            chosen = logits[few, place]
-            np.exp(logits, out=logits)
-            total = logits.sum(axis=1)
-            result[at] += chosen - np.log(total)
+        at = slice(edges[c], edges[c + 1])
+        if at.start < at.stop:
+            logits = w["inner"][c].T @ states[at].T
+            logits += w["inner_bias"][c][:, None]
+            found[at] += _log_shares(logits, target[at] - c * CLASS_WORDS, grads is not None)
             if grads is not None:
-                logits /= total[:, None]
-                logits[few, place] -= 1
-                grads["inner"][c] += own_states.T @ logits
-                grads["inner_bias"][c] += logits.sum(axis=0)
-                pull[at] += logits @ w["inner"][c].T
+                grads["inner"][c] += (logits @ states[at]).T
+                grads["inner_bias"][c] += logits.sum(axis=1)
+                pull[at] += (w["inner"][c] @ logits).T
+    result = np.empty_like(found)
+    result[order] = found
+    if grads is not None:
+        sorted_pull, pull = pull, np.empty_like(pull)
+        pull[order] = sorted_pull
     return result, pull
 
 
@@ -286,26 +298,33 @@ def learn_window(w, squares, before, target, goes_on, state, rate):
     states, gates, past, inner = run_states(w, before, goes_on, state)
     grads = {k: np.zeros_like(v) for k, v in w.items() if k != "input"}
     valid = target >= 0
-    _, pull = predict(w, states[valid], target[valid], grads)
-    outer = np.zeros_like(states)
+    _, pull = predict(w, states.transpose(0, 2, 1)[valid], target[valid], grads)
+    outer = np.zeros((*before.shape, HIDDEN), dtype=np.float32)
     outer[valid] = pull
-    moved = np.empty_like(gates)
+    d = np.ascontiguousarray(outer.transpose(0, 2, 1))
+    z, r, n = (gates[:, k * HIDDEN : (k + 1) * HIDDEN] for k in range(3))
+    # What a step's gates pass on is its own pull times factors known beforehand.
+    stay = 1 - z
+    to_new = stay * (1 - n * n)
+    through = np.empty((len(before), 3, *state.shape), dtype=np.float32)
+    np.multiply((past - n) * z, stay, out=through[:, 0])
+    np.multiply(to_new * inner, r * (1 - r), out=through[:, 1])
+    np.multiply(to_new, r, out=through[:, 2])
+    flat = through.reshape(gates.shape)
     back = np.zeros_like(state)
     for t in range(len(before) - 1, -1, -1):
-        z, r, n = (gates[t][:, k * HIDDEN : (k + 1) * HIDDEN] for k in range(3))
-        d = outer[t] + back
-        dn = d * (1 - z) * (1 - n * n)
-        dz = d * (past[t] - n) * z * (1 - z)
-        dr = dn * inner[t] * r * (1 - r)
-        through = np.concatenate((dz, dr, dn * r), axis=1)
-        back = (d * z + through @ w["state"].T) * goes_on[t][:, None]
-        grads["state"] += past[t].T @ through
-        moved[t] = np.concatenate((dz, dr, dn), axis=1)
+        d[t] += back
+        through[t] *= d[t]
+        back = w["state"] @ flat[t]
+        back += d[t] * z[t]
+        back *= goes_on[t]
+        grads["state"] += past[t] @ flat[t].T
+    np.multiply(d, to_new, out=through[:, 2])
     scale = 1 / max(int(valid.sum()), 1)
-    symbols = before.ravel()
+    symbols = before.ravel().astype(np.int16)
     order = np.argsort(symbols, kind="stable")
     used, first = np.unique(symbols[order], return_index=True)
-    pulls = np.add.reduceat(moved.reshape(-1, 3 * HIDDEN)[order], first, axis=0) * scale
+    pulls = np.add.reduceat(flat.transpose(0, 2, 1).reshape(-1, 3 * HIDDEN)[order], first, axis=0) * scale
     squares["input"][used] += pulls**2
     w["input"][used] -= rate * pulls / np.sqrt(squares["input"][used])
     for k, g in grads.items():
@@ -326,11 +345,11 @@ def learn(model: LanguageModel, batches, rate: float) -> tuple[dict[str, np.ndar
         words.settle()
         before, target, goes_on, _ = lanes([words.symbols[n] for n in numbers], stop)
         tokens += int((target >= 0).sum())
-        state = np.zeros((before.shape[1], HIDDEN), dtype=np.float32)
+        state = np.zeros((HIDDEN, before.shape[1]), dtype=np.float32)
         for t in range(0, len(before), WINDOW):
             live = int((target[t] >= 0).sum())
             part = slice(t, t + WINDOW), slice(0, live)
-            state = learn_window(w, squares, before[part], target[part], goes_on[part], state[:live], rate)
+            state = learn_window(w, squares, before[part], target[part], goes_on[part], state[:, :live], rate)
         words.forget()
     return w, tokens
 
@@ -373,10 +392,10 @@ def train(df: DataFrame, counts: DataFrame, text: str = "text") -> LanguageModel
     """A model of all texts of ``df``, whose words ``counts`` holds.
 
     The counts, and with them the words' shares within and between classes,
-    cover every text.  The network trains on one text in ``TRAIN_ONE_IN``, chosen
-    by hash, so its corpus grows with the input: one task first trains on about
-    ``FIRST_ROWS`` texts, so that the copies trained next start from the same
-    place, and two rounds over all partitions follow."""
+    cover every text, and the network trains on every text: one task first trains
+    on about ``FIRST_ROWS`` texts, so that the copies trained next start from the
+    same place, and two rounds over all partitions follow, each on the half of
+    the texts that the other leaves out."""
     model = gather_statistics(counts)
     rows = int(model.counts[model.words.index(STOP)]) if STOP in model.words else 0
     draw = F.pmod(F.xxhash64(F.col(text), F.lit(3)), F.lit(1_000_000))
@@ -384,7 +403,7 @@ def train(df: DataFrame, counts: DataFrame, text: str = "text") -> LanguageModel
         first = df.where(draw < min(1.0, FIRST_ROWS / rows) * 1_000_000)
         train_round(first.select(text).coalesce(1), model, text, 0.05)
         for part in (0, 1):
-            train_round(df.where(draw % (2 * TRAIN_ONE_IN) == part), model, text, 0.02)
+            train_round(df.where(draw % 2 == part), model, text, 0.02)
     return model
 
 
@@ -405,14 +424,14 @@ def score_batches(model: LanguageModel, batches):
         inner = np.where(words.symbols >= own, logs - shares[np.maximum(words.symbols - own, 0)], 0.0)
         before, target, goes_on, owner = lanes([words.symbols[n] for n in numbers], stop)
         scores = np.zeros(len(numbers))
-        state = np.zeros((before.shape[1], HIDDEN), dtype=np.float32)
+        state = np.zeros((HIDDEN, before.shape[1]), dtype=np.float32)
         for t in range(0, len(before), WINDOW):
             live = int((target[t] >= 0).sum())
             part = slice(t, t + WINDOW), slice(0, live)
-            states = run_states(model.weights, before[part], goes_on[part], state[:live])[0]
+            states = run_states(model.weights, before[part], goes_on[part], state[:, :live])[0]
             state = states[-1]
             valid = target[part] >= 0
-            found, _ = predict(model.weights, states[valid], target[part][valid])
+            found, _ = predict(model.weights, states.transpose(0, 2, 1)[valid], target[part][valid])
             scores += np.bincount(owner[part][valid], found.astype(np.float64), len(numbers))
         scores /= math.log(10)
         scores += [inner[n].sum() for n in numbers]

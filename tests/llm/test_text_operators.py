@@ -166,6 +166,15 @@ def test_likelihood_counts_and_gain(spark):
     assert recurrent.score_texts(table(spark, []).select("doc_id", "text"), model, counts).count() == 0
 
 
+def test_likelihood_trains_on_every_text(spark, monkeypatch):
+    learned = table(spark, [(i, t) for i, t, _ in made_up()] + ODD)
+    rounds = []
+    monkeypatch.setattr(recurrent, "train_round", lambda df, model, text, rate: rounds.append(df))
+    recurrent.train(learned, recurrent.count_words(learned))
+    trained = Counter(r.text for df in rounds[1:] for r in df.select("text").collect())
+    assert trained == Counter(r.text for r in learned.select("text").collect())
+
+
 def test_likelihood_gradients():
     """The way back against finite differences of one window's loss."""
     model = recurrent.LanguageModel(10, 3, [b"", b"a", b"b"], np.array([4, 3, 3]), np.zeros(recurrent.ENDINGS), np.zeros(recurrent.ENDINGS))
