@@ -126,16 +126,20 @@ def completions(counts: dict[int, int], room: int, most: int = 4, steps: int = 4
     found: list[tuple[int, ...]] = []
     left = steps
 
-    def fill(at: int, room: int, chosen: tuple[int, ...]) -> bool:
+    def fill(at: int, room: int, chosen: tuple[int, ...], end: bool = True) -> bool:
+        """Add pieces of the lengths from ``at`` on, all of one length in one
+        step, so that the depth is the number of different lengths in a filling."""
         nonlocal left
         left -= 1
-        end = True
         for i in range(at, len(lengths)):
             n = lengths[i]
-            if n <= room and counts[n] > chosen.count(n):
+            if n <= room:
                 end = False
-                if fill(i, room - n, (*chosen, n)) or left <= 0:
-                    return True
+                most_fit = min(counts[n], room // n)
+                for k in range(most_fit, 0, -1):
+                    # With fewer than fit, another would, so the filling isn't at its end.
+                    if fill(i + 1, room - k * n, chosen + (n,) * k, k == most_fit) or left <= 0:
+                        return True
         if end:
             found.append(chosen)
         return end and not room

@@ -92,6 +92,14 @@ def test_bin_completion_finds_the_fewest_sequences():
     assert packing.pack_lengths({}, 10) == []
 
 
+def test_thousands_of_empty_texts_are_packed(spark, tokenizer_dir):
+    rows = [(i, "" if i % 3 else None) for i in range(5000)]
+    got = packing.pack_documents(table(spark, rows), f"{tokenizer_dir}/byte_bpe_50k.json").collect()
+    assert sorted(r.doc_id for r in got) == list(range(5000))
+    assert len({(r.sequence_id, r.offset) for r in got}) == 5000
+    assert len({r.sequence_id for r in got}) == 3 and max(r.offset for r in got) < 2048
+
+
 def test_pieces_equal_the_library_and_decode(spark, tokenizer_dir):
     path = f"{tokenizer_dir}/piece_bpe_32k.model"
     rows = [(i, t) for i, t, _ in made_up()[:40]] + ODD + [(97, " a  b\t\n\nc 監梦 ﬁé  ")]
