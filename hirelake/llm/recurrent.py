@@ -401,7 +401,7 @@ def train(df: DataFrame, counts: DataFrame, text: str = "text") -> LanguageModel
     draw = F.pmod(F.xxhash64(F.col(text), F.lit(3)), F.lit(1_000_000))
     if rows:
         first = df.where(draw < min(1.0, FIRST_ROWS / rows) * 1_000_000)
-        train_round(first.select(text).coalesce(1), model, text, 0.05)
+        train_round(first.select(text).repartition(1), model, text, 0.05)
         for part in (0, 1):
             train_round(df.where(draw % 2 == part), model, text, 0.02)
     return model

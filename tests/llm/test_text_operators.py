@@ -181,6 +181,9 @@ def test_likelihood_trains_on_every_text(spark, monkeypatch):
     recurrent.train(learned, recurrent.count_words(learned))
     trained = Counter(r.text for df in rounds[1:] for r in df.select("text").collect())
     assert trained == Counter(r.text for r in learned.select("text").collect())
+    # Only the chosen texts reach the one task that trains first.
+    assert rounds[0].rdd.getNumPartitions() == 1
+    assert "Exchange" in rounds[0]._jdf.queryExecution().executedPlan().toString()
 
 
 def test_likelihood_gradients():
