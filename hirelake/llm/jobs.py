@@ -1,7 +1,7 @@
 """The corpus operators applied to stored tables.
 
 Each job has the signature ``job(spark, table_folder) -> DataFrame`` and reads
-``documents``, ``labels``, ``pages`` or ``embeddings`` from the folder.  Tokenizer
+``documents``, ``labels``, ``pages``, ``benchmark`` or ``embeddings`` from the folder.  Tokenizer
 files come from the folder in the environment variable ``TOKENIZER_DIR``."""
 
 from __future__ import annotations
@@ -11,7 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.llm import language, neighbours, packing, pages, pieces, products, quality, recurrent, sharding, simhash
+from hirelake.llm import (
+    decontamination, language, neighbours, packing, pages, pieces, products, quality, recurrent, sharding, simhash,
+)
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -92,3 +94,8 @@ def score_document_likelihood(spark: SparkSession, root: str) -> DataFrame:
 def pack_document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens."""
     return packing.pack_documents(table(spark, root, "documents"), tokenizer_file(BYTE_VOCABULARY))
+
+
+def find_benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document repeats passages of the benchmark's items."""
+    return decontamination.contaminated_words(table(spark, root, "documents"), table(spark, root, "benchmark"))
