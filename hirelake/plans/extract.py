@@ -60,32 +60,27 @@ def glassdoor_details(spark: SparkSession, root: str) -> DataFrame:
 HTML_ROLES = ["linkedin:cards", "linkedin:detail", "glassdoor:cards", "glassdoor:detail", "indeed:cards"]
 
 
-def first_detail(merged: DataFrame) -> DataFrame:
-    """One row per card: the one with the smallest ``detail_capture_id``."""
-    rest = [c for c in merged.columns if c not in ("capture_id", "position")]
-    first = F.min_by(F.struct(*rest), "detail_capture_id").alias("first")
-    return merged.groupBy("capture_id", "position").agg(first).select("capture_id", "position", "first.*")
-
-
-def merged_from_parsed(parsed: DataFrame) -> DataFrame:
-    """Cards of all three HTML sites from parsed pages (``parse_roles``),
-    with details merged: followed by job id for LinkedIn and Glassdoor;
-    Indeed cards pass alone.  Of several detail pages of one card, the first
-    captured counts."""
-    li, gd = (
-        first_detail(X.merge_card_details_by_id(X.cards_of(parsed, s), X.details_of(parsed, s), s))
-        for s in ("linkedin", "glassdoor")
-    )
+def merged_from_parsed(parsed: DataFrame, by_job_id: bool = True) -> DataFrame:
+    """Cards of all three HTML sites from parsed pages (``parse_roles``), with
+    details merged: LinkedIn and Glassdoor cards give a row for each of their
+    detail pages, found by job id or else by the exact link; Indeed cards pass
+    alone, with a null ``detail_capture_id``."""
+    def followed(source: str) -> DataFrame:
+        cards, details = X.cards_of(parsed, source), X.details_of(parsed, source)
+        return X.merge_card_details_by_id(cards, details, source) if by_job_id else X.merge_card_details(cards, details)
+
     ind = X.merge_card_details(X.cards_of(parsed, "indeed"), None, follow=False)
-    return li.unionByName(gd, allowMissingColumns=True).unionByName(ind, allowMissingColumns=True)
+    return followed("linkedin").unionByName(followed("glassdoor"), allowMissingColumns=True).unionByName(
+        ind, allowMissingColumns=True
+    )
 
 
-def merged_html_cards(captures: DataFrame) -> DataFrame:
+def merged_html_cards(captures: DataFrame, by_job_id: bool = True) -> DataFrame:
     """Cards of all three HTML sites with details merged.  All pages are
     parsed in one pass over one scan of the captures; the parsed rows
     (fields, not page bodies) are checkpointed to the shared folder, so the
     five consumers read them instead of each scanning and parsing again."""
-    return merged_from_parsed(cut_lineage(X.parse_roles(captures, HTML_ROLES)))
+    return merged_from_parsed(cut_lineage(X.parse_roles(captures, HTML_ROLES)), by_job_id)
 
 
 def merge_card_details(spark: SparkSession, root: str) -> DataFrame:

@@ -52,22 +52,24 @@ def merge_api_postings(spark: SparkSession, root: str) -> DataFrame:
     return merged_api_rows(_captures(spark, root)).select(*A.MERGED_COLUMNS)
 
 
-def all_items(captures: DataFrame, api_seq_scale: int = 1000) -> DataFrame:
-    """Items of all four sources in the common schema."""
-    html = IT.html_items(merged_html_cards(captures))
-    api = A.api_items(merged_api_rows(captures), api_seq_scale)
-    return IT.union_sources(html, api)
+def all_items(captures: DataFrame, by_job_id: bool = True) -> DataFrame:
+    """Items of all four sources in the common schema, one for each detail page
+    of a card that has several.  ``by_job_id`` says how cards find their pages."""
+    html = IT.html_items(merged_html_cards(captures, by_job_id))
+    return IT.union_sources(html, A.api_items(merged_api_rows(captures), 1000))
 
 
 def to_items(spark: SparkSession, root: str) -> DataFrame:
-    return all_items(_captures(spark, root)).select(
+    """Items of the captures, cards joined to the detail pages of their exact link."""
+    return all_items(_captures(spark, root), by_job_id=False).select(
         "seq", "spider", "source", "external_id", "title", "company", "url", "location", "salary",
         "description", "posted_at", "job_type", "remote", "experience_level", "scraped_at",
     )
 
 
 def union_sources(spark: SparkSession, root: str) -> DataFrame:
-    """Items of the captured sources together with the stored item table."""
+    """Items of the captured sources, cards joined to details by job id,
+    together with the stored item table."""
     items = IT.union_sources(all_items(_captures(spark, root)), read_table(spark, root, "job_items"))
     return items.select("seq", "spider", "source", "external_id", "title", "url", "location", "job_type", "posted_at")
 
@@ -101,7 +103,7 @@ def _state(spark: SparkSession, root: str):
 def ingest_html_captures(spark: SparkSession, root: str) -> DataFrame:
     """Captured pages of the three HTML sites to stored listings."""
     captures = read_captures(spark, table_path(root, "captures"), collapse_copies=False)
-    items = IT.html_items(merged_html_cards(captures))
+    items = IT.html_items(merged_html_cards(captures), keep=("detail_capture_id",))
     listings, seen = _state(spark, root)
     return ingest_items(spark, items, listings, seen, new_run_dir(spark, "ingest_html_captures"))
 

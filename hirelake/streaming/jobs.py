@@ -10,6 +10,8 @@ or ``foreachBatch`` writers that overwrite the partition of their own
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -187,10 +189,15 @@ def write_item_log(batch: DataFrame, log: str, batch_id: int) -> None:
         rows.write.mode("overwrite").parquet(f"{log}/{name}/batch_id={batch_id}")
 
 
-def read_item_log(spark: SparkSession, log: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def read_item_log(
+    spark: SparkSession, log: str, narrow: Callable[[DataFrame], DataFrame] = lambda table: table
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The item log as ``(pages, api_details, api_postings)``, one row per
-    extracted key whatever batches repeated it."""
-    pages = spark.read.parquet(f"{log}/pages").drop("batch_id").dropDuplicates(["capture_id", "position"])
-    details = spark.read.parquet(f"{log}/api_details").drop("batch_id").dropDuplicates(["capture_id"])
-    postings = spark.read.parquet(f"{log}/api_postings").drop("batch_id").dropDuplicates(["capture_id"])
+    extracted key whatever batches repeated it.  ``narrow`` picks rows first, so
+    that only these are compared."""
+    keys = (["capture_id", "position"], ["capture_id"], ["capture_id"])
+    pages, details, postings = (
+        narrow(spark.read.parquet(f"{log}/{name}").drop("batch_id")).dropDuplicates(key)
+        for name, key in zip(ITEM_LOG_TABLES, keys)
+    )
     return pages, details, postings

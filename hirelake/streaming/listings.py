@@ -13,7 +13,8 @@ batch changes nothing:
 - ``runs``: the crawl runs that the batch touched
 - ``items``: all items of these runs
 - ``merges``: each merge's tagged items, and its rejects with their reasons
-- ``listings`` and ``seen_hashes``: the whole tables after the batch
+- ``listings`` and ``seen_hashes``: merge-on-read tables, to which a batch adds the
+  rows of the hashes it changed
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from hirelake.operators import items as IT
 from hirelake.operators import pipeline as P
 from hirelake.plans.extract import merged_from_parsed
 from hirelake.plans.ingest import ingest_items
+from hirelake.sources import merged
 from hirelake.streaming import jobs as SJ
 
 
@@ -59,13 +61,12 @@ def merge_batch(spark: SparkSession, listings: DataFrame, seen: DataFrame, out:
     """Bring the listings up to date with batch ``batch_id`` of the item log.
 
     ``listings`` and ``seen`` are the tables as they were before the stream began."""
-    log = SJ.read_item_log(spark, f"{out}/item_log")
     arrived = [spark.read.parquet(f"{out}/item_log/{t}/batch_id={batch_id}").select("run_id") for t in SJ.ITEM_LOG_TABLES]
     runs = _replace(arrived[0].union(arrived[1]).union(arrived[2]).distinct(), f"{out}/runs/batch_id={batch_id}")
-    pages, details, postings = (_matching(table, runs) for table in log)
-    html = IT.html_items(merged_from_parsed(pages), keep=("run_id",)).withColumn("from_api", F.lit(False))
+    pages, details, postings = SJ.read_item_log(spark, f"{out}/item_log", lambda table: _matching(table, runs))
+    html = IT.html_items(merged_from_parsed(pages), keep=("run_id", "detail_capture_id")).withColumn("from_api", F.lit(False))
     api = A.api_items(A.merge_api_postings(details, postings), 1, keep=("run_id",)).withColumn("from_api", F.lit(True))
-    _replace(_with_hash(html.unionByName(api)), f"{out}/items/batch_id={batch_id}")
+    _replace(_with_hash(html.unionByName(api, allowMissingColumns=True)), f"{out}/items/batch_id={batch_id}")
 
     versions = spark.read.parquet(f"{out}/items")
     newest = spark.read.parquet(f"{out}/runs").groupBy("run_id").agg(F.max("batch_id").alias("batch_id"))
@@ -79,21 +80,12 @@ def merge_batch(spark: SparkSession, listings: DataFrame, seen: DataFrame, out:
         seen.join(hashes, "dedup_hash", "left_semi"), f"{merge}/html",
     )
     changed = ingest_items(
-        spark, due.where("from_api").drop("from_api"), after_html, spark.read.parquet(f"{merge}/html/seen_hashes"), f"{merge}/api"
-    )
-    if batch_id:
-        before = spark.read.parquet(f"{out}/listings/batch_id={batch_id - 1}")
-        seen_before = spark.read.parquet(f"{out}/seen_hashes/batch_id={batch_id - 1}")
-    else:
-        before, seen_before = P.first_listing_per_hash(listings), seen.select("spider", "dedup_hash", "seen_at")
-    _replace(
-        seen_before.join(hashes, "dedup_hash", "left_anti").unionByName(spark.read.parquet(f"{merge}/api/seen_hashes")),
-        f"{out}/seen_hashes/batch_id={batch_id}",
-    )
-    _replace(
-        before.join(hashes, "dedup_hash", "left_anti").select(*before.columns).unionByName(changed),
-        f"{out}/listings/batch_id={batch_id}",
+        spark, due.where("from_api").drop("from_api", "detail_capture_id"), after_html, spark.read.parquet(f"{merge}/html/seen_hashes"), f"{merge}/api"
     )
+    merged.write_changes(changed, hashes, f"{out}/listings", batch_id)
+    merged.write_changes(spark.read.parquet(f"{merge}/api/seen_hashes"), hashes, f"{out}/seen_hashes", batch_id)
+    for table in ("listings", "seen_hashes"):
+        merged.compact(spark, f"{out}/{table}", batch_id)
 
 
 def stream_listings(captures: DataFrame, listings: DataFrame, seen: DataFrame, out: str,
@@ -102,6 +94,8 @@ def stream_listings(captures: DataFrame, listings: DataFrame, seen: DataFrame, o
 
     Call it again with the same ``out``, ``listings`` and ``seen`` to resume."""
     spark = captures.sparkSession
+    merged.start(P.first_listing_per_hash(listings), f"{out}/listings")
+    merged.start(seen.select("spider", "dedup_hash", "seen_at"), f"{out}/seen_hashes")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         SJ.write_item_log(batch, f"{out}/item_log", batch_id)
@@ -113,4 +107,4 @@ def stream_listings(captures: DataFrame, listings: DataFrame, seen: DataFrame, o
 
 def current_listings(spark: SparkSession, out: str) -> DataFrame:
     """The listings after the last finished batch of :func:`stream_listings`."""
-    return SJ.last_generation(spark, f"{out}/listings")
+    return merged.read_merged(spark, f"{out}/listings")

@@ -111,7 +111,7 @@ def test_streamed_listings_equal_batch_after_restart_and_replay(spark, sf01, scr
         folder = f"{scratch}/batch-{_FED[0]}"
         captures = read_table(spark, root, "captures")
         stored, seen = read_table(spark, root, "listings"), read_table(spark, root, "seen_hashes")
-        stored = ingest.ingest_items(spark, html_items(merged_html_cards(captures)), stored, seen, f"{folder}/html")
+        stored = ingest.ingest_items(spark, html_items(merged_html_cards(captures), keep=("detail_capture_id",)), stored, seen, f"{folder}/html")
         seen = spark.read.parquet(f"{folder}/html/seen_hashes")
         return ingest.ingest_items(spark, A.api_items(ingest.merged_api_rows(captures), 1), stored, seen, f"{folder}/api")
 
@@ -120,6 +120,10 @@ def test_streamed_listings_equal_batch_after_restart_and_replay(spark, sf01, scr
         streamed = streams.stream_ingest_captures(spark, root, out)
     expected = batch_form().collect()
     assertDataFrameEqual(streamed.collect(), expected)
+    for batch in (0, 1):  # a batch writes the listings it changed, not the table
+        changed = spark.read.parquet(f"{out}/listings/changes/batch_id={batch}")
+        hashes = spark.read.parquet(f"{out}/changed_hashes/batch_id={batch}")
+        assert 0 < changed.count() <= hashes.count() < len(expected)
     merge_batch(spark, read_table(spark, root, "listings"), read_table(spark, root, "seen_hashes"), out, 1)
     assertDataFrameEqual(current_listings(spark, out).collect(), expected)
 
