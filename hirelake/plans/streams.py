@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hirelake.session import new_run_dir
 from hirelake.sources.tables import read_table, table_path
 from hirelake.streaming import jobs as SJ
+from hirelake.streaming.alerts import AlertStream
 from hirelake.streaming.listings import current_listings, stream_listings
 
 
@@ -32,17 +33,12 @@ def stream_event_rates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_error_alerts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Error-rate and downtime alerts over streamed rates and probes.
-
-    Alerts on final windows are appended to the table ``out/alerts``, once each;
-    the result adds those that windows still open raise.  With the same ``out`` a
-    later call resumes."""
-    out = out or new_run_dir(spark, "stream_error_alerts")
-    SJ.stream_event_rates(_events_stream(spark, root), f"{out}/rates", f"{out}/checkpoints/rates")
-    SJ.stream_probes(_events_stream(spark, root), f"{out}/probes", f"{out}/checkpoints/probes")
-    probes = spark.read.parquet(f"{out}/probes")
-    SJ.append_new_alerts(spark, SJ.evaluate_alerts(SJ.final_rates(spark, f"{out}/rates"), probes), f"{out}/alerts")
-    return SJ.evaluate_alerts(SJ.latest_rates(spark, f"{out}/rates"), probes)
+    """Error-rate and downtime alerts, appended to ``out/alerts`` while the events
+    stream in.  The result adds those that windows still open raise.  With the
+    same ``out`` a later call resumes."""
+    alerts = AlertStream(spark, out or new_run_dir(spark, "stream_error_alerts"))
+    alerts.run(_events_stream(spark, root))
+    return alerts.current()
 
 
 def stream_ingest_captures(spark: SparkSession, root: str, out: str | None = None,

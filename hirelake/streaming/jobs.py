@@ -10,6 +10,7 @@ or ``foreachBatch`` writers that overwrite the partition of their own
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,24 +70,30 @@ def stream_dedup(items: DataFrame, sink: str, checkpoint: str, ttl_days: int = 3
 
 def stream_event_rates(events: DataFrame, sink: str, checkpoint: str, watermark: str = "10 minutes",
                        window: str = "5 minutes", slide: str = "1 minute", window_seconds: int = 300,
-                       processing_time: str | None = None, wait: bool = True) -> StreamingQuery:
+                       processing_time: str | None = None, wait: bool = True,
+                       on_settled: Callable[[int, dt.datetime | None], None] | None = None) -> StreamingQuery:
     """Windowed item and error rates.  Windows that no later event can change
-    are appended once to ``sink/final``; :func:`latest_rates` adds those still open."""
+    are appended once to ``sink/final``; :func:`latest_rates` adds those still open.
+
+    ``on_settled`` is called after each batch with its id and the time up to
+    which windows are final."""
     spark = events.sparkSession
     ev = events.withWatermark("ts", watermark).dropDuplicatesWithinWatermark(["event_id"])
     rates = M.rates_of(ev, window, slide, window_seconds)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{sink}/updates/batch_id={batch_id}")
-        settle_windows(spark, sink, batch_id, watermark)
+        settled_until = settle_windows(spark, sink, batch_id, watermark)
+        if on_settled:
+            on_settled(batch_id, settled_until)
 
     writer = rates.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     return finish(triggered(writer, processing_time).start(), wait)
 
 
-def settle_windows(spark: SparkSession, sink: str, batch_id: int, watermark: str) -> None:
+def settle_windows(spark: SparkSession, sink: str, batch_id: int, watermark: str) -> dt.datetime | None:
     """Split the windows that were open before a batch, as the batch updates them,
-    into final ones and those still open.
+    into final ones and those still open.  Returns the last end of a final window.
 
     The newest window starts no later than the newest event, so a window that ends
     ``watermark`` before that start lies behind the stream's watermark."""
@@ -103,6 +110,7 @@ def settle_windows(spark: SparkSession, sink: str, batch_id: int, watermark: str
     final = F.coalesce(F.col("window_end") <= F.lit(newest).cast("timestamp"), F.lit(False))
     current.where(final).write.mode("overwrite").parquet(f"{sink}/final/batch_id={batch_id}")
     current.where(~final).write.mode("overwrite").parquet(f"{sink}/open/batch_id={batch_id}")
+    return newest
 
 
 def last_generation(spark: SparkSession, path: str) -> DataFrame:
@@ -122,53 +130,6 @@ def latest_rates(spark: SparkSession, sink: str) -> DataFrame:
     return final_rates(spark, sink).unionByName(last_generation(spark, f"{sink}/open"))
 
 
-def stream_probes(events: DataFrame, sink: str, checkpoint: str, watermark: str = "10 minutes",
-                  processing_time: str | None = None, wait: bool = True) -> StreamingQuery:
-    """Liveness probes, deduplicated by event_id, appended to a table."""
-    probes = (
-        events.where(F.col("kind") == "probe")
-        .withWatermark("ts", watermark)
-        .dropDuplicatesWithinWatermark(["event_id"])
-    )
-    writer = probes.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
-    return finish(triggered(writer, processing_time).outputMode("append").start(), wait)
-
-
-ALERT_KEY = ["kind", "spider", "label", "started_at"]
-
-
-def append_new_alerts(spark: SparkSession, alerts: DataFrame, table: str) -> DataFrame:
-    """Append alerts not yet in the alerts table (keyed by kind, spider,
-    label and start), so re-evaluation after a restart repeats nothing."""
-    from pyspark.errors import AnalysisException
-
-    try:
-        known = spark.read.parquet(table).select(*[F.col(k).alias(f"_k_{k}") for k in ALERT_KEY])
-        # Null-safe: downtime alerts carry no label.
-        same = [alerts[k].eqNullSafe(known[f"_k_{k}"]) for k in ALERT_KEY]
-        cond = same[0]
-        for c in same[1:]:
-            cond = cond & c
-        fresh = alerts.join(known, cond, "left_anti")
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        fresh = alerts
-    fresh.write.mode("append").parquet(table)
-    return spark.read.parquet(table)
-
-
-def evaluate_alerts(rates: DataFrame, probes: DataFrame, threshold: float = 0.1) -> DataFrame:
-    """Error-rate warnings and downtime criticals in one alert shape."""
-    errors = M.error_rate_alerts(rates, threshold).select(
-        F.lit("error_rate").alias("kind"), "spider", "label", "started_at", "severity"
-    )
-    down = M.downtime_alerts(probes).select(
-        F.lit("downtime").alias("kind"), "spider", F.lit(None).cast("string").alias("label"), "started_at", "severity"
-    )
-    return errors.unionByName(down)
-
-
 ITEM_LOG_TABLES = ("pages", "api_details", "api_postings")
 
 

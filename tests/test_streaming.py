@@ -25,6 +25,7 @@ from hirelake.plans.extract import merged_html_cards
 from hirelake.schemas import TABLES
 from hirelake.sources.tables import read_table
 from hirelake.streaming import jobs as SJ
+from hirelake.streaming.alerts import ALERT_COLUMNS, AlertStream, probe_streaks, rate_streaks
 from hirelake.streaming.listings import current_listings, merge_batch
 
 KEY = ["metric", "spider", "label", "window_start"]
@@ -148,12 +149,48 @@ def test_null_labels_keep_their_windows(spark, scratch):
     assert {r.window_start for r in final.collect()} == {start + dt.timedelta(minutes=m) for m in range(-4, 4)}
 
 
-def test_alerts_append_once_and_equal_batch(spark, sf01, scratch):
-    streamed = streams.stream_error_alerts(spark, sf01)
-    again = SJ.append_new_alerts(spark, streamed, f"{scratch}/alerts")
-    assert SJ.append_new_alerts(spark, streamed, f"{scratch}/alerts").count() == again.count() == streamed.count()
+def _batch_alerts(events):
+    errors = M.error_rate_alerts(M.event_rates(events)).withColumn("kind", F.lit("error_rate"))
+    down = M.downtime_alerts(events).withColumns({"kind": F.lit("downtime"), "label": F.lit(None).cast("string")})
+    return errors.select(*ALERT_COLUMNS).unionByName(down.select(*ALERT_COLUMNS))
+
+
+def test_alerts_are_appended_in_the_stream_and_equal_batch(spark, sf01, scratch):
     events = read_table(spark, sf01, "crawl_events")
-    batch = SJ.evaluate_alerts(M.event_rates(events), events.where(F.col("kind") == "probe"))
-    assert sorted(map(tuple, streamed.select(*SJ.ALERT_KEY, "severity").collect()), key=str) == sorted(
-        map(tuple, batch.select(*SJ.ALERT_KEY, "severity").collect()), key=str
+    inbox = f"{scratch}/inbox"
+    os.makedirs(inbox)
+    alerts = AlertStream(spark, f"{scratch}/out")
+    raised = []
+    for part in _split_by_time(events, "ts", f"{scratch}/parts", parts=3):
+        _feed([part], inbox)
+        alerts.run(SJ.read_stream(spark, inbox, "crawl_events"))
+        raised.append(alerts.raised().count())
+    assert 0 < raised[0] < raised[1] < raised[2]
+    assertDataFrameEqual(alerts.current(), _batch_alerts(events))
+    arrived = spark.read.parquet(f"{scratch}/out/probes/arrived")
+    last = arrived.agg(F.max("batch_id")).first()[0]
+    rows = arrived.where(F.col("batch_id") == last).drop("batch_id")
+    alerts._settle_probes(spark.createDataFrame(rows.collect(), rows.schema), last)  # replayed
+    assertDataFrameEqual(alerts.current(), _batch_alerts(events))
+
+
+def test_streaks_go_on_in_later_batches(spark):
+    """Made-up probes and error windows, cut in the middle of each streak."""
+    at = lambda minute: dt.datetime(2024, 3, 1, 12) + dt.timedelta(minutes=minute)
+    probe = lambda rows: spark.createDataFrame(
+        [(i, "s", at(i), v) for i, v in rows], "event_id long, spider string, ts timestamp, value double"
+    )
+    none = spark.createDataFrame([], "spider string, label string, first_at timestamp, last_at timestamp, n long, alerted boolean, open boolean")
+    first = probe_streaks(none, probe([(0, 0.0), (1, 1.0), (2, 0.0), (3, 0.0)]))
+    assert sorted((r.first_at, r.n, r.open) for r in first.collect()) == [(at(0), 1, False), (at(2), 2, True)]
+    then = probe_streaks(first.where("open").select(*none.columns), probe([(4, 0.0), (5, None), (6, 0.0)]))
+    assert sorted((r.first_at, r.n, r.open) for r in then.collect()) == [(at(2), 3, False), (at(6), 1, True)]
+
+    window = lambda rows: spark.createDataFrame(
+        [("errors", "s", None, at(i), rate) for i, rate in rows],
+        "metric string, spider string, label string, window_end timestamp, rate double",
     )
+    first = rate_streaks(none, window([(0, 0.2), (1, 0.2), (2, 0.1), (3, 0.5)]), 0.1, 60).withColumn("open", F.col("n") == 1)
+    assert sorted((r.first_at, r.n) for r in first.collect()) == [(at(0), 2), (at(3), 1)]
+    then = rate_streaks(first.where("open").select(*none.columns), window([(4, 0.2), (6, 0.2)]), 0.1, 60)
+    assert sorted((r.first_at, r.last_at, r.n) for r in then.collect()) == [(at(3), at(4), 2), (at(6), at(6), 1)]
