@@ -9,7 +9,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelake.session import maybe_broadcast, small_enough_to_broadcast
+from hirelake.operators.cells import build_cells, reachable_cells
+from hirelake.session import maybe_broadcast, new_run_dir, small_enough_to_broadcast, written
 
 DEFAULT_AS_OF = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
 
@@ -212,10 +213,11 @@ def similar_listings(listings: DataFrame, vectors: DataFrame, queries: DataFrame
 
     ``queries`` has ``query_id, embedding`` and optional criteria columns
     (``keyword, city, country, min_salary, max_salary, since``, and ``filters``, an
-    array of ``key, operator, value`` structs on listing columns).  The query
-    set is broadcast behind a size check (larger sets are scored in
-    disjoint batches of at most ``max_queries``) and the score is computed
-    per candidate partition; the ``row_number() <= k`` filter plans as a
+    array of ``key, operator, value`` structs on listing columns).  Listings are
+    grouped in cells of similar vectors.  The cells nearest to a query give it k
+    first results; of the others, only cells that can hold a better one are
+    scored, so the result is exact.  Query sets of more than ``max_queries`` are
+    broadcast in disjoint batches.  The ``row_number() <= k`` filter plans as a
     ``WindowGroupLimit``, so each partition ships at most k rows per query
     before the final ranking.  All vectors must have one length; others raise
     an error.  A hash counts if any of its stored rows passes the criteria.
@@ -242,9 +244,11 @@ def similar_listings(listings: DataFrame, vectors: DataFrame, queries: DataFrame
     searched = ["dedup_hash", "title", "description", "location_city", "location_country", "salary_min", "salary_max", "posted_at"]
     stored = listings.select(*dict.fromkeys([*searched, *filtered])).dropDuplicates()
     copies = stored.groupBy("dedup_hash").count().agg(F.max("count")).first()[0] or 1
-    cand = stored.join(vectors, "dedup_hash", "inner").withColumn(
-        "l_norm", F.sqrt(_dot(F.col("embedding"), F.col("embedding"), dim))
-    ).where(F.col("l_norm") > 0)
+    norm = F.sqrt(_dot(F.col("embedding"), F.col("embedding"), dim))
+    cells = build_cells(vectors.where(norm > 0))
+    cand = stored.join(cells.members.withColumn("l_norm", norm), "dedup_hash", "inner")
+    run = new_run_dir(listings.sparkSession, "similar_listings")
+    q = written(q, f"{run}/queries")
     if small_enough_to_broadcast(q, max_queries):
         batches = [q]
     else:
@@ -261,14 +265,25 @@ def similar_listings(listings: DataFrame, vectors: DataFrame, queries: DataFrame
         pred = pred & F.coalesce(F.forall("q_filters", lambda f: (f["key"] != key) | _passes(key, types[key], f)), F.lit(True))
     w = Window.partitionBy("query_id").orderBy(F.col("score").desc(), F.col("dedup_hash").asc())
     out = None
-    for batch in batches:
-        pairs = cand.join(F.broadcast(batch), pred, "inner").select(
+
+    def best_of(batch: DataFrame, opened: DataFrame) -> DataFrame:
+        """The first k of each query among the members of its ``opened`` cells."""
+        pairs = cand.join(opened.select("query_id", "cell"), "cell").join(F.broadcast(batch), "query_id").where(pred).select(
             "query_id", "dedup_hash",
             (_dot(F.col("embedding"), F.col("q_vec"), dim) / (F.col("l_norm") * F.col("q_norm"))).alias("score"),
         )
         # A hash stored in several rows takes several places before they are collapsed.
         top = pairs.withColumn("place", F.row_number().over(w)).where(F.col("place") <= k * copies).drop("place")
         ranked = top.dropDuplicates().withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-        part = ranked.select("query_id", F.col("rank").cast("int"), "dedup_hash", "score")
+        return ranked.select("query_id", F.col("rank").cast("int"), "dedup_hash", "score")
+
+    for i, batch in enumerate(batches):
+        reach = written(reachable_cells(batch, cells, first=4 * k), f"{run}/reach/{i}")
+        kth = best_of(batch, reach.where("near")).where(F.col("rank") == k).select("query_id", F.col("score").alias("kth"))
+        opened = written(
+            reach.join(kth, "query_id", "left").where("near or kth is null or best >= kth").select("query_id", "cell"),
+            f"{run}/opened/{i}",
+        )
+        part = best_of(batch, opened)
         out = part if out is None else out.unionByName(part)
     return out

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from hirelake.operators import search as S
+from hirelake.operators.cells import build_cells, reachable_cells
 from hirelake.schemas import TABLES, struct_type
 from hirelake.sources.tables import read_table
 
@@ -113,6 +115,29 @@ def test_similarity_takes_any_stored_row_that_passes(spark):
         S.similar_listings(listings, vectors, longer)
 
 
+def test_cells_skip_most_listings_and_lose_none(spark):
+    """Made-up vectors in 40 tight clusters, searched from within some of them."""
+    rng = np.random.default_rng(8)
+    centres = rng.normal(size=(40, 8))
+    rows = np.concatenate([c + rng.normal(scale=0.05, size=(50, 8)) for c in centres]).astype(np.float32)
+    named = [(f"h{i:04}", v.tolist()) for i, v in enumerate(rows)]
+    vectors = spark.createDataFrame(named, "dedup_hash string, embedding array<float>")
+    listings = made_up_listings(spark, [{"dedup_hash": h, "title": "cook" if int(h[1:]) % 3 else "clerk"} for h, _ in named])
+    queries = [(i, rows[i * 190].tolist(), "clerk" if i % 2 else None) for i in range(10)]
+    df = spark.createDataFrame(queries, "query_id long, embedding array<float>, keyword string")
+    got = {(r.query_id, r["rank"]): (r.dedup_hash, r.score) for r in S.similar_listings(listings, vectors, df, k=7).collect()}
+    wide, unit = rows.astype(float), lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
+    for i, vector, keyword in queries:
+        scores = unit(wide) @ unit(np.array(vector))
+        order = [j for j in np.lexsort((np.arange(len(rows)), -scores)) if not keyword or j % 3 == 0][:7]
+        assert [got[i, r + 1][0] for r in range(7)] == [named[j][0] for j in order]
+        assert np.allclose([got[i, r + 1][1] for r in range(7)], scores[order])
+    assert len(got) == 70
+    cells = build_cells(vectors)
+    reach = reachable_cells(df.withColumnRenamed("embedding", "q_vec"), cells, first=28)
+    assert reach.where("near or best >= 0.98").count() < reach.count() / 4
+
+
 def test_cross_posted_jobs(spark):
     listings = made_up_listings(spark, [
         {"dedup_hash": "a", "source": "x", "title": " Data  Clerk", "company": "ACME", "location": "Oslo, Norway"},
