@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.operators import merge as MG
 from hirelake.operators import search as S
+from hirelake.operators import textindex as TI
 from hirelake.session import new_run_dir
 from hirelake.sources import exports as EX
 from hirelake.sources.tables import load_written, read_table, write_table
@@ -26,10 +27,19 @@ def _listings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def search_listings(spark: SparkSession, root: str, source: str | None = None, query: str | None = DEFAULT_QUERY,
-                    location: str | None = None, company: str | None = None) -> DataFrame:
+                    location: str | None = None, company: str | None = None, index: str | None = None) -> DataFrame:
+    """Listings that pass all filters given; with the folder of an index made by
+    :func:`index_listings`, only those that can match are read."""
+    if index:
+        return TI.search_indexed(_listings(spark, root), index, source, query, location, company)
     return S.search_listings(_listings(spark, root), source, query, location, company)
 
 
+def index_listings(spark: SparkSession, root: str) -> str:
+    """Index the listings' texts for repeated searches; returns the index folder."""
+    return TI.build_text_index(_listings(spark, root), f"{new_run_dir(spark, 'index_listings')}/postings")
+
+
 def page_listings(spark: SparkSession, root: str, offset: int = 0, limit: int = 100) -> DataFrame:
     return S.page_listings(_listings(spark, root), offset, limit)
 

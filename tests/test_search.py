@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hirelake.operators import search as S
+from hirelake.operators import textindex as TI
 from hirelake.operators.cells import build_cells, reachable_cells
 from hirelake.schemas import TABLES, struct_type
 from hirelake.sources.tables import read_table
@@ -34,6 +35,27 @@ def test_search_filters_wildcards_and_backslashes(spark):
     assert ids(S.search_listings(df, location="r")) == [1, 3, 4]
 
 
+@pytest.mark.parametrize("texts", [
+    {"query": "Engineer"}, {"query": "eng%eer"}, {"query": "e_g"}, {"query": "%"}, {"query": "ÉCO"}, {"query": "b\\c"},
+    {"query": "data", "location": "Oslo", "company": "ac"}, {"query": "aaaa"}, {"query": "nothing like it"}, {"source": "x"},
+])
+def test_indexed_search_equals_a_scan(spark, text_index, texts):
+    listings, index = text_index
+    got = TI.search_indexed(listings, index, **texts)
+    assert sorted(r.id for r in got.collect()) == sorted(r.id for r in S.search_listings(listings, **texts).collect())
+
+
+@pytest.fixture(scope="module")
+def text_index(spark, tmp_path_factory):
+    """Made-up listings with short, null, repeated and accented texts."""
+    titles = ["Data ENGINEER", "engineer", "Eng. career", "école", "ÉCOLE", "b\\c", "aaa", "aaaaa", "ab", "", None, "data entry", "e%g"]
+    listings = made_up_listings(spark, [
+        {"id": i, "dedup_hash": f"h{i % 20}" if i % 9 else None, "source": "xy"[i % 2], "title": titles[i % len(titles)],
+         "location": ["Oslo", None, "oslo, Norway"][i % 3], "company": ["Acme", "ac"][i % 2]} for i in range(60)
+    ])
+    return listings, TI.build_text_index(listings, str(tmp_path_factory.mktemp("index") / "postings"))
+
+
 def test_criteria_bounds_and_filters(spark, sf01):
     listings = read_table(spark, sf01, "listings")
     crit = S.Criteria(min_salary=60000, max_salary=120000, filters=[{"key": "remote", "operator": "eq", "value": True}])
