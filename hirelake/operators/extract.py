@@ -310,6 +310,11 @@ JOB_ID_PATTERNS = {
 }
 
 
+def job_id(source: str, link: str) -> Column:
+    """The job id in the column ``link`` of a site's links; null if it has none."""
+    return F.nullif(F.regexp_extract(link, JOB_ID_PATTERNS[source], 1), F.lit(""))
+
+
 def merge_card_details_by_id(cards: DataFrame, details: DataFrame, source: str) -> DataFrame:
     """Cards joined to the detail pages of the same run and job id, one row per
     detail page.
@@ -317,17 +322,14 @@ def merge_card_details_by_id(cards: DataFrame, details: DataFrame, source: str)
     Links to one posting differ in host, slug and tracking parts, so the id is
     taken from both.  The first card per ``(run_id, job_id)`` is kept.  Fields
     the detail side defines replace the card's, nulls and '' included."""
-    def job_id(link: str):
-        return F.nullif(F.regexp_extract(link, JOB_ID_PATTERNS[source], 1), F.lit(""))
-
-    keyed = cards.withColumn("job_id", job_id("url")).where(F.col("job_id").isNotNull() & F.col("run_id").isNotNull())
+    keyed = cards.withColumn("job_id", job_id(source, "url")).where(F.col("job_id").isNotNull() & F.col("run_id").isNotNull())
     rest = [c for c in keyed.columns if c not in ("run_id", "job_id")]
     kept = keyed.groupBy("run_id", "job_id").agg(
         F.min_by(F.struct(*rest), F.struct("capture_id", "position")).alias("c")
     ).select("run_id", "job_id", "c.*")
     fields = [c for c in details.columns if c in _TYPES]
     pages = details.select(
-        "run_id", job_id("request_url").alias("job_id"), F.col("capture_id").alias("detail_capture_id"), *fields
+        "run_id", job_id(source, "request_url").alias("job_id"), F.col("capture_id").alias("detail_capture_id"), *fields
     )
     joined = kept.drop(*fields).join(pages, ["run_id", "job_id"])
     missing = {n: F.lit(None).cast(t) for n, t in _TYPES.items() if n not in joined.columns}

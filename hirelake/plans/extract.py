@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.functions import enrich as E
+from hirelake.operators import coverage as CO
 from hirelake.operators import extract as X
-from hirelake.session import cut_lineage
+from hirelake.session import cut_lineage, new_run_dir, written
 from hirelake.sources.captures import read_captures
 from hirelake.sources.tables import read_table, table_path
 
@@ -144,6 +145,21 @@ def explode_cards(spark: SparkSession, root: str) -> DataFrame:
     return li.unionByName(ind).unionByName(gd)
 
 
+def recrawl_missing_details(spark: SparkSession, root: str) -> DataFrame:
+    """Jobs that search pages showed but whose own page was never captured usably,
+    for the next crawl to fetch."""
+    caps = _captures(spark, root)
+    missing = CO.missing_details(CO.job_sightings(caps), CO.detail_attempts(caps))
+    return written(missing, f"{new_run_dir(spark, 'recrawl_missing_details')}/jobs")
+
+
+def search_yield(spark: SparkSession, root: str) -> DataFrame:
+    """What every search brought, and what only it brought, for tuning the
+    configured terms and locations."""
+    caps = _captures(spark, root)
+    return CO.search_yield(caps, CO.job_sightings(caps))
+
+
 # A site described only by a profile (here the markup of one of the captured
 # job boards): cards, detail fields, whether details are followed, id pattern.
 CUSTOM_SITE = {

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from hirelake.functions import enrich as E
 from hirelake.operators import dedup as D
+from hirelake.operators import history as H
 from hirelake.operators import pipeline as P
 from hirelake.operators import validate as V
 from hirelake.session import new_run_dir, written
@@ -163,6 +164,24 @@ def refresh_listings_from_log(spark: SparkSession, root: str) -> DataFrame:
     return P.collapse_batch(accepted_listings(spark, root, with_duplicates=True))
 
 
+def listing_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each posting in the item log, where the stored listing
+    keeps only the latest."""
+    versions = H.posting_versions(tagged_items(spark, root).where("valid"))
+    return written(versions, f"{new_run_dir(spark, 'listing_history')}/versions")
+
+
+def accepted_items(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted job_items rows with what their texts say about skills and pay."""
+    return P.valid_enriched(_items(spark, root)).select("seq", "dedup_hash", "scraped_at", "skills", "salary_normalized")
+
+
+def skill_market_report(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly demand and typical yearly pay of each skill."""
+    out = new_run_dir(spark, "skill_market_report")
+    return written(H.skill_demand(written(accepted_items(spark, root), f"{out}/items")), f"{out}/report")
+
+
 def update_seen_state(spark: SparkSession, root: str) -> DataFrame:
     """Next dedup state, written as a new seen_hashes version."""
     state = P.update_seen_state(read_table(spark, root, "seen_hashes"), read_table(spark, root, "listings"))

@@ -87,6 +87,13 @@ def export_search_csv(spark: SparkSession, root: str, source: str | None = None,
     return EX.read_csv_export(spark, path)
 
 
+def export_new_listings(spark: SparkSession, root: str, source: str | None = None, as_of: dt.datetime = S.DEFAULT_AS_OF,
+                        location: str | None = None) -> DataFrame:
+    """Export the active listings not exported before as CSV and mark them.  A later
+    call with the same ``location`` goes on from the marks of the last one."""
+    return EX.export_new(_listings(spark, root), location or new_run_dir(spark, "export_new_listings"), as_of, source)
+
+
 def table_io(spark: SparkSession, root: str) -> DataFrame:
     """Store listings (by source), runs and events (by date) and read the
     listings back."""

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _partitions(spark: SparkSession, path: str, name: str) -> list[int]:
+def finished_parts(spark: SparkSession, path: str, name: str) -> list[int]:
     """The numbers ``N`` of the folders ``path/name=N`` that were written whole."""
     jvm = spark.sparkContext._jvm
     pattern = jvm.org.apache.hadoop.fs.Path(f"{path}/{name}=*/_SUCCESS")
@@ -29,7 +29,7 @@ def _partitions(spark: SparkSession, path: str, name: str) -> list[int]:
 
 def start(rows: DataFrame, path: str) -> None:
     """Store the table as it was before the first batch, unless that is done."""
-    if not _partitions(rows.sparkSession, f"{path}/base", "through"):
+    if not finished_parts(rows.sparkSession, f"{path}/base", "through"):
         rows.write.mode("overwrite").parquet(f"{path}/base/through=-1")
 
 
@@ -40,13 +40,13 @@ def write_changes(rows: DataFrame, keys: DataFrame, path: str, batch_id: int) ->
 
 
 def _since(spark: SparkSession, path: str, through: int, last: int | None) -> list[int]:
-    batches = _partitions(spark, f"{path}/changes", "batch_id")
+    batches = finished_parts(spark, f"{path}/changes", "batch_id")
     return [b for b in batches if b > through and (last is None or b <= last)]
 
 
 def read_merged(spark: SparkSession, path: str, last: int | None = None) -> DataFrame:
     """The table after batch ``last``, or after the last batch written."""
-    bases = _partitions(spark, f"{path}/base", "through")
+    bases = finished_parts(spark, f"{path}/base", "through")
     return _merged(spark, path, max(b for b in bases if last is None or b <= last), last)
 
 
@@ -71,7 +71,7 @@ def _merged(spark: SparkSession, path: str, through: int, last: int | None) -> D
 def compact(spark: SparkSession, path: str, batch_id: int, share: float = 0.5) -> bool:
     """After batch ``batch_id``: write a new base if the changes since the last one
     have more rows than ``share`` of it.  Row counts come from the file footers."""
-    through = max(b for b in _partitions(spark, f"{path}/base", "through") if b < batch_id)
+    through = max(b for b in finished_parts(spark, f"{path}/base", "through") if b < batch_id)
     changed = sum(
         spark.read.parquet(f"{path}/changes/batch_id={b}").count() for b in _since(spark, path, through, batch_id)
     )
