@@ -23,7 +23,7 @@ from hirelake.llm.storage import map_batches, slices
 ORDER = 4
 DISCOUNT = 0.75
 SAMPLE_ROWS = 400
-REJECT_FACTOR = 2.5
+REJECT_FACTOR = 1.5
 UNKNOWN = "und"
 START, END = "\x02", "\x03"
 LETTER = regex.compile(r"\p{L}")
@@ -151,8 +151,24 @@ def _calibrate(models: LanguageModels, held: list[tuple[str, str]]) -> None:
             return float(np.mean(np.log(np.exp(s).sum(axis=1)) - s[np.arange(len(r)), r]))
 
         models.sharpness = min((0.5 * 2**k for k in range(8)), key=loss)
-    # Far above the worst held-back text of a language, a text isn't in that language.
-    models.limits = np.array([REJECT_FACTOR * max(own[x], default=-models.log_base) for x in models.languages])
+    models.limits = np.array([
+        rejection_limit(own[x], [e[i] for e, r in zip(entropies, right) if r != i], -models.log_base)
+        for i, x in enumerate(models.languages)
+    ])
+
+
+def rejection_limit(own: list[float], others: list[float], uniform: float) -> float:
+    """The cross-entropy above which a text isn't in a language.
+
+    It lies between nearly all held-back texts of the language and nearly all of
+    the other languages, nearer to the latter so that odd genuine texts stay.
+    Where these overlap or are missing, only a text that fits much worse than the
+    language's own goes."""
+    if not own:
+        return uniform
+    high = float(np.quantile(own, 0.99))
+    low = float(np.quantile(others, 0.05)) if others else 0.0
+    return high + 0.7 * (low - high) if low > high else REJECT_FACTOR * high
 
 
 class WordScores(dict):
@@ -274,7 +290,7 @@ def predict_language(df: DataFrame, models: LanguageModels, id_column: str = "do
     ``lang_pred`` is ``und`` and the score 0 if the text is null or has no letter.
     ``score`` is the chosen language's share of the likelihood per character,
     with a sharpness set on held-back texts.  ``rejected`` marks ``und`` and texts
-    that fit their best language far worse than any held-back text.  Whole texts
+    that fit their best language as badly as texts of other languages do.  Whole texts
     are read; repeated rows keep a row each; other columns are not read."""
     rows = df.select(F.col(id_column).alias("doc_id"), F.col(text).alias("text"))
     judge = identify(rows, models)

@@ -13,12 +13,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.llm.storage import map_batches, slices
 
-WORD_BUCKETS = 1 << 14
+WORD_BUCKETS = 1 << 16
 RANK = 8
 SAMPLE_ROWS = 6000
 UPPER = bytes(range(65, 91))
@@ -32,8 +33,7 @@ class WordBuckets(dict):
     """The hashed input of each word, kept for words that come up again."""
 
     def __missing__(self, word: bytes) -> int:
-        bucket = int.from_bytes(word[:3], "little") * 31 + int.from_bytes(word[-3:], "little") * 17 + len(word)
-        bucket = (bucket * 0x9E3779B1 >> 7) % WORD_BUCKETS
+        bucket = xxhash.xxh32_intdigest(word) % WORD_BUCKETS
         if len(self) < 300_000:
             self[word] = bucket
         return bucket

@@ -27,6 +27,7 @@ HIDDEN = 16
 CLASSES, CLASS_WORDS = 32, 32
 ENDINGS = 32
 WINDOW, LANES = 32, 512
+SLICE_ROWS, SLICE_BYTES = 10_000, 32 << 20  # so many texts that the longest don't run on alone
 BLOCK = 1024  # tokens whose class scores fit a core's cache
 KNOWN_WORDS = 150_000
 FIRST_ROWS = 1500
@@ -182,33 +183,44 @@ class Words(dict):
             self.symbols, self.hashes = self.symbols[: self.known], self.hashes[: self.known]
 
 
-def lanes(texts: list[np.ndarray], stop: int, number: int = LANES) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Lay symbol sequences end to end in lanes of near equal length, the
-    longest lane first.  Returns what each step reads (the symbol before), what
-    it predicts (-1 past the end), whether a text goes on, and the text's number."""
-    number = max(1, min(number, len(texts)))
-    heap, held = [(0, i) for i in range(number)], [[] for _ in range(number)]
-    for i in sorted(range(len(texts)), key=lambda i: -len(texts[i])):
-        load, lane = heap[0]
-        held[lane].append(i)
-        heapq.heapreplace(heap, (load + len(texts[i]) + 1, lane))
-    held = [held[lane] for _, lane in sorted(heap, reverse=True)]
-    steps = max(heap)[0]
-    before = np.full((steps, number), stop, dtype=np.int32)
-    target = np.full((steps, number), -1, dtype=np.int32)
-    goes_on = np.zeros((steps, number), dtype=np.float32)
-    owner = np.zeros((steps, number), dtype=np.int32)
-    for lane, inside in enumerate(held):
-        at = 0
-        for i in inside:
-            end = at + len(texts[i])
-            target[at:end, lane] = texts[i]
-            before[at + 1 : end + 1, lane] = texts[i]
-            target[end, lane] = stop
-            goes_on[at + 1 : end + 1, lane] = 1
-            owner[at : end + 1, lane] = i
-            at = end + 1
-    return before, target, goes_on, owner
+class Lanes:
+    """Symbol sequences laid end to end in lanes of near equal length, the longest
+    lane first, and read a window at a time.
+
+    Memory follows the number of symbols, not the longest sequence."""
+
+    def __init__(self, texts: list[np.ndarray], stop: int, number: int = LANES):
+        number, self.stop = max(1, min(number, len(texts))), stop
+        heap, held = [(0, i) for i in range(number)], [[] for _ in range(number)]
+        for i in sorted(range(len(texts)), key=lambda i: -len(texts[i])):
+            load, lane = heap[0]
+            held[lane].append(i)
+            heapq.heapreplace(heap, (load + len(texts[i]) + 1, lane))
+        heap.sort(reverse=True)
+        order = [i for _, lane in heap for i in held[lane]]
+        sizes = np.array([len(texts[i]) + 1 for i in order], dtype=np.int64)
+        ends = np.cumsum(sizes)
+        self.lengths = np.array([load for load, _ in heap], dtype=np.int64)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.symbols = np.full(ends[-1] if order else 0, stop, dtype=np.int32)
+        for i, size, end in zip(order, sizes.tolist(), ends.tolist()):
+            self.symbols[end - size : end - 1] = texts[i]
+        self.first = np.zeros(len(self.symbols), dtype=bool)
+        self.first[ends - sizes] = True
+        self.owner = np.repeat(np.array(order, dtype=np.int32), sizes)
+
+    def windows(self, size: int = WINDOW):
+        """For each window: what each step reads (the symbol before), what it
+        predicts (-1 past the end), whether a text goes on, and the text's number.
+        Lanes that have ended drop out."""
+        for start in range(0, int(self.lengths[0]), size):
+            live = int((self.lengths > start).sum())
+            step = np.arange(start, min(start + size, int(self.lengths[0])))[:, None]
+            inside = step < self.lengths[:live]
+            at = np.where(inside, self.starts[:live] + step, 0)
+            goes_on = inside & ~self.first[at]
+            before = np.where(goes_on, self.symbols[at - 1], self.stop)
+            yield before, np.where(inside, self.symbols[at], -1), goes_on.astype(np.float32), self.owner[at]
 
 
 def run_states(w: dict[str, np.ndarray], before: np.ndarray, goes_on: np.ndarray, state: np.ndarray):
@@ -340,16 +352,14 @@ def learn(model: LanguageModel, batches, rate: float) -> tuple[dict[str, np.ndar
     squares = {k: np.full_like(v, 1e-6) for k, v in w.items()}
     words, tokens = Words(model), 0
     stop = int(words.symbols[words[STOP]]) if words.known else CLASSES * CLASS_WORDS
-    for batch in slices(batches, 2000):
+    for batch in slices(batches, SLICE_ROWS, SLICE_BYTES):
         numbers = [words.numbers(t.as_py()) for t in batch.column(0).cast(pa.binary())]
         words.settle()
-        before, target, goes_on, _ = lanes([words.symbols[n] for n in numbers], stop)
-        tokens += int((target >= 0).sum())
-        state = np.zeros((HIDDEN, before.shape[1]), dtype=np.float32)
-        for t in range(0, len(before), WINDOW):
-            live = int((target[t] >= 0).sum())
-            part = slice(t, t + WINDOW), slice(0, live)
-            state = learn_window(w, squares, before[part], target[part], goes_on[part], state[:, :live], rate)
+        laid = Lanes([words.symbols[n] for n in numbers], stop)
+        tokens += len(laid.symbols)
+        state = np.zeros((HIDDEN, len(laid.lengths)), dtype=np.float32)
+        for before, target, goes_on, _ in laid.windows():
+            state = learn_window(w, squares, before, target, goes_on, state[:, : before.shape[1]], rate)
         words.forget()
     return w, tokens
 
@@ -416,23 +426,21 @@ def score_batches(model: LanguageModel, batches):
     end_count = int(model.counts[words[STOP]]) if words.known else 0
     own = CLASSES * CLASS_WORDS
     shares = np.log10(model.ending_tokens + model.ending_types + 1.0)
-    for batch in slices(batches, 2000):
+    for batch in slices(batches, SLICE_ROWS, SLICE_BYTES):
         numbers = [words.numbers(t.as_py()) for t in batch.column(1).cast(pa.binary())]
         words.settle()
         logs = np.zeros(len(words.symbols))
         logs[: words.known] = np.log10(model.counts + 1.0)
         inner = np.where(words.symbols >= own, logs - shares[np.maximum(words.symbols - own, 0)], 0.0)
-        before, target, goes_on, owner = lanes([words.symbols[n] for n in numbers], stop)
+        laid = Lanes([words.symbols[n] for n in numbers], stop)
         scores = np.zeros(len(numbers))
-        state = np.zeros((HIDDEN, before.shape[1]), dtype=np.float32)
-        for t in range(0, len(before), WINDOW):
-            live = int((target[t] >= 0).sum())
-            part = slice(t, t + WINDOW), slice(0, live)
-            states = run_states(model.weights, before[part], goes_on[part], state[:, :live])[0]
+        state = np.zeros((HIDDEN, len(laid.lengths)), dtype=np.float32)
+        for before, target, goes_on, owner in laid.windows():
+            states = run_states(model.weights, before, goes_on, state[:, : before.shape[1]])[0]
             state = states[-1]
-            valid = target[part] >= 0
-            found, _ = predict(model.weights, states.transpose(0, 2, 1)[valid], target[part][valid])
-            scores += np.bincount(owner[part][valid], found.astype(np.float64), len(numbers))
+            valid = target >= 0
+            found, _ = predict(model.weights, states.transpose(0, 2, 1)[valid], target[valid])
+            scores += np.bincount(owner[valid], found.astype(np.float64), len(numbers))
         scores /= math.log(10)
         scores += [inner[n].sum() for n in numbers]
         tokens = np.array([len(n) + 1 for n in numbers])
