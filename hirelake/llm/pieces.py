@@ -5,12 +5,14 @@ No piece crosses them, so each distinct word is encoded once.  Sorted, they are
 paths of a trie in depth-first order, and a word keeps the forward scores of the
 prefix that it shares with the word before.
 
-For models of merges, two pieces may follow each other only if merging their signs
-gives these two pieces again.  Then one path is left to every place: the very
-encoding that merging the whole word gives."""
+To every place leads the path with the best sum of piece scores.  In a unigram model
+any pieces may follow each other.  In a model of merges, two may do so only if merging
+their signs gives these two pieces again, which rules out all paths that merging the
+whole word would not take."""
 
 from __future__ import annotations
 
+import math
 import re
 from array import array
 from functools import lru_cache
@@ -27,6 +29,7 @@ from hirelake.llm.storage import map_batches, slices
 MARK = "▁"
 PAIR = 1 << 24  # piece numbers are below
 NOTHING = PAIR - 1  # stands before the first piece
+UNKNOWN_COST = 10.0  # by which a sign outside the vocabulary scores below the worst piece
 MARKED_WORD = re.compile(f"{MARK}*[^{MARK}\n]+|{MARK}+|\n")
 
 
@@ -44,6 +47,9 @@ class PieceEncoder(dict):
         self.ids = {self.pieces[i]: i for i in plain}
         self.by_id = [vocabulary.get_score(i) for i in number]
         self.scores = {self.pieces[i]: self.by_id[i] for i in plain}
+        # Merges are scored by their rank, a whole number; the pieces of a unigram model by log probability.
+        self.merges = all(score == int(score) for score in self.scores.values())
+        self.unknown = min(self.scores.values(), default=0.0) - UNKNOWN_COST
         # Pieces read from their last sign: a node maps a sign to the next node, "" to the piece's id.
         self.endings: dict = {}
         for piece, i in self.ids.items():
@@ -86,6 +92,7 @@ class PieceEncoder(dict):
     def learn(self, words: set[str]) -> None:
         """Encode distinct marked words in sorted order."""
         last, endings, follows, scores, size = "", self.endings, self.follows, self.by_id, len(self.pieces)
+        free, outside = not self.merges, -math.inf
         # By place in the word: the score of the best path there and its last piece.
         score, piece = [0.0], [NOTHING]
         for word in sorted(words):
@@ -101,16 +108,19 @@ class PieceEncoder(dict):
                     if "" in node:
                         found.append(start)
                         found.append(node[""])
-                while found:  # longest first
+                sign = word[end - 1]
+                best, last_piece = outside, size + ord(sign)
+                if free and sign not in self.ids:
+                    best = score[end - 1] + self.unknown
+                while found:  # longest first, which wins a tie
                     i, start = found.pop(), found.pop()
-                    pair = piece[start] * PAIR + i
-                    if follows[pair] if pair in follows else self.may_follow(piece[start], i):
-                        score.append(score[start] + scores[i])
-                        piece.append(i)
-                        break  # no other path leads here
-                else:
-                    score.append(score[end - 1])
-                    piece.append(size + ord(word[end - 1]))
+                    reached = score[start] + scores[i]
+                    if reached > best:
+                        pair = piece[start] * PAIR + i
+                        if free or (follows[pair] if pair in follows else self.may_follow(piece[start], i)):
+                            best, last_piece = reached, i
+                score.append(score[end - 1] + self.unknown if last_piece >= size else best)
+                piece.append(last_piece)
             last = word
             ids: list[int] = []
             end = len(word)

@@ -111,6 +111,26 @@ def test_pieces_equal_the_library_and_decode(spark, tokenizer_dir):
     assert Counter((r.doc_id, r.text) for r in decoded.collect()) == Counter((i, t or "") for i, t in rows)
 
 
+def test_scores_choose_between_the_paths_of_a_unigram_model(tokenizer_dir):
+    """Made-up log probabilities for the pieces, against all ways to cut a word."""
+    encoder = pieces.PieceEncoder(f"{tokenizer_dir}/piece_bpe_32k.model")
+    assert encoder.merges
+    rng = random.Random(6)
+    encoder.merges, encoder.by_id = False, [-rng.uniform(4, 12) for _ in encoder.by_id]
+
+    def best(word):
+        found = [(0.0, [])]
+        for end in range(1, len(word) + 1):
+            ways = [(found[i][0] + encoder.by_id[encoder.ids[word[i:end]]], [*found[i][1], encoder.ids[word[i:end]]])
+                    for i in range(end) if word[i:end] in encoder.ids]
+            found.append(max(ways))
+        return found[-1][1]
+
+    words = ["internationally", "interned", "intern", "there", "therein", "unhappiness"]
+    for word, ids in zip(words, encoder.encode(words)):
+        assert np.frombuffer(ids, "<i4").tolist() == best(f"▁{word}")
+
+
 def test_character_models_are_distributions():
     rng = random.Random(6)
     texts = [" ".join("".join(rng.choices("ab", weights, k=rng.randint(1, 5))) for _ in range(400)) for weights in ((3, 1), (1, 2))]
