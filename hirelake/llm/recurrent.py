@@ -26,7 +26,7 @@ from hirelake.llm.storage import map_batches, slices, stored
 HIDDEN = 16
 CLASSES, CLASS_WORDS = 32, 32
 ENDINGS = 32
-WINDOW, LANES = 32, 512
+WINDOW, LANES = 32, 256  # a window of all lanes fits a core's share of the cache
 SLICE_ROWS, SLICE_BYTES = 10_000, 32 << 20  # so many texts that the longest don't run on alone
 BLOCK = 1024  # tokens whose class scores fit a core's cache
 KNOWN_WORDS = 150_000
@@ -40,9 +40,19 @@ def word_key(word: bytes) -> bytes:
     return word if len(word) <= LONG_WORD else b"\x00" + xxhash.xxh128_digest(word)
 
 
+class Endings(dict):
+    """The class of each pair of last bytes, kept for the next word that has them."""
+
+    def __missing__(self, tail: bytes) -> int:
+        self[tail] = found = (sum(tail[:1]) * 7 + sum(tail[1:]) * 31) % ENDINGS
+        return found
+
+
+_endings = Endings()
+
+
 def ending_class(word: bytes) -> int:
-    tail = word.rstrip(b".,;:!?*#%$&|()\"'")[-2:]
-    return (sum(tail[:1]) * 7 + sum(tail[1:]) * 31) % ENDINGS
+    return _endings[word.rstrip(b".,;:!?*#%$&|()\"'")[-2:]]
 
 
 def count_words(df: DataFrame, text: str = "text") -> DataFrame:
@@ -88,6 +98,7 @@ class LanguageModel:
     ending_tokens: np.ndarray
     ending_types: np.ndarray
     weights: dict[str, np.ndarray] = field(default_factory=dict)
+    symbols: np.ndarray | None = None  # what the network reads for each of ``words``
 
     @property
     def own(self) -> int:
@@ -95,6 +106,8 @@ class LanguageModel:
 
     def start(self) -> None:
         """Weights under which words have their corpus frequencies."""
+        endings = np.array([ending_class(w) for w in self.words[self.own :]], dtype=np.int32)
+        self.symbols = np.concatenate((np.arange(self.own, dtype=np.int32), endings + np.int32(CLASSES * CLASS_WORDS)))
         rng = np.random.default_rng(2)
         inner = np.zeros(CLASSES * CLASS_WORDS)
         inner[: self.own] = self.counts[: self.own]
@@ -152,9 +165,7 @@ class Words(dict):
     def __init__(self, model: LanguageModel):
         super().__init__(zip(model.words, range(len(model.words))))
         self.known, self.others = len(model.words), []
-        places = np.arange(self.known)
-        endings = np.array([ending_class(w) for w in model.words[model.own :]], dtype=np.int64)
-        self.symbols = np.concatenate((places[: model.own], endings + CLASSES * CLASS_WORDS)).astype(np.int32)
+        self.symbols = model.symbols
         self.hashes = np.zeros(self.known, dtype=np.int64)
 
     def __missing__(self, word: bytes) -> int:
