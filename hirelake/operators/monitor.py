@@ -357,20 +357,71 @@ def error_rate_alerts(rates: DataFrame, threshold: float = 0.1, hold_seconds: in
     )
 
 
-def downtime_alerts(events: DataFrame, hold_seconds: int = 60) -> DataFrame:
-    """Critical alerts for runs of consecutive down probes spanning at least
-    the hold time.  Probes are liveness samples, bounded by time and spider
-    count rather than by crawl volume, so they are windowed per spider."""
+def down_streaks(events: DataFrame, hold_seconds: int = 60) -> DataFrame:
+    """Runs of consecutive down probes spanning at least the hold time, and whether
+    a probe that found the spider up has ``ended`` them.  Probes are liveness samples,
+    bounded by time and spider count rather than by crawl volume, so they are
+    windowed per spider."""
     probes = distinct_events(events).where(F.col("kind") == "probe").select("spider", "ts", "event_id", "value")
-    w = Window.partitionBy("spider").orderBy("ts", "event_id")
+    spider = Window.partitionBy("spider")
+    before = spider.orderBy("ts", "event_id").rowsBetween(Window.unboundedPreceding, 0)
     down = F.col("value") == 0
-    probes = probes.withColumn("ups", F.sum(F.when(down, 0).otherwise(1)).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    streaks = probes.where(down).groupBy("spider", "ups").agg(
+    probes = probes.withColumn("ups", F.sum(F.when(down, 0).otherwise(1)).over(before))
+    probes = probes.withColumn("ended", F.col("ups") < F.max("ups").over(spider))
+    streaks = probes.where(down).groupBy("spider", "ups", "ended").agg(
         F.min("ts").alias("first_down"), F.max("ts").alias("last_down"), F.count(F.lit(1)).alias("probes")
     )
     long_enough = (F.unix_micros("last_down") - F.unix_micros("first_down")) >= F.lit(hold_seconds * 1_000_000)
     return streaks.where(long_enough).select(
         "spider", "first_down", "last_down",
         (F.col("first_down") + F.make_dt_interval(secs=F.lit(hold_seconds))).alias("started_at"),
-        "probes", F.lit("critical").alias("severity"),
+        "probes", F.lit("critical").alias("severity"), "ended",
     )
+
+
+def downtime_alerts(events: DataFrame, hold_seconds: int = 60) -> DataFrame:
+    """Critical alerts for runs of consecutive down probes spanning at least the hold time."""
+    return down_streaks(events, hold_seconds).drop("ended")
+
+
+ERROR_RATE_MESSAGE = "High scraping error rate detected"
+DOWNTIME_MESSAGE = "Scraper instance is down"
+
+
+def current_alerts(events: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Error-rate and downtime alerts as known at ``as_of``, in the columns of stored
+    alerts (with ``label`` for the error type), and whether their cause has ended."""
+    known = events.where(F.col("ts") < F.lit(as_of))
+    rates = event_rates(known).where(F.col("window_end") <= F.lit(as_of))
+    errors = error_rate_alerts(rates).select(
+        F.col("spider").alias("spider_name"), "severity", F.lit(ERROR_RATE_MESSAGE).alias("message"), "label",
+        (F.col("last_at") < F.lit(as_of)).alias("resolved"), F.col("started_at").alias("created_at"),
+    )
+    down = down_streaks(known).select(
+        F.col("spider").alias("spider_name"), "severity", F.lit(DOWNTIME_MESSAGE).alias("message"),
+        F.lit(None).cast("string").alias("label"), F.col("ended").alias("resolved"), F.col("started_at").alias("created_at"),
+    )
+    return errors.unionByName(down)
+
+
+def track_alerts(stored: DataFrame, alerts: DataFrame) -> DataFrame:
+    """The next table of alerts: stored rows, resolved or reopened as ``alerts`` say,
+    and each alert not stored yet under a new id.
+
+    An alert is stored already if spider, message, start and error type are equal.
+    Stored rows that match no alert stay as they are."""
+    label = F.get_json_object("metadata", "$.label")
+    same = ["spider_name", "message", "created_at", "label"]
+    old, new = stored.withColumn("label", label).alias("old"), alerts.alias("new")
+    equal = F.lit(True)
+    for c in same:
+        equal = equal & F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}"))
+    kept = old.join(new, equal, "left").select(
+        *[F.coalesce("new.resolved", "old.resolved").alias(c) if c == "resolved" else F.col(f"old.{c}") for c in stored.columns]
+    )
+    highest = stored.agg(F.max("id")).first()[0] or 0
+    added = new.join(old, equal, "left_anti").withColumns({
+        "id": F.monotonically_increasing_id() + F.lit(highest + 1),
+        "metadata": F.to_json(F.struct("label"), {"ignoreNullFields": "false"}),
+    })
+    return kept.unionByName(added.select(*stored.columns))

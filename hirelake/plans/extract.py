@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.functions import enrich as E
 from hirelake.operators import coverage as CO
 from hirelake.operators import extract as X
+from hirelake.operators import upkeep as U
+from hirelake.operators.monitor import DEFAULT_AS_OF
 from hirelake.session import cut_lineage, new_run_dir, written
 from hirelake.sources.captures import read_captures
-from hirelake.sources.tables import read_table, table_path
+from hirelake.sources.tables import load_written, read_table, table_path, write_table
 
 
 def _captures(spark: SparkSession, root: str) -> DataFrame:
@@ -160,6 +164,13 @@ def search_yield(spark: SparkSession, root: str) -> DataFrame:
     return CO.search_yield(caps, CO.job_sightings(caps))
 
 
+def close_dead_listings(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The next listings table, each listing active or not by the newest sign of its posting."""
+    caps = _captures(spark, root)
+    checked = U.close_dead(read_table(spark, root, "listings"), CO.detail_attempts(caps), U.posting_ends(caps), as_of)
+    return load_written(spark, write_table(checked, new_run_dir(spark, "close_dead_listings"), "listings"), "listings")
+
+
 # A site described only by a profile (here the markup of one of the captured
 # job boards): cards, detail fields, whether details are followed, id pattern.
 CUSTOM_SITE = {

@@ -14,9 +14,11 @@ from hirelake.functions import enrich as E
 from hirelake.operators import dedup as D
 from hirelake.operators import history as H
 from hirelake.operators import pipeline as P
+from hirelake.operators import upkeep as U
 from hirelake.operators import validate as V
+from hirelake.schemas import LISTING_COLUMNS
 from hirelake.session import new_run_dir, written
-from hirelake.sources.tables import read_table
+from hirelake.sources.tables import load_written, read_table, write_table
 
 
 def _items(spark: SparkSession, root: str) -> DataFrame:
@@ -190,6 +192,29 @@ def update_seen_state(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/seen_hashes")
 
 
+def refresh_derived_columns(spark: SparkSession, root: str) -> DataFrame:
+    """The next listings table, with skills, place and pay read again from current texts."""
+    refreshed = U.refresh_derived(read_table(spark, root, "listings"))
+    return load_written(spark, write_table(refreshed, new_run_dir(spark, "refresh_derived_columns"), "listings"), "listings")
+
+
+LOST_COLUMNS = [
+    "dedup_hash", "seen_at", "restored", "source", "external_id", "title", "company", "location", "url", "scraped_at", "created_at",
+]
+
+
+def restore_lost_listings(spark: SparkSession, root: str) -> DataFrame:
+    """Postings marked as seen but never stored, which deduplication would block for good.
+
+    Those still in the item log join the next listings table.  The others leave the
+    next seen_hashes table, so that a later crawl can store them."""
+    listings, seen = read_table(spark, root, "listings"), read_table(spark, root, "seen_hashes")
+    out = new_run_dir(spark, "restore_lost_listings")
+    lost = written(U.lost_postings(seen, listings, accepted_listings(spark, root, with_duplicates=True)), f"{out}/lost")
+    write_table(listings.unionByName(lost.where("restored").select(*LISTING_COLUMNS)), out, "listings")
+    write_table(seen.join(lost.where("not restored"), "dedup_hash", "left_anti").select(*seen.columns), out, "seen_hashes")
+    return lost.select(*LOST_COLUMNS)
+
 
 # DuckDB statements of some of the jobs above, over the stored tables
 # registered as views under their names; tests compare the jobs with them.

@@ -9,9 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 from hirelake.operators import monitor as M
-from hirelake.session import new_run_dir
+from hirelake.operators import schedule as S
+from hirelake.session import new_run_dir, written
 from hirelake.sources.tables import load_written, read_table, write_table
 
+SCHEDULE_SINCE = dt.datetime(2024, 4, 1, tzinfo=dt.timezone.utc)
+
 
 def _events(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "crawl_events")
@@ -101,7 +104,24 @@ def downtime_alerts(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/alerts")
 
 
+def track_alerts(spark: SparkSession, root: str, as_of: dt.datetime = M.DEFAULT_AS_OF) -> DataFrame:
+    """The next crawl_alerts table: new alerts are added once, and those whose cause
+    has ended are resolved."""
+    alerts = written(M.current_alerts(_events(spark, root), as_of), f"{new_run_dir(spark, 'track_alerts')}/current")
+    merged = M.track_alerts(read_table(spark, root, "crawl_alerts"), alerts)
+    return load_written(spark, write_table(merged, new_run_dir(spark, "track_alerts"), "crawl_alerts"), "crawl_alerts")
+
+
+def missed_crawls(spark: SparkSession, root: str, since: dt.datetime = SCHEDULE_SINCE,
+                  as_of: dt.datetime = M.DEFAULT_AS_OF) -> DataFrame:
+    """Scheduled crawls that never started, began late or failed."""
+    return S.missed_crawls(read_table(spark, root, "spider_configs"), read_table(spark, root, "crawl_runs"), since, as_of)
+
 
+def blocking_by_pace(spark: SparkSession, root: str) -> DataFrame:
+    """How often sites block each spider at each request pace, for choosing download
+    delays and concurrency."""
+    return S.blocking_by_pace(_events(spark, root))
 
 
 # DuckDB statements of some of the jobs above, over the stored tables

@@ -7,9 +7,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-
+from pyspark.sql import functions as F
 
 from hirelake.operators import merge as MG
+from hirelake.operators import ranking as R
 from hirelake.operators import search as S
 from hirelake.operators import textindex as TI
 from hirelake.session import new_run_dir
@@ -57,6 +58,15 @@ def facet_counts(spark: SparkSession, root: str, criteria: S.Criteria | None = N
     )
 
 
+def rank_listings(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
+    """The ``k`` active listings that match each configured search term best."""
+    active = _listings(spark, root).where("is_active is null or is_active")
+    text = F.concat(F.coalesce("title", F.lit("")), F.lit(" "), F.coalesce("description", F.lit("")))
+    terms = read_table(spark, root, "spider_configs").select(F.explode("search_queries").alias("term"))
+    words = R.query_words(terms)
+    return R.rank_by_relevance(active.select("dedup_hash", text.alias("text")), words, k, new_run_dir(spark, "rank_listings"))
+
+
 def cross_posted_jobs(spark: SparkSession, root: str) -> DataFrame:
     """Openings advertised on more than one site, with the listings they link."""
     return S.cross_posted_jobs(_listings(spark, root))
