@@ -22,6 +22,8 @@ TREES = 10
 LEAF_ROWS = 64
 SAMPLE_ROWS = 20_000
 PROBES = 280
+# A task compares at most about this many filed vectors with as many queries.
+GROUP_ROWS = 20_000
 
 
 @dataclass
@@ -93,7 +95,7 @@ def open_leaves(forest: list[Tree], query: np.ndarray, probes: int) -> list[tupl
 
 def nearest(
     df: DataFrame, is_query: Column, k: int = 5, id_column: str = "vec_id", vector: str = "embedding",
-    trees: int = TREES, probes: int = PROBES, sample_rows: int = SAMPLE_ROWS,
+    trees: int = TREES, probes: int = PROBES, sample_rows: int = SAMPLE_ROWS, group_rows: int = GROUP_ROWS,
 ) -> DataFrame:
     """``query_id, rank, vec_id, score`` for the rows of ``df`` where ``is_query``
     holds: their ``k`` nearest found by cosine among all rows but their own, ties
@@ -102,7 +104,10 @@ def nearest(
     Vectors that are null, empty, zero or not finite take no part.  Equal vectors
     are filed once, so repeated ones fill no leaf; of each, the ``k + 1`` smallest
     ids can be returned.  A repeated id counts as one row for each of its vectors.
-    Vectors of other lengths are compared as if filled up with zeros."""
+    Vectors of other lengths are compared as if filled up with zeros.
+
+    Leaves grow with the table.  One with more than ``group_rows`` vectors, or asked
+    by as many queries, is cut by hash, and every query meets every cut."""
     rows = df.where(usable(vector) & F.exists(vector, lambda x: x != 0) & F.col(id_column).isNotNull()).select(
         F.col(id_column).cast("long").alias("vec_id"), F.col(vector).alias("vector"), is_query.alias("asks")
     )
@@ -126,19 +131,22 @@ def nearest(
         values = matrix(column, width)
         return values / np.linalg.norm(values, axis=1, keepdims=True)
 
+    def with_leaves(batch, leaves):
+        lengths = np.cumsum([0, *map(len, leaves)])
+        lists = pa.LargeListArray.from_arrays(lengths, pa.array(np.concatenate(leaves), pa.int64())).cast(pa.list_(pa.int64()))
+        return pa.RecordBatch.from_arrays([*batch.columns, lists], names=["vec_id", "vector", "leaves"])
+
     def file(batches):
         for batch in batches:
             values = unit(batch.column(1))
-            for t, tree in enumerate(forest.value):
-                leaf = pa.array(tree.leaf_of(values) * trees + t)
-                yield pa.RecordBatch.from_arrays([leaf, *batch.columns], names=["leaf", "vec_id", "vector"])
+            if len(values):
+                yield with_leaves(batch, np.stack([tree.leaf_of(values) * trees + t for t, tree in enumerate(forest.value)], axis=1))
 
     def ask(batches):
         for batch in batches:
-            opened = [open_leaves(forest.value, q, probes) for q in unit(batch.column(1))]
-            owner = pa.array(np.repeat(np.arange(len(opened)), [len(x) for x in opened]))
-            leaf = pa.array([leaf * trees + t for x in opened for t, leaf in x], pa.int64())
-            yield pa.RecordBatch.from_arrays([leaf, *(c.take(owner) for c in batch.columns)], names=["leaf", "vec_id", "vector"])
+            opened = [[leaf * trees + t for t, leaf in open_leaves(forest.value, q, probes)] for q in unit(batch.column(1))]
+            if opened:
+                yield with_leaves(batch, opened)
 
     def rank(filed: pa.Table, asked: pa.Table) -> pa.Table:
         ids = filed["vec_id"].to_numpy()
@@ -155,9 +163,24 @@ def nearest(
         columns = [np.concatenate([np.empty(0, kind), *x]) for kind, x in zip(kinds, found)]
         return pa.table(dict(zip(("query_id", "first", "score"), columns)))
 
-    schema = f"leaf bigint, vec_id bigint, vector {rows.schema['vector'].dataType.simpleString()}"
-    filed = map_batches(distinct, file, schema).groupBy("leaf")
-    asked = map_batches(rows.where("asks").select("vec_id", "vector"), ask, schema).groupBy("leaf")
+    schema = f"vec_id bigint, vector {rows.schema['vector'].dataType.simpleString()}, leaves array<bigint>"
+    filed = map_batches(distinct, file, schema)
+    asked = stored(map_batches(rows.where("asks").select("vec_id", "vector"), ask, schema), "opened_leaves")
+
+    def parts(table, name):
+        return table.select(F.explode("leaves").alias("leaf")).groupBy("leaf").agg(F.ceil(F.count("*") / group_rows).alias(name))
+
+    # One row for each leaf of the forest, whose size the sample bounds.  Leaves that no query opens drop out.
+    cuts = F.broadcast(stored(parts(filed, "cuts").join(parts(asked, "blocks"), "leaf"), "leaf_cuts"))
+
+    def placed(table, own, others):
+        in_leaves = table.select("vec_id", "vector", F.explode("leaves").alias("leaf")).join(cuts, "leaf")
+        return in_leaves.select(
+            "leaf", "vec_id", "vector", F.pmod(F.xxhash64("vec_id"), own).alias(own),
+            F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(others) - 1)).alias(others),
+        ).groupBy("leaf", "cuts", "blocks")
+
+    filed, asked = placed(filed, "cuts", "blocks"), placed(asked, "blocks", "cuts")
     found = filed.cogroup(asked).applyInArrow(rank, "query_id bigint, first bigint, score double")
     # Different trees find the same vector; the k + 1 best vectors hold the k best rows.
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "first")

@@ -75,7 +75,8 @@ def best_products(
 
 
 def largest_products(
-    df: DataFrame, is_query: Column, k: int = 10, id_column: str = "vec_id", vector: str = "embedding", scale: int = SCALE
+    df: DataFrame, is_query: Column, k: int = 10, id_column: str = "vec_id", vector: str = "embedding", scale: int = SCALE,
+    query_block: int = QUERY_BLOCK,
 ) -> DataFrame:
     """``query_id, rank, vec_id, score`` for the rows of ``df`` where ``is_query``
     holds: the ``k`` rows other than their own with the largest inner product
@@ -102,7 +103,8 @@ def largest_products(
     first = rows.orderBy(F.desc("squares"), "vec_id").limit(FIRST_ROWS).select("vec_id", "vector").toArrow()
     first_ids, first_rows = first["vec_id"].to_numpy(), matrix(first["vector"].combine_chunks(), width)
     found = None
-    blocks = max(1, -(-asking // QUERY_BLOCK))
+    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    blocks = max(1, -(-asking // query_block))
     for block in range(blocks):
         mine = rows.where(F.col("asks") & (F.col("draw") % blocks == block)).select("vec_id", "vector").toArrow()
         own, queries = mine["vec_id"].to_numpy(), matrix(mine["vector"].combine_chunks(), width)
@@ -124,6 +126,9 @@ def largest_products(
                 )
 
         part = map_batches(rows.select("vec_id", "vector"), search, "query_id bigint, vec_id bigint, score bigint")
-        found = part if found is None else found.union(part)
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+        ranked = part.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+        # Written before the next block begins, so that only one block is held at a time.
+        done = stored(ranked.select("query_id", "rank", "vec_id", "score"), "largest_products")
+        shared.destroy()
+        found = done if found is None else found.union(done)
+    return found

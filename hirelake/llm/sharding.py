@@ -55,9 +55,9 @@ def shard_by_size(
     same = ["text_hash", "text_crc32", "size"]
     groups = stored(rows.groupBy(*same).agg((F.count("*") * F.col("size")).alias("bytes")), "text_groups")
     bundle = F.pmod("text_hash", F.lit(bundles)).cast("int")
-    large = groups.where(F.col("bytes") * bundles > total).select(*same, "bytes").collect()
+    large = groups.where(F.col("bytes") > total // bundles).select(*same, "bytes").collect()
     small = (
-        groups.where(F.col("bytes") * bundles <= total)
+        groups.where(F.col("bytes") <= total // bundles)
         .groupBy(bundle.alias("bundle")).agg(F.sum("bytes").alias("bytes")).collect()
     )
     places = schedule([r.bytes for r in (*large, *small)], shards)

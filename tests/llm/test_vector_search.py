@@ -61,6 +61,14 @@ def test_largest_products_are_exact(spark):
         assert got[q] == sorted(scores, key=lambda p: (-p[1], p[0]))[:10]
 
 
+def test_cutting_leaves_and_queries_changes_nothing(spark):
+    df, _ = made_up_vectors(spark)
+    asks = F.col("vec_id") % 20 == 0
+    whole, cut = (by_query(neighbours.nearest(df, asks, group_rows=n)) for n in (20_000, 7))
+    assert {q: [i for i, _ in found] for q, found in whole.items()} == {q: [i for i, _ in found] for q, found in cut.items()}
+    assert by_query(products.largest_products(df, asks)) == by_query(products.largest_products(df, asks, query_block=9))
+
+
 def test_few_or_no_vectors(spark):
     few = spark.createDataFrame([(0, [1.0, 0.0]), (1, [1.0, 1.0]), (2, [1.0])], "vec_id long, embedding array<double>")
     for search in (neighbours.nearest, products.largest_products):
