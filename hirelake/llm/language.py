@@ -23,6 +23,7 @@ from hirelake.llm.storage import map_batches, slices
 ORDER = 4
 DISCOUNT = 0.75
 SAMPLE_ROWS = 400
+SAMPLE_CHARS = 4_000_000
 REJECT_FACTOR = 1.5
 UNKNOWN = "und"
 START, END = "\x02", "\x03"
@@ -229,17 +230,21 @@ class WordScores(dict):
         return -self.table[rows].sum(axis=0) / (sum(map(len, words)) + len(words))
 
 
-def training_sample(df: DataFrame, text: str, language: str, rows: int) -> list[tuple[str, str]]:
-    """About ``rows`` whole texts of each language, chosen by hash."""
+def training_sample(df: DataFrame, text: str, language: str, rows: int, chars: int) -> list[tuple[str, str]]:
+    """About ``rows`` whole texts of each language, or fewer that have about ``chars``
+    characters in all, chosen by hash.  The shortest text of a language is always in."""
     known = df.where(F.col(language).isNotNull() & F.col(text).isNotNull()).select(
-        F.col(language).alias("language"), F.col(text).alias("text")
+        F.col(language).alias("language"), F.col(text).alias("text"), F.xxhash64(text, F.lit(7)).alias("draw")
     )
-    counts = known.groupBy("language").count().collect()
+    counts = known.groupBy("language").agg(
+        F.count("*").alias("texts"), F.sum(F.length("text")).alias("chars"), F.min(F.struct(F.length("text"), "draw"))["draw"].alias("shortest")
+    ).collect()
     chosen = F.lit(False)
     for r in counts:
-        share = F.lit(min(1.0, rows / r["count"]) * 1_000_000)
-        chosen = chosen | ((F.col("language") == r["language"]) & (F.pmod(F.xxhash64("text", F.lit(7)), F.lit(1_000_000)) < share))
-    return sorted((r.language, r.text) for r in known.where(chosen).distinct().collect())
+        share = F.lit(min(1.0, rows / r.texts, chars / max(r.chars, 1)) * 1_000_000)
+        drawn = (F.pmod("draw", F.lit(1_000_000)) < share) | (F.col("draw") == r.shortest)
+        chosen = chosen | ((F.col("language") == r.language) & drawn)
+    return sorted((r.language, r.text) for r in known.where(chosen).select("language", "text").distinct().collect())
 
 
 def identify(df: DataFrame, models: LanguageModels, text: str = "text"):
@@ -278,10 +283,13 @@ def identify(df: DataFrame, models: LanguageModels, text: str = "text"):
     return run
 
 
-def train(df: DataFrame, text: str = "text", language: str = "lang", sample_rows: int = SAMPLE_ROWS) -> LanguageModels:
+def train(
+    df: DataFrame, text: str = "text", language: str = "lang", sample_rows: int = SAMPLE_ROWS, sample_chars: int = SAMPLE_CHARS
+) -> LanguageModels:
     """Models for every non-null language of ``df``, from a sample of about
-    ``sample_rows`` texts of each.  Without any, every text is ``und``."""
-    return fit(training_sample(df, text, language, sample_rows))
+    ``sample_rows`` texts and at most about ``sample_chars`` characters of each.
+    Without any, every text is ``und``."""
+    return fit(training_sample(df, text, language, sample_rows, sample_chars))
 
 
 def predict_language(df: DataFrame, models: LanguageModels, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -307,7 +315,9 @@ def predict_language(df: DataFrame, models: LanguageModels, id_column: str = "do
 
 
 def keep_known_languages(df: DataFrame, models: LanguageModels, text: str = "text") -> DataFrame:
-    """The rows of ``df`` whose language is not rejected, all columns as they are."""
+    """The rows of ``df`` whose language is not rejected, all columns as they are.
+
+    Texts that are null or have no letter go; repeated rows all stay or all go."""
     judge = identify(df, models, text)
 
     def run(batches):
