@@ -107,7 +107,8 @@ def near_words(words: DataFrame) -> DataFrame:
         F.col("word").alias("other"), F.col("n").alias("other_n"),
         F.explode(F.concat(_keys(F.col("word"), letters, 0), _keys(F.col("word"), letters - 1, 1))).alias("key"),
     )
-    met = chunks.join(grams, "key").where(_one_edit(F.col("word"), F.col("other"))).drop("key")
+    # Exploded rows aren't in the planner's size estimates, which would let it broadcast them.
+    met = chunks.join(grams.hint("merge"), "key").where(_one_edit(F.col("word"), F.col("other"))).drop("key")
     same_length = F.char_length("word") == F.char_length("other")
     # A replaced letter leaves just one key; an inserted one can leave several.
     longer = met.where(~same_length).distinct()
@@ -122,7 +123,7 @@ def follow_forms(forms: DataFrame) -> DataFrame:
     steps = stored(forms.where("form is not null").select("word", F.col("form").alias("root")), "roots")
     while True:
         further = steps.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        moved = stored(steps.join(further, "root", "left").select("word", F.coalesce("next", "root").alias("root"),
+        moved = stored(steps.join(further.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"),
                                                                  F.col("next").isNotNull().alias("moved")), "roots")
         steps = moved.select("word", "root")
         if moved.where("moved").isEmpty():
@@ -154,6 +155,6 @@ def spelling_variants(
         ),
         "forms",
     )
-    return formed.join(follow_forms(formed), "word", "left").select(
+    return formed.join(follow_forms(formed).hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n"
     )

@@ -63,6 +63,14 @@ def test_chain_of_forms_ends_at_the_commonest(spark):
     assert {r.root for r in got} == {"abcde"} and len(got) == 10
 
 
+def test_keys_of_words_are_never_broadcast(spark, tmp_path):
+    """Each word gives many keys, which a stored table's size doesn't show."""
+    spark.createDataFrame([("abcde", 9), ("abcdf", 3)], "word string, n long").write.parquet(f"{tmp_path}/words")
+    near = spelling.near_words(spark.read.parquet(f"{tmp_path}/words"))
+    assert near.count() == 2
+    assert "Broadcast" not in near._jdf.queryExecution().executedPlan().toString()
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert spelling.spelling_variants(df).count() == 0
