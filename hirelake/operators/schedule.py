@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ LONGEST_GAP_YEARS = 8
 BLOCKED_LABELS = ["403", "429"]
 PACE_SECONDS = 60
 CHUNK_SECONDS = 600
+TASK_EVENTS = 250_000
 
 
 def _cron_values(field: Column, low: int, high: int) -> Column:
@@ -88,22 +90,37 @@ def missed_crawls(configs: DataFrame, runs: DataFrame, since: dt.datetime, as_of
     )
 
 
+def answered_requests(events: DataFrame) -> DataFrame:
+    """``spider, ts, responses, blocked`` for each request event.
+
+    A response counts for the first request of its run and request id.  Each task
+    gets about ``TASK_EVENTS`` events however many there are, so its memory doesn't
+    follow the table.  Events without these ids match nothing and go by event id."""
+    request = F.col("kind") == "request"
+    known = F.col("run_id").isNotNull() & F.col("request_id").isNotNull()
+    signals = events.where(F.col("kind").isin("request", "response")).select(
+        "event_id", "ts", "spider", request.alias("request"), (~request & F.col("label").isin(BLOCKED_LABELS)).alias("blocked"),
+        F.when(known, F.col("run_id")).alias("run_id"), F.when(known, F.col("request_id")).otherwise(F.col("event_id")).alias("request_id"),
+    )
+    tasks = math.ceil(events.count() / TASK_EVENTS) or 1
+    dealt = distinct_events(signals.repartition(tasks, "run_id", "request_id"))
+    in_order = Window.partitionBy("run_id", "request_id").orderBy(F.desc("request"), "ts", "event_id")
+    every = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    first = F.row_number().over(in_order) == 1
+    return dealt.select(
+        "spider", "ts", "request", F.when(first, F.count_if(~F.col("request")).over(every)).alias("responses"),
+        F.when(first, F.count_if("blocked").over(every)).alias("blocked"),
+    ).where("request").drop("request")
+
+
 def blocking_by_pace(events: DataFrame) -> DataFrame:
     """How often sites blocked each spider (403 or 429) at each pace: the number of its
     requests in the minute up to and including a request.
 
     Requests are first counted by instant.  A spider's history is cut into chunks of
     ten minutes, each with the minute before it, so no spider is one task."""
-    signals = distinct_events(events).where(F.col("kind").isin("request", "response"))
-    request, response = F.col("kind") == "request", F.col("kind") == "response"
-    sent = signals.where(request).groupBy("spider", "ts").agg(F.count("*").alias("requests"))
-    # A response belongs to the first request of its run and request id.
-    answered = signals.where("run_id is not null and request_id is not null").groupBy("run_id", "request_id").agg(
-        F.min(F.when(request, F.struct("ts", "event_id", "spider"))).alias("first"),
-        F.count_if(response).alias("responses"), F.count_if(response & F.col("label").isin(BLOCKED_LABELS)).alias("blocked"),
-    ).where("first is not null and responses > 0").select("first.spider", "first.ts", "responses", "blocked")
     counts = ["requests", "responses", "blocked"]
-    instants = sent.unionByName(answered, allowMissingColumns=True).groupBy("spider", "ts").agg(
+    instants = answered_requests(events).withColumn("requests", F.lit(1)).groupBy("spider", "ts").agg(
         *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts]
     )
     chunk = F.floor(F.unix_seconds("ts") / CHUNK_SECONDS)

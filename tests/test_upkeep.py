@@ -10,6 +10,7 @@ import unicodedata
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from hirelake.operators import coverage as CO
 from hirelake.operators import monitor as M
@@ -226,6 +227,18 @@ def test_blocking_by_pace(spark, root):
     assert same(rows(monitor.blocking_by_pace(spark, root)), expected)
 
 
+def test_pace_tasks_stay_small(spark, monkeypatch):
+    """A task's share of the events doesn't grow with the table, with or without run ids."""
+    monkeypatch.setattr(S, "TASK_EVENTS", 500)
+    for n in (2_000, 20_000):
+        events = spark.range(n).selectExpr(
+            "id as event_id", "timestamp_seconds(id) as ts", "if(id % 2 = 0, 1L, null) as run_id", "'s' as spider",
+            "'request' as kind", "string(null) as label", "id as request_id", "0D as value",
+        )
+        assert S.answered_requests(events).groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 1_000
+        assert [tuple(r) for r in S.blocking_by_pace(events).where("pace = 60").collect()] == [("s", 60, n - 59, 0, 0, None)]
+
+
 def words_of(text):
     kept = (c if unicodedata.category(c)[0] in "LM" or unicodedata.category(c) == "Nd" else " " for c in text)
     return "".join(kept).lower().split()
